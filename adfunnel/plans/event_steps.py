@@ -9,6 +9,7 @@ from adfunnel.functions.times import event_time, format_event_time as format_tim
 from adfunnel.operators import dimensions as D
 from adfunnel.operators import events as EV
 from adfunnel.operators import metrics as M
+from adfunnel.plans import sql_parts as Q
 from adfunnel.session import ensure_utc, run_dir
 from adfunnel.sources.tables import read_table, read_tracking
 from adfunnel.sources.tracking_store import read_tracking_store, write_tracking
@@ -96,3 +97,87 @@ def tracking_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_event_fields(spark: SparkSession, folder: str) -> DataFrame:
     return EV.project_event_fields(_tracking(spark, folder)).withColumn("bid", F.col("bid").cast("double"))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+# Rows of the four counted types.
+FILTERED_EVENT_TYPES_SQL = f"SELECT create_time, custom_track FROM tracking WHERE custom_track IN {Q.COUNTED_SQL}"
+
+# Counted rows with ids defaulted to 0 and a click's missing bid to 0.
+FILLED_EVENT_DEFAULTS_SQL = f"""
+SELECT create_time, custom_track, coalesce(job_id, 0) AS job_id, coalesce(campaign_id, 0) AS campaign_id,
+       coalesce(group_id, 0) AS group_id, coalesce(publisher_id, 0) AS publisher_id,
+       CASE WHEN custom_track = 'click' THEN coalesce(bid, 0) ELSE bid END AS bid
+FROM tracking WHERE custom_track IN {Q.COUNTED_SQL}"""
+
+# Strict event time with its UTC date and hour.
+DATE_HOUR_BUCKETS_SQL = f"""
+SELECT create_time, event_time, CAST(event_time AS DATE) AS date, CAST(hour(event_time) AS INTEGER) AS hour
+FROM (SELECT create_time, {Q.strict_time('ts')} AS event_time FROM tracking) t"""
+
+# ISO read of every row's time text.
+ISO_TIMES_SQL = f"SELECT create_time, {Q.iso_time('ts')} AS iso_time FROM tracking"
+
+# Readable times written back with millisecond precision, cut not rounded.
+FORMATTED_EVENT_TIMES_SQL = f"""
+SELECT create_time, strftime(t, '%Y-%m-%d %H:%M:%S.') || lpad(CAST(millisecond(t) % 1000 AS VARCHAR), 3, '0') AS ts_text
+FROM (SELECT create_time, {Q.iso_time('ts')} AS t FROM tracking) x WHERE t IS NOT NULL"""
+
+_KEYED = f"""
+keyed AS (
+    SELECT job_id, CAST(event_time AS DATE) AS date, CAST(hour(event_time) AS INTEGER) AS hour,
+           coalesce(publisher_id, 0) AS publisher_id, coalesce(campaign_id, 0) AS campaign_id,
+           coalesce(group_id, 0) AS group_id, custom_track, coalesce(CAST(bid AS DOUBLE), 0) AS bid
+    FROM (SELECT *, {Q.strict_time('ts')} AS event_time FROM tracking) t
+    WHERE event_time IS NOT NULL AND job_id IS NOT NULL)"""
+_KEY = "job_id, date, hour, publisher_id, campaign_id, group_id"
+
+# Click count, mean bid and bid total per hourly key.
+HOURLY_CLICKS_SQL = f"""
+WITH {_KEYED.strip()}
+SELECT {_KEY}, avg(bid) AS bid_set, count(*) AS clicks, sum(bid) AS spend_hour
+FROM keyed WHERE custom_track = 'click' GROUP BY ALL"""
+
+
+def _type_count_sql(event_type: str, measure: str) -> str:
+    return f"""
+WITH {_KEYED.strip()}
+SELECT {_KEY}, count(*) AS {measure} FROM keyed WHERE custom_track = '{event_type}' GROUP BY ALL"""
+
+
+HOURLY_CONVERSIONS_SQL = _type_count_sql("conversion", "conversions")
+HOURLY_QUALIFIED_SQL = _type_count_sql("qualified", "qualified")
+HOURLY_UNQUALIFIED_SQL = _type_count_sql("unqualified", "unqualified")
+
+# Per-type frames merged with full outer joins; absent measures stay null.
+MERGED_METRIC_FRAMES_SQL = f"""
+WITH {_KEYED.strip()},
+c AS (SELECT {_KEY}, avg(bid) AS bid_set, count(*) AS clicks, sum(bid) AS spend_hour
+      FROM keyed WHERE custom_track = 'click' GROUP BY ALL),
+v AS (SELECT {_KEY}, count(*) AS conversions FROM keyed WHERE custom_track = 'conversion' GROUP BY ALL),
+q AS (SELECT {_KEY}, count(*) AS qualified FROM keyed WHERE custom_track = 'qualified' GROUP BY ALL),
+u AS (SELECT {_KEY}, count(*) AS unqualified FROM keyed WHERE custom_track = 'unqualified' GROUP BY ALL)
+SELECT {_KEY}, bid_set, clicks, spend_hour, conversions, qualified, unqualified
+FROM c FULL OUTER JOIN v USING ({_KEY}) FULL OUTER JOIN q USING ({_KEY}) FULL OUTER JOIN u USING ({_KEY})"""
+
+# Integer campaign and group ids of the job table, duplicates kept.
+DIMENSION_INT_KEYS_SQL = f"""
+SELECT kind, id FROM (
+    SELECT 'campaign' AS kind, {Q.int_text('campaign_id')} AS id FROM job
+    UNION ALL SELECT 'group' AS kind, {Q.int_text('group_id')} AS id FROM job) k
+WHERE id IS NOT NULL"""
+
+# Every publisher id once.
+DISTINCT_PUBLISHERS_SQL = "SELECT DISTINCT id AS publisher_id FROM master_publisher"
+
+# Key counts behind the event draw.
+REQUIRED_DIMENSIONS_SQL = f"""
+SELECT key_set, keys, keys > 0 AS ok FROM (
+    SELECT 'job' AS key_set, count(id) AS keys FROM job
+    UNION ALL SELECT 'campaign', count({Q.int_text('campaign_id')}) FROM job
+    UNION ALL SELECT 'group', count({Q.int_text('group_id')}) FROM job
+    UNION ALL SELECT 'publisher', count(id) FROM master_publisher) k"""
+
+# The event store after a write and a retry: one row per create_time.
+STORED_TRACKING_SQL = "SELECT * FROM tracking WHERE create_time IS NOT NULL"

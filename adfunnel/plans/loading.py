@@ -25,6 +25,7 @@ from adfunnel.session import checkpoint_root, ensure_utc, run_dir
 from adfunnel.sources.fact_store import append_facts, read_facts
 from adfunnel.sources.tables import read_table, table_path
 from adfunnel.sources.topic import read_topic
+from adfunnel.plans import sql_parts as Q
 
 log = logging.getLogger(__name__)
 
@@ -115,3 +116,81 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     target = run_dir(spark, "quarantine")
     rejected.write.parquet(target)
     return spark.read.parquet(target)
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+
+# Rows one load appends: topic after the store's mark, funnel per key, company from the job.
+LOADED_FACTS_SQL = f"""
+WITH {Q.STORE_MARK.strip()}, {Q.JOB_COMPANY.strip()}, {Q.DECODED_MESSAGES.strip()},
+{Q.fact_batch('message_events', '(SELECT mark FROM store_mark)').strip()}
+SELECT * FROM facts"""
+
+# The same load with an empty job dimension.
+FALLBACK_FACTS_SQL = f"""
+WITH {Q.STORE_MARK.strip()},
+job_company AS (SELECT CAST(NULL AS INTEGER) AS job_id, CAST(NULL AS INTEGER) AS company_id WHERE false),
+{Q.DECODED_MESSAGES.strip()},
+{Q.fact_batch('message_events', '(SELECT mark FROM store_mark)').strip()}
+SELECT * FROM facts"""
+
+# Per event date of the next load's batch: events, fact keys, type counts, spend, keys of company 0.
+LOAD_CONTROL_TOTALS_SQL = f"""
+WITH {Q.STORE_MARK.strip()}, {Q.JOB_COMPANY.strip()}, {Q.DECODED_MESSAGES.strip()},
+batch AS (
+    SELECT * FROM message_events
+    WHERE event_time IS NOT NULL AND event_time > (SELECT mark FROM store_mark) AND job_id IS NOT NULL),
+keyed AS (
+    SELECT job_id, CAST(event_time AS DATE) AS d, hour(event_time) AS h, coalesce(publisher_id, 0) AS p,
+           coalesce(campaign_id, 0) AS ca, coalesce(group_id, 0) AS g, custom_track, coalesce(bid, 0) AS bid
+    FROM batch WHERE custom_track IN {Q.COUNTED_SQL}),
+fact_keys AS (
+    SELECT DISTINCT k.job_id, d, h, p, ca, g, jc.company_id
+    FROM keyed k LEFT JOIN job_company jc ON jc.job_id = k.job_id),
+per_date AS (
+    SELECT d, count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+           count(*) FILTER (WHERE custom_track = 'conversion') AS conversion,
+           count(*) FILTER (WHERE custom_track = 'qualified') AS qualified,
+           count(*) FILTER (WHERE custom_track = 'unqualified') AS disqualified,
+           coalesce(sum(bid) FILTER (WHERE custom_track = 'click'), 0) AS spend
+    FROM keyed GROUP BY d),
+keys_per_date AS (
+    SELECT d, count(*) AS fact_rows, count(*) FILTER (WHERE company_id IS NULL) AS company_zero
+    FROM fact_keys GROUP BY d),
+events_per_date AS (SELECT CAST(event_time AS DATE) AS d, count(*) AS batch_events FROM batch GROUP BY 1)
+SELECT strftime(p.d, '%Y-%m-%d') AS dates, e.batch_events, k.fact_rows, p.clicks, p.conversion, p.qualified,
+       p.disqualified, CAST(p.spend AS DOUBLE) AS spend, k.company_zero
+FROM per_date p JOIN keys_per_date k ON k.d = p.d JOIN events_per_date e ON e.d = p.d"""
+
+# Messages the load drops because their time is not after the store's mark, per event date.
+LATE_EVENTS_SQL = f"""
+WITH {Q.STORE_MARK.strip()}, {Q.DECODED_MESSAGES.strip()}
+SELECT strftime(event_time, '%Y-%m-%d') AS dates, count(*) AS late_messages,
+       count(*) FILTER (WHERE custom_track IN {Q.COUNTED_SQL}) AS late_counted,
+       CAST(max(floor((epoch_us(arrival) - epoch_us(event_time)) / 1000000.0)) AS BIGINT) AS max_arrival_lag_s
+FROM message_events
+WHERE event_time IS NOT NULL AND job_id IS NOT NULL AND event_time <= (SELECT mark FROM store_mark)
+GROUP BY 1"""
+
+
+def _reasons(with_mark: bool) -> str:
+    mark = "WHEN event_time <= (SELECT mark FROM store_mark) THEN 'not_after_mark'" if with_mark else ""
+    return f"""CASE WHEN j IS NULL THEN 'undecodable' WHEN event_time IS NULL THEN 'bad_time'
+                WHEN job_id IS NULL THEN 'no_job' {mark}
+                WHEN custom_track IS NULL OR custom_track NOT IN {Q.COUNTED_SQL} THEN 'uncounted_type' END"""
+
+
+# Every message the next load would not count, with the first check it fails.
+QUARANTINED_MESSAGES_SQL = f"""
+WITH {Q.STORE_MARK.strip()}, {Q.DECODED_MESSAGES.strip()}
+SELECT partition, "offset", reason FROM (
+    SELECT partition, "offset", {_reasons(True)} AS reason FROM message_events) r
+WHERE reason IS NOT NULL"""
+
+# The same checks without a mark, as the quarantine stream applies them.
+STREAM_QUARANTINED_MESSAGES_SQL = f"""
+WITH {Q.DECODED_MESSAGES.strip()}
+SELECT partition, "offset", reason FROM (
+    SELECT partition, "offset", {_reasons(False)} AS reason FROM message_events) r
+WHERE reason IS NOT NULL"""

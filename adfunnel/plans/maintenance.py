@@ -17,6 +17,7 @@ from adfunnel.operators.events import batch_events, decoded_messages, is_counted
 from adfunnel.operators.facts import compact_facts, fact_rows, merge_facts
 from adfunnel.operators.incremental import read_mark
 from adfunnel.operators.metrics import hourly_funnel
+from adfunnel.plans import sql_parts as Q
 from adfunnel.plans.loading import facts_from_events
 from adfunnel.schemas import FACT_COLUMNS, STORED_FACT_SCHEMA
 from adfunnel.session import checkpoint_root, ensure_utc, run_dir
@@ -222,3 +223,80 @@ def replay_hourly_loads(spark: SparkSession, folder: str) -> DataFrame:
     mark = read_mark(read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA))
     dimension = job_dimension(read_table(spark, folder, "job"))
     return replay_loads(spark, read_topic(spark, table_path(folder, "topic_messages")), dimension, mark)
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+# The store re-summed to one row per key; company and sources from the key's latest row.
+COMPACTED_FACTS_SQL = f"""
+WITH {Q.NORMALIZED_FACTS.strip()}
+SELECT job_id, dates, hours, CAST(sum(disqualified_application) AS INTEGER) AS disqualified_application,
+       CAST(sum(qualified_application) AS INTEGER) AS qualified_application,
+       CAST(sum(conversion) AS INTEGER) AS conversion, arg_max(company_id, (updated_at, id)) AS company_id,
+       group_id, campaign_id, publisher_id,
+       CASE WHEN sum(clicks) > 0 THEN sum(spend_hour) / sum(clicks) ELSE 0.0 END AS bid_set,
+       CAST(sum(clicks) AS INTEGER) AS clicks, sum(spend_hour) AS spend_hour,
+       arg_max(sources, (updated_at, id)) AS sources, max(updated_at) AS updated_at
+FROM nf GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id"""
+
+
+def _merged_sql(new_facts_ctes: str) -> str:
+    """Stored rows merged with ``new_facts`` rows (from the given CTEs) into one row per key."""
+    return f"""
+WITH {Q.NORMALIZED_FACTS.strip()}, {new_facts_ctes.strip()},
+allrows AS (
+    SELECT job_id, dates, hours, publisher_id, campaign_id, group_id, company_id, clicks, conversion,
+           qualified_application, disqualified_application, spend_hour, updated_at, id, false AS is_new FROM nf
+    UNION ALL
+    SELECT job_id, dates, hours, publisher_id, campaign_id, group_id, company_id, clicks, conversion,
+           qualified_application, disqualified_application, spend_hour, updated_at, NULL, true FROM new_facts),
+merged AS (
+    SELECT job_id, dates, hours, publisher_id, campaign_id, group_id,
+           sum(disqualified_application) AS d, sum(qualified_application) AS q, sum(conversion) AS c,
+           sum(clicks) AS clicks, sum(spend_hour) AS spend_hour, max(updated_at) AS updated_at,
+           max(company_id) FILTER (WHERE is_new) AS new_company,
+           arg_max(company_id, (updated_at, id)) FILTER (WHERE NOT is_new) AS old_company
+    FROM allrows GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id)
+SELECT job_id, dates, hours, CAST(d AS INTEGER) AS disqualified_application, CAST(q AS INTEGER) AS qualified_application,
+       CAST(c AS INTEGER) AS conversion, coalesce(new_company, old_company) AS company_id, group_id, campaign_id,
+       publisher_id, CASE WHEN clicks > 0 THEN spend_hour / clicks ELSE 0.0 END AS bid_set,
+       CAST(clicks AS INTEGER) AS clicks, spend_hour, 'Cassandra' AS sources, updated_at
+FROM merged"""
+
+
+# The store after merging the next load batch.
+UPSERTED_FACTS_SQL = _merged_sql(f"""
+{Q.STORE_MARK.strip()}, {Q.JOB_COMPANY.strip()}, {Q.DECODED_MESSAGES.strip()},
+{Q.fact_batch('message_events', '(SELECT mark FROM store_mark)').strip()},
+new_facts AS (SELECT * FROM facts)""")
+
+# The store exported and read back: the stored rows themselves.
+EXPORTED_FACTS_SQL = """
+SELECT id, job_id, dates, hours, disqualified_application, qualified_application, conversion, company_id,
+       group_id, campaign_id, publisher_id, bid_set, clicks, spend_hour, sources, updated_at::TIMESTAMP AS updated_at
+FROM hourly_facts"""
+
+# One load per event date, each stamped with its own date's latest event time.
+BACKFILLED_FACTS_SQL = f"""
+WITH {Q.JOB_COMPANY.strip()},
+ev AS (SELECT {Q.strict_time('ts')} AS event_time, job_id, custom_track, coalesce(CAST(bid AS DOUBLE), 0) AS bid,
+              coalesce(campaign_id, 0) AS ca, coalesce(group_id, 0) AS g, coalesce(publisher_id, 0) AS p
+       FROM tracking),
+batch AS (SELECT *, CAST(event_time AS DATE) AS d FROM ev
+          WHERE event_time IS NOT NULL AND event_time > {Q.DEFAULT_MARK_SQL} AND job_id IS NOT NULL),
+stamps AS (SELECT d, max(event_time) AS updated_at FROM batch GROUP BY d),
+agg AS (
+    SELECT job_id, d, hour(event_time) AS h, p, ca, g,
+           count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+           coalesce(sum(bid) FILTER (WHERE custom_track = 'click'), 0) AS spend,
+           count(*) FILTER (WHERE custom_track = 'conversion') AS conv,
+           count(*) FILTER (WHERE custom_track = 'qualified') AS qual,
+           count(*) FILTER (WHERE custom_track = 'unqualified') AS unq
+    FROM batch WHERE custom_track IN {Q.COUNTED_SQL} GROUP BY job_id, d, h, p, ca, g)
+SELECT a.job_id, strftime(a.d, '%Y-%m-%d') AS dates, CAST(h AS INTEGER) AS hours,
+       CAST(unq AS INTEGER) AS disqualified_application, CAST(qual AS INTEGER) AS qualified_application,
+       CAST(conv AS INTEGER) AS conversion, coalesce(jc.company_id, 0) AS company_id, g AS group_id,
+       ca AS campaign_id, p AS publisher_id, CASE WHEN clicks > 0 THEN spend / clicks ELSE 0.0 END AS bid_set,
+       CAST(clicks AS INTEGER) AS clicks, CAST(spend AS DOUBLE) AS spend_hour, 'Cassandra' AS sources,
+       s.updated_at
+FROM agg a JOIN stamps s ON s.d = a.d LEFT JOIN job_company jc ON jc.job_id = a.job_id"""

@@ -17,6 +17,7 @@ from adfunnel.session import checkpoint_root, ensure_utc, run_dir
 from adfunnel.sources.fact_store import append_facts, read_facts
 from adfunnel.sources.tables import read_table, read_tracking
 from adfunnel.sources.topic import read_written_topic, write_topic
+from adfunnel.plans import sql_parts as Q
 
 log = logging.getLogger(__name__)
 
@@ -85,3 +86,19 @@ def tracking_to_facts(spark: SparkSession, folder: str) -> DataFrame:
     target = run_dir(spark, "facts")
     append_facts(facts, target)
     return read_facts(spark, target).drop("id")
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+
+# The whole raw table as one load after the default mark.
+TRACKING_FACTS_SQL = f"""
+WITH {Q.JOB_COMPANY.strip()},
+raw_events AS (
+    SELECT {Q.strict_time('ts')} AS event_time, job_id, custom_track, CAST(bid AS DOUBLE) AS bid,
+           campaign_id, group_id, publisher_id FROM tracking),
+{Q.fact_batch('raw_events', Q.DEFAULT_MARK_SQL).strip()}
+SELECT * FROM facts"""
+
+# Latest readable ISO time of the raw table.
+LATEST_SOURCE_TIME_SQL = f"SELECT max({Q.iso_time('ts')}) AS latest_time FROM tracking"
