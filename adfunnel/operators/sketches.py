@@ -1,8 +1,8 @@
 """Approximate distinct counts, quantiles and heavy hitters over clicks.
 
-All three are single keyed aggregates with mergeable partial states
-(HyperLogLog++ registers, Greenwald-Khanna summaries, counts), so a hot key
-is combined map-side and never ships its raw rows through the shuffle.
+All are single keyed aggregates with mergeable partial states (HyperLogLog
+sketches, Greenwald-Khanna summaries, counts), so a hot key is combined
+map-side and never ships its raw rows through the shuffle.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from adfunnel.operators.event_reports import timed_events
 from adfunnel.functions.times import event_time
 
-# Relative standard deviation of the distinct-count sketches.  0.01 keeps
-# every group within a few percent; 0.005 is used where 3% must hold per row.
-VISITOR_RSD = 0.01
-DAILY_VISITOR_RSD = 0.005
+# log2 of the HLL sketch size.  Small groups are counted in the sketch's
+# list and set modes, which are close to exact; large groups get a relative
+# standard error of about 1.04 / sqrt(2**k): 0.8% at 14, 0.4% at 16, so a
+# 5% (per job) or 3% (per day and publisher) bound is six sigma or more.
+VISITOR_LG_K = 14
+DAILY_VISITOR_LG_K = 16
 # Rank accuracy of the quantile summaries: rank error about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,17 +28,22 @@ def clicks(tracking: DataFrame, *cols: str) -> DataFrame:
     return timed_events(tracking, "job_id", "custom_track", *cols).where(F.col("custom_track") == "click")
 
 
-def approx_distinct_visitors_per_job(tracking: DataFrame, rsd: float = VISITOR_RSD) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int):
+    """Estimated distinct non-null values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_visitors_per_job(tracking: DataFrame, lg_k: int = VISITOR_LG_K) -> DataFrame:
     """Exact clicks and estimated distinct visitors (non-null uid) per job."""
     return clicks(tracking, "uid").groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("clicks"), F.approx_count_distinct("uid", rsd).cast("double").alias("visitors"))
+        F.count(F.lit(1)).alias("clicks"), distinct_estimate("uid", lg_k).alias("visitors"))
 
 
-def approx_daily_unique_visitors(tracking: DataFrame, rsd: float = DAILY_VISITOR_RSD) -> DataFrame:
+def approx_daily_unique_visitors(tracking: DataFrame, lg_k: int = DAILY_VISITOR_LG_K) -> DataFrame:
     """Exact events and estimated distinct visitors per UTC date and publisher, any event type."""
     ev = tracking.select(event_time("ts").alias("t"), "publisher_id", "uid").where(F.col("t").isNotNull())
     return ev.groupBy(F.to_date("t").alias("date"), "publisher_id").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("uid", rsd).cast("double").alias("visitors"))
+        F.count(F.lit(1)).alias("events"), distinct_estimate("uid", lg_k).alias("visitors"))
 
 
 def approx_bid_quantiles_by_publisher(tracking: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

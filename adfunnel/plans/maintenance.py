@@ -4,14 +4,13 @@ and an hour-by-hour replay of the scheduled loader."""
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adfunnel.functions.times import DEFAULT_MARK, time_literal
+from adfunnel.functions.times import DEFAULT_MARK
 from adfunnel.operators.dimensions import company_lookup, job_dimension
 from adfunnel.operators.events import batch_events, decoded_messages, is_counted, tracking_events
 from adfunnel.operators.facts import compact_facts, fact_rows, merge_facts
@@ -99,55 +98,64 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def stage_events_by_day(events: DataFrame, stage: str) -> DataFrame:
-    """Write the batch events once, partitioned by UTC event date, so each day's load reads one folder."""
+    """Write the batch events once with their UTC event date, in one folder per month.
+
+    A date's load then reads only its month's folder.  Month folders keep the
+    folder count low when sparse far-future dates are spread over many days.
+    """
     spark = events.sparkSession
-    staged = _read_or_none(spark, stage)
-    if staged is None:
-        events.withColumn("day", F.date_format("event_time", "yyyy-MM-dd")).write.partitionBy("day").parquet(stage)
-        staged = spark.read.parquet(stage)
-    return staged
+    staged_schema = events.schema.add("day", T.StringType()).add("month", T.StringType())
+    try:
+        return spark.read.schema(staged_schema).parquet(stage)
+    except AnalysisException:
+        pass
+    (events.withColumn("day", F.date_format("event_time", "yyyy-MM-dd"))
+     .withColumn("month", F.date_format("event_time", "yyyy-MM"))
+     .write.partitionBy("month").parquet(stage))
+    return spark.read.schema(staged_schema).parquet(stage)
 
 
 def backfill_by_day(spark: SparkSession, tracking: DataFrame, dimension: DataFrame, target: str,
-                    max_days: int | None = None, concurrency: int = 4) -> list[str]:
+                    max_days: int | None = None, dates_per_job: int = 366) -> list[str]:
     """Rebuild facts one event date at a time, oldest first; returns the dates loaded in this call.
 
     Each date is its own load: its events only, stamped with that date's
     latest event time, written with dynamic partition overwrite so a rerun
-    replaces that date's rows.  Dates already present in ``target`` are
-    skipped, so a stopped backfill resumes at the first unfinished date.
-    ``max_days`` limits how many dates this call loads.
+    replaces that date's folder and nothing else.  Dates already present in
+    ``target`` are skipped, so a stopped backfill resumes at the first
+    unfinished date.  ``max_days`` limits how many dates this call loads.
 
-    The events are parsed once into a stage partitioned by date, and every
+    The events are parsed once into a stage partitioned by month, and each
     date's batch time comes from one aggregate over the stage (one row per
-    date), so each date's load is a single job reading one stage folder.
-    Up to ``concurrency`` date loads run at once, submitted oldest first;
-    each replaces only its own date folder.
+    date).  Consecutive pending dates are run ``dates_per_job`` at a time in
+    one Spark job (1 gives one job per date); grouping changes no result,
+    because every date keeps its own batch, stamp and folder, and a job's
+    folders are committed together.
     """
     ensure_utc(spark)
     events = batch_events(tracking_events(tracking), DEFAULT_MARK)
     stage = stage_events_by_day(events, f"{target.rstrip('/')}/_staged_events")
-    stamps = {str(r["day"]): r["stamp"] for r in
-              stage.groupBy("day").agg(F.max("event_time").alias("stamp")).orderBy("day").collect()}
+    stamps = [(r["day"], r["stamp"]) for r in
+              stage.groupBy("day").agg(F.max("event_time").alias("stamp")).orderBy("day").collect()]
     written = _read_or_none(spark, target)
     done = set() if written is None else {str(r["dates"]) for r in written.select("dates").distinct().collect()}
-    lookup = company_lookup(dimension)
-    pending = [(day, stamp) for day, stamp in stamps.items() if day not in done]
+    pending = [(day, stamp) for day, stamp in stamps if day not in done]
     if max_days is not None:
         pending = pending[:max_days]
-
-    def load_day(day: str, stamp) -> str:
-        funnel = hourly_funnel(stage.where(F.col("day") == day).drop("day"))
+    lookup = company_lookup(dimension)
+    size = max(1, dates_per_job)
+    for start in range(0, len(pending), size):
+        chunk = pending[start:start + size]
+        day_stamps = spark.createDataFrame(chunk, "day string, updated_at timestamp")
+        days = [d for d, _ in chunk]
+        chunk_events = stage.where(F.col("month").isin(sorted({d[:7] for d in days})) & F.col("day").isin(days))
+        funnel = hourly_funnel(chunk_events.drop("month"), extra_keys=("day",))
         counted = (funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events")
-                   .withColumn("updated_at", time_literal(stamp)))
+                   .join(F.broadcast(day_stamps), "day").drop("day"))
         (fact_rows(counted, lookup).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dates").parquet(target))
-        log.info("backfilled %s", day)
-        return day
-
-    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        loaded = list(pool.map(lambda p: load_day(*p), pending))
-    return loaded
+        log.info("backfilled %s to %s", chunk[0][0], chunk[-1][0])
+    return [d for d, _ in pending]
 
 
 def read_backfill(spark: SparkSession, target: str) -> DataFrame:
