@@ -3,8 +3,8 @@
 One load: read the store's mark, read the whole topic, decode, keep events
 after the mark with a job, count the funnel per hour and key in one keyed
 aggregate, add the job's company, and append the 15 fact columns.  The fact
-rows are checkpointed once, so the emptiness check, the append and the
-returned rows all reuse one computation.
+funnel is checkpointed once, so the batch time, the emptiness check, the
+append and the returned rows all reuse one pass over the topic.
 """
 
 from __future__ import annotations
@@ -30,9 +30,18 @@ from adfunnel.plans import sql_parts as Q
 log = logging.getLogger(__name__)
 
 
-def facts_from_events(events: DataFrame, dimension: DataFrame, mark) -> DataFrame:
-    """Fact rows of one batch of typed events (any origin) after ``mark``."""
-    return fact_rows(stamp_batch_time(hourly_funnel(batch_events(events, mark))), dimension)
+def facts_from_events(events: DataFrame, dimension: DataFrame, mark, materialize: bool = False) -> DataFrame:
+    """Fact rows of one batch of typed events (any origin) after ``mark``.
+
+    With ``materialize`` the per-key funnel is checkpointed to the shared
+    checkpoint folder first: the events are scanned and shuffled once, and
+    the batch time, the emptiness check and the write all read the
+    pre-aggregated keys.
+    """
+    funnel = hourly_funnel(batch_events(events, mark))
+    if materialize:
+        funnel = funnel.checkpoint()
+    return fact_rows(stamp_batch_time(funnel), dimension)
 
 
 def open_job_dimension(spark: SparkSession, opener: Callable[[], DataFrame], fallback: bool = False) -> DataFrame:
@@ -56,7 +65,7 @@ def load_facts(spark: SparkSession, topic: DataFrame, dimension: DataFrame, stor
     checkpoint_root(spark)
     if mark is None:
         mark = read_mark(read_facts(spark, store, fmt, **store_options))
-    facts = facts_from_events(decoded_messages(topic), dimension, mark).checkpoint()
+    facts = facts_from_events(decoded_messages(topic), dimension, mark, materialize=True)
     if facts.isEmpty():
         log.info("no counted event after %s: nothing appended", mark)
         return facts

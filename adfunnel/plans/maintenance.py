@@ -49,7 +49,7 @@ def upsert_store(spark: SparkSession, topic: DataFrame, dimension: DataFrame, ro
     checkpoint_root(spark)
     version = latest_version(spark, root)
     stored = read_version(spark, root, version)
-    new = facts_from_events(decoded_messages(topic), dimension, read_mark(stored)).checkpoint()
+    new = facts_from_events(decoded_messages(topic), dimension, read_mark(stored), materialize=True)
     if new.isEmpty():
         return stored
     merged = merge_facts(stored, new)
@@ -135,8 +135,9 @@ def backfill_by_day(spark: SparkSession, tracking: DataFrame, dimension: DataFra
     ensure_utc(spark)
     events = batch_events(tracking_events(tracking), DEFAULT_MARK)
     stage = stage_events_by_day(events, f"{target.rstrip('/')}/_staged_events")
-    stamps = [(r["day"], r["stamp"]) for r in
-              stage.groupBy("day").agg(F.max("event_time").alias("stamp")).orderBy("day").collect()]
+    per_day = stage.groupBy("day").agg(F.max("event_time").alias("stamp"), F.count_if(is_counted()).alias("counted"))
+    # A date without counted events appends nothing, so it is never pending.
+    stamps = [(r["day"], r["stamp"]) for r in per_day.where(F.col("counted") > 0).orderBy("day").collect()]
     written = _read_or_none(spark, target)
     done = set() if written is None else {str(r["dates"]) for r in written.select("dates").distinct().collect()}
     pending = [(day, stamp) for day, stamp in stamps if day not in done]

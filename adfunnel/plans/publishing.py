@@ -68,21 +68,22 @@ def source_latest_time(spark: SparkSession, folder: str) -> DataFrame:
     return latest_time(read_tracking(spark, folder))
 
 
-def tracking_facts(tracking: DataFrame, dimension: DataFrame, mark=DEFAULT_MARK) -> DataFrame:
+def tracking_facts(tracking: DataFrame, dimension: DataFrame, mark=DEFAULT_MARK, materialize: bool = False) -> DataFrame:
     """Publish followed by load, without the topic in between.
 
     A message carries exactly the tracker's fields and a strict loader time is
     also a valid ISO time with the same value, so the composition is the load
     applied to the raw rows directly; the JSON round trip is skipped.
     """
-    return facts_from_events(tracking_events(tracking), dimension, mark)
+    return facts_from_events(tracking_events(tracking), dimension, mark, materialize)
 
 
 def tracking_to_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The whole raw table to hourly facts with company, written to a fresh fact table."""
     ensure_utc(spark)
     checkpoint_root(spark)
-    facts = tracking_facts(read_tracking(spark, folder), job_dimension(read_table(spark, folder, "job")))
+    facts = tracking_facts(read_tracking(spark, folder), job_dimension(read_table(spark, folder, "job")),
+                           materialize=True)
     target = run_dir(spark, "facts")
     append_facts(facts, target)
     return read_facts(spark, target).drop("id")
