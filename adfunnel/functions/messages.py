@@ -50,10 +50,10 @@ def is_json_object(value) -> Column:
 
 
 def decode_event_json(value) -> Column:
-    """Bytes or text to the declared message struct.
+    """Bytes or text to the declared message struct, parsed once.
 
     A field that is missing or of the wrong type is null; a value that is not
-    a JSON object decodes to null, so every field reads as null.
+    a JSON object (broken, cut off, an array, a bare string) reads as all
+    null fields.  :func:`is_json_object` tells those apart from ``{}``.
     """
-    text = _col(value).cast("string")
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, MESSAGE_SCHEMA))
+    return F.from_json(_col(value).cast("string"), MESSAGE_SCHEMA)
