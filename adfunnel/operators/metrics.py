@@ -77,6 +77,7 @@ def hourly_funnel(events: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFr
         F.count_if(ct == "unqualified").alias("unqualified"),
         F.count_if(is_counted(ct)).alias("counted"),
         F.count(F.lit(1)).alias("events"),
+        F.max(F.when(is_counted(ct), F.col("event_time"))).alias("last_counted_time"),
         F.max("event_time").alias("last_time")))
 
 
@@ -89,5 +90,5 @@ def stamp_batch_time(funnel: DataFrame, out: str = "updated_at") -> DataFrame:
     aggregate as its own, narrower pass over the events.
     """
     stamp = funnel.agg(F.max("last_time").alias(out))
-    counted = funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events")
+    counted = funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events", "last_counted_time")
     return counted.crossJoin(F.broadcast(stamp))

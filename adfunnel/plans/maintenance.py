@@ -151,7 +151,7 @@ def backfill_by_day(spark: SparkSession, tracking: DataFrame, dimension: DataFra
         days = [d for d, _ in chunk]
         chunk_events = stage.where(F.col("month").isin(sorted({d[:7] for d in days})) & F.col("day").isin(days))
         funnel = hourly_funnel(chunk_events.drop("month"), extra_keys=("day",))
-        counted = (funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events")
+        counted = (funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events", "last_counted_time")
                    .join(F.broadcast(day_stamps), "day").drop("day"))
         (fact_rows(counted, lookup).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dates").parquet(target))
@@ -223,7 +223,7 @@ def replay_loads(spark: SparkSession, topic: DataFrame, dimension: DataFrame, in
     counted = (ev.where(is_counted()).join(F.broadcast(run_table), "run_hour", "inner")
                .where(F.col("event_time") > F.col("mark_before")))
     funnel = hourly_funnel(counted, extra_keys=("run_hour",)).join(F.broadcast(run_table.drop("mark_before")), "run_hour")
-    return fact_rows(funnel.drop("run_hour", "last_time", "counted", "events"), dimension)
+    return fact_rows(funnel.drop("run_hour", "last_time", "counted", "events", "last_counted_time"), dimension)
 
 
 def replay_hourly_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +249,7 @@ SELECT job_id, dates, hours, CAST(sum(disqualified_application) AS INTEGER) AS d
 FROM nf GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id"""
 
 
-def _merged_sql(new_facts_ctes: str) -> str:
+def merged_facts_sql(new_facts_ctes: str) -> str:
     """Stored rows merged with ``new_facts`` rows (from the given CTEs) into one row per key."""
     return f"""
 WITH {Q.NORMALIZED_FACTS.strip()}, {new_facts_ctes.strip()},
@@ -274,7 +274,7 @@ FROM merged"""
 
 
 # The store after merging the next load batch.
-UPSERTED_FACTS_SQL = _merged_sql(f"""
+UPSERTED_FACTS_SQL = merged_facts_sql(f"""
 {Q.STORE_MARK.strip()}, {Q.JOB_COMPANY.strip()}, {Q.DECODED_MESSAGES.strip()},
 {Q.fact_batch('message_events', '(SELECT mark FROM store_mark)').strip()},
 new_facts AS (SELECT * FROM facts)""")
