@@ -13,7 +13,9 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adfunnel.functions.times import time_literal
 from adfunnel.operators import topic_reports
 from adfunnel.operators.dimensions import empty_job_dimension, job_dimension
 from adfunnel.operators.events import batch_events, decoded_messages
@@ -33,15 +35,28 @@ log = logging.getLogger(__name__)
 def facts_from_events(events: DataFrame, dimension: DataFrame, mark, materialize: bool = False) -> DataFrame:
     """Fact rows of one batch of typed events (any origin) after ``mark``.
 
-    With ``materialize`` the per-key funnel is checkpointed to the shared
-    checkpoint folder first: the events are scanned and shuffled once, and
-    the batch time, the emptiness check and the write all read the
-    pre-aggregated keys.
+    With ``materialize`` the per-key funnel is checkpointed first (see
+    :func:`materialized_facts`); otherwise the plan stays lazy.
     """
-    funnel = hourly_funnel(batch_events(events, mark))
     if materialize:
-        funnel = funnel.checkpoint()
-    return fact_rows(stamp_batch_time(funnel), dimension)
+        return materialized_facts(events, dimension, mark)[0]
+    return fact_rows(stamp_batch_time(hourly_funnel(batch_events(events, mark))), dimension)
+
+
+def materialized_facts(events: DataFrame, dimension: DataFrame, mark) -> tuple[DataFrame, int]:
+    """Fact rows of one batch and their number, from a checkpointed per-key funnel.
+
+    The events are scanned and shuffled once into the funnel, which is
+    written to the shared checkpoint folder.  One aggregate over the
+    pre-aggregated keys then gives both the batch time and the number of
+    counted keys, so the batch time enters the rows as a literal and an
+    empty batch is known without another pass.
+    """
+    funnel = hourly_funnel(batch_events(events, mark)).checkpoint()
+    summary = funnel.agg(F.max("last_time").alias("stamp"), F.count_if(F.col("counted") > 0).alias("keys")).first()
+    counted = (funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events", "last_counted_time")
+               .withColumn("updated_at", time_literal(summary["stamp"]) if summary["stamp"] else F.lit(None).cast("timestamp")))
+    return fact_rows(counted, dimension), summary["keys"]
 
 
 def open_job_dimension(spark: SparkSession, opener: Callable[[], DataFrame], fallback: bool = False) -> DataFrame:
@@ -65,8 +80,8 @@ def load_facts(spark: SparkSession, topic: DataFrame, dimension: DataFrame, stor
     checkpoint_root(spark)
     if mark is None:
         mark = read_mark(read_facts(spark, store, fmt, **store_options))
-    facts = facts_from_events(decoded_messages(topic), dimension, mark, materialize=True)
-    if facts.isEmpty():
+    facts, keys = materialized_facts(decoded_messages(topic), dimension, mark)
+    if keys == 0:
         log.info("no counted event after %s: nothing appended", mark)
         return facts
     append_facts(facts, store, fmt, **store_options)

@@ -17,7 +17,7 @@ from adfunnel.operators.facts import compact_facts, fact_rows, merge_facts
 from adfunnel.operators.incremental import read_mark
 from adfunnel.operators.metrics import hourly_funnel
 from adfunnel.plans import sql_parts as Q
-from adfunnel.plans.loading import facts_from_events
+from adfunnel.plans.loading import materialized_facts
 from adfunnel.schemas import FACT_COLUMNS, STORED_FACT_SCHEMA
 from adfunnel.session import checkpoint_root, ensure_utc, run_dir
 from adfunnel.sources.fact_store import (export_by_date, latest_version, read_export, read_version,
@@ -49,8 +49,8 @@ def upsert_store(spark: SparkSession, topic: DataFrame, dimension: DataFrame, ro
     checkpoint_root(spark)
     version = latest_version(spark, root)
     stored = read_version(spark, root, version)
-    new = facts_from_events(decoded_messages(topic), dimension, read_mark(stored), materialize=True)
-    if new.isEmpty():
+    new, keys = materialized_facts(decoded_messages(topic), dimension, read_mark(stored))
+    if keys == 0:
         return stored
     merged = merge_facts(stored, new)
     write_version(_with_null_id(merged), root, (version or 0) + 1)
