@@ -107,13 +107,23 @@ def hour_of_day_profile(facts: DataFrame) -> DataFrame:
                       _ratio("clicks", "days").alias("clicks_per_day"))
 
 
-def top_jobs_by_daily_clicks(facts: DataFrame, k: int = 10) -> DataFrame:
-    """Per date, the k jobs with the most clicks; ties go to the smaller job id."""
+def top_jobs_by_daily_clicks(facts: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+    """Per date, the k jobs with the most clicks; ties go to the smaller job id.
+
+    Two-level top-k: jobs are ranked within (date, hash bucket of job) first
+    and only each bucket's best k go on to the per-date ranking, so no task
+    holds a whole date's job list, however many jobs a date has.
+    """
     per_job = (normalize_stored_facts(facts).where(F.col("dates").isNotNull())
                .groupBy("dates", "job_id").agg(F.sum("clicks").alias("clicks")))
-    w = Window.partitionBy("dates").orderBy(F.col("clicks").desc(), F.col("job_id").asc())
-    ranked = per_job.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("dates", F.col("rank").cast("int"), F.col("job_id").cast("int"), "clicks")
+    order = [F.col("clicks").desc(), F.col("job_id").asc()]
+    bucket = F.pmod(F.xxhash64("job_id"), F.lit(buckets))
+    local = Window.partitionBy("dates", "bucket").orderBy(*order)
+    candidates = (per_job.withColumn("bucket", bucket).withColumn("r", F.row_number().over(local))
+                  .where(F.col("r") <= k).drop("bucket", "r"))
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("dates").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("dates", F.col("rank").cast("int"), F.col("job_id").cast("int"),
+                                                  "clicks")
 
 
 def publisher_spend_share(facts: DataFrame) -> DataFrame:
