@@ -96,7 +96,9 @@ def tracking_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_event_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return EV.project_event_fields(_tracking(spark, folder)).withColumn("bid", F.col("bid").cast("double"))
+    """Per tracking row, its key and the seven tracker fields a message carries, as stored."""
+    tracking = _tracking(spark, folder)
+    return tracking.select("create_time", *EV.project_event_fields(tracking).columns)
 
 
 # ----------------------------------------------------------------- reference SQL (DuckDB)
@@ -179,5 +181,8 @@ SELECT key_set, keys, keys > 0 AS ok FROM (
     UNION ALL SELECT 'group', count({Q.int_text('group_id')}) FROM job
     UNION ALL SELECT 'publisher', count(id) FROM master_publisher) k"""
 
+# The tracker fields a message carries, per row.
+PROJECTED_EVENT_FIELDS_SQL = "SELECT create_time, ts, job_id, custom_track, bid, campaign_id, group_id, publisher_id FROM tracking"
+
 # The event store after a write and a retry: one row per create_time.
 STORED_TRACKING_SQL = "SELECT * FROM tracking WHERE create_time IS NOT NULL"
