@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adfunnel.functions.times import event_time, format_event_time as format_time, iso_time
 from adfunnel.operators import dimensions as D
