@@ -24,7 +24,7 @@ from adfunnel.operators.incremental import read_mark
 from adfunnel.operators.metrics import hourly_funnel, stamp_batch_time
 from adfunnel.schemas import STORED_FACT_SCHEMA
 from adfunnel.session import checkpoint_root, ensure_utc, run_dir
-from adfunnel.sources.fact_store import append_facts, read_facts
+from adfunnel.sources.fact_store import append_facts, read_facts, with_history
 from adfunnel.sources.tables import read_table, table_path
 from adfunnel.sources.topic import read_topic
 from adfunnel.plans import sql_parts as Q
@@ -73,13 +73,18 @@ def open_job_dimension(spark: SparkSession, opener: Callable[[], DataFrame], fal
         return empty_job_dimension(spark)
 
 
-def load_facts(spark: SparkSession, topic: DataFrame, dimension: DataFrame, store: str,
-               fmt: str = "parquet", mark=None, **store_options: str) -> DataFrame:
-    """Append one batch of facts to the store; returns the appended rows (empty when none qualified)."""
+def load_facts(spark: SparkSession, topic: DataFrame, dimension: DataFrame, store: str | None,
+               fmt: str = "parquet", mark=None, history: DataFrame | None = None,
+               **store_options: str) -> DataFrame:
+    """Append one batch of facts to the store; returns the appended rows (empty when none qualified).
+
+    The mark is read from the store's rows and, when given, a read-only
+    ``history`` table of earlier loads.
+    """
     ensure_utc(spark)
     checkpoint_root(spark)
     if mark is None:
-        mark = read_mark(read_facts(spark, store, fmt, **store_options))
+        mark = read_mark(with_history(read_facts(spark, store, fmt, **store_options), history))
     facts, keys = materialized_facts(decoded_messages(topic), dimension, mark)
     if keys == 0:
         log.info("no counted event after %s: nothing appended", mark)
@@ -88,28 +93,28 @@ def load_facts(spark: SparkSession, topic: DataFrame, dimension: DataFrame, stor
     return facts
 
 
-def seed_store(spark: SparkSession, folder: str, label: str = "fact-store") -> str:
-    """A writable fact store holding a copy of the folder's ``hourly_facts``."""
-    store = run_dir(spark, label)
-    read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA).write.parquet(store)
-    return store
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA)
 
 
 def load_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the folder's topic into a store seeded with its ``hourly_facts``; returns the appended rows."""
+    """Load the folder's topic on top of its ``hourly_facts`` history; returns the appended rows.
+
+    The rows go to a fresh live folder of the store; the history table is only read.
+    """
     ensure_utc(spark)
-    store = seed_store(spark, folder)
     dimension = open_job_dimension(spark, lambda: read_table(spark, folder, "job"))
-    return load_facts(spark, read_topic(spark, table_path(folder, "topic_messages")), dimension, store)
+    return load_facts(spark, read_topic(spark, table_path(folder, "topic_messages")), dimension,
+                      run_dir(spark, "fact-store"), history=_history(spark, folder))
 
 
 def job_dimension_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """The load with the explicitly requested empty dimension: every company_id is 0."""
     ensure_utc(spark)
-    store = seed_store(spark, folder)
     missing = run_dir(spark, "job-unavailable")
     dimension = open_job_dimension(spark, lambda: spark.read.parquet(missing), fallback=True)
-    return load_facts(spark, read_topic(spark, table_path(folder, "topic_messages")), dimension, store)
+    return load_facts(spark, read_topic(spark, table_path(folder, "topic_messages")), dimension,
+                      run_dir(spark, "fact-store"), history=_history(spark, folder))
 
 
 def _store_mark(spark: SparkSession, folder: str):

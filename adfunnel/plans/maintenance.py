@@ -32,14 +32,8 @@ def _with_null_id(rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(None).cast("bigint").alias("id"), *FACT_COLUMNS)
 
 
-def seed_versioned_store(spark: SparkSession, folder: str, label: str) -> str:
-    """A versioned store whose version 0 is a copy of the folder's ``hourly_facts``."""
-    root = run_dir(spark, label)
-    write_version(read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA), root, 0)
-    return root
-
-
-def upsert_store(spark: SparkSession, topic: DataFrame, dimension: DataFrame, root: str) -> DataFrame:
+def upsert_store(spark: SparkSession, topic: DataFrame, dimension: DataFrame, root: str,
+                 history: DataFrame | None = None) -> DataFrame:
     """Merge the next load batch into the latest store version, writing it as a new version.
 
     Returns the store as it stands afterwards.  With no new counted event the
@@ -48,36 +42,41 @@ def upsert_store(spark: SparkSession, topic: DataFrame, dimension: DataFrame, ro
     ensure_utc(spark)
     checkpoint_root(spark)
     version = latest_version(spark, root)
-    stored = read_version(spark, root, version)
+    stored = read_version(spark, root, version, history)
     new, keys = materialized_facts(decoded_messages(topic), dimension, read_mark(stored))
     if keys == 0:
         return stored
     merged = merge_facts(stored, new)
-    write_version(_with_null_id(merged), root, (version or 0) + 1)
+    write_version(_with_null_id(merged), root, 0 if version is None else version + 1)
     return read_version(spark, root)
 
 
 def upsert_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's fact store after merging the topic's new batch: one row per hour and key."""
-    root = seed_versioned_store(spark, folder, "upsert-store")
+    """The folder's fact store after merging the topic's new batch: one row per hour and key.
+
+    The folder's ``hourly_facts`` is the store's read-only history; the merged
+    store is written as the first version of a fresh versioned store.
+    """
     dimension = job_dimension(read_table(spark, folder, "job"))
-    store = upsert_store(spark, read_topic(spark, table_path(folder, "topic_messages")), dimension, root)
+    history = read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA)
+    store = upsert_store(spark, read_topic(spark, table_path(folder, "topic_messages")), dimension,
+                         run_dir(spark, "upsert-store"), history)
     return store.select(*FACT_COLUMNS)
 
 
-def compact_store(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the latest version as one row per key with re-summed measures."""
+def compact_store(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
+    """Rewrite the latest version (or the history, before any version) as one row per key."""
     version = latest_version(spark, root)
-    compacted = compact_facts(read_version(spark, root, version))
-    write_version(_with_null_id(compacted), root, (version or 0) + 1)
+    compacted = compact_facts(read_version(spark, root, version, history))
+    write_version(_with_null_id(compacted), root, 0 if version is None else version + 1)
     return read_version(spark, root)
 
 
 def compact_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's fact store compacted to one row per hour and key."""
+    """The folder's fact store compacted to one row per hour and key, written as a new store version."""
     ensure_utc(spark)
-    root = seed_versioned_store(spark, folder, "compact-store")
-    return compact_store(spark, root).select(*FACT_COLUMNS)
+    history = read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA)
+    return compact_store(spark, run_dir(spark, "compact-store"), history).select(*FACT_COLUMNS)
 
 
 def export_facts_by_date(spark: SparkSession, folder: str) -> DataFrame:

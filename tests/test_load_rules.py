@@ -87,3 +87,12 @@ def test_unreadable_dimension_raises_unless_fallback(spark):
         open_job_dimension(spark, lambda: spark.read.parquet(missing))
     fallback = open_job_dimension(spark, lambda: spark.read.parquet(missing), fallback=True)
     assert fallback.count() == 0 and fallback.columns == ["job_id", "company_id", "group_id", "campaign_id"]
+
+
+def test_store_on_top_of_history(spark, dimension):
+    history = spark.read.parquet(store_with_mark(spark, run_dir(spark, "history"), MARK))
+    live = run_dir(spark, "live")
+    assert load_facts(spark, topic(spark, EVENTS), dimension, live, history=history).count() == len(EXPECTED)
+    assert load_facts(spark, topic(spark, EVENTS), dimension, live, history=history).count() == 0
+    assert read_facts(spark, live).count() == len(EXPECTED)
+    assert history.count() == 1
