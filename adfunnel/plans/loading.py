@@ -53,10 +53,21 @@ def materialized_facts(events: DataFrame, dimension: DataFrame, mark) -> tuple[D
     empty batch is known without another pass.
     """
     funnel = hourly_funnel(batch_events(events, mark)).checkpoint()
+    counted, keys = stamp_from_summary(funnel)
+    return fact_rows(counted, dimension), keys
+
+
+def stamp_from_summary(funnel: DataFrame) -> tuple[DataFrame, int]:
+    """Counted keys of a materialized funnel stamped with the batch time, and how many there are.
+
+    One aggregate over the pre-aggregated keys returns both, so the batch
+    time enters the rows as a literal.
+    """
     summary = funnel.agg(F.max("last_time").alias("stamp"), F.count_if(F.col("counted") > 0).alias("keys")).first()
+    stamp = time_literal(summary["stamp"]) if summary["stamp"] else F.lit(None).cast("timestamp")
     counted = (funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events", "last_counted_time")
-               .withColumn("updated_at", time_literal(summary["stamp"]) if summary["stamp"] else F.lit(None).cast("timestamp")))
-    return fact_rows(counted, dimension), summary["keys"]
+               .withColumn("updated_at", stamp))
+    return counted, summary["keys"]
 
 
 def open_job_dimension(spark: SparkSession, opener: Callable[[], DataFrame], fallback: bool = False) -> DataFrame:
