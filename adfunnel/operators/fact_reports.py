@@ -226,3 +226,30 @@ def stored_fact_duplicates(stored: DataFrame) -> DataFrame:
     from adfunnel.schemas import FACT_COLUMNS
     groups = stored.groupBy(*FACT_COLUMNS).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1).select("first_id", "copies", "job_id", "dates", "hours", "updated_at")
+
+
+def fact_reconciliation_by_date(facts: DataFrame, counted_events: DataFrame) -> DataFrame:
+    """Per date: the store's summed measures beside the same measures recounted from raw events.
+
+    ``counted_events`` are typed events with ``event_time``, ``custom_track``
+    and ``bid`` (already restricted to the batch rules).  Differences show
+    late events a load dropped (store below raw) and doubled loads (store
+    above raw).  Both sides are aggregated per date before the full join.
+    """
+    store = normalize_stored_facts(facts).where(F.col("dates").isNotNull()).groupBy("dates").agg(
+        F.sum("clicks").alias("store_clicks"), F.sum("conversion").alias("store_conversion"),
+        F.sum(F.col("qualified_application") + F.col("disqualified_application")).alias("store_applications"),
+        F.sum("spend_hour").alias("store_spend"))
+    ct = F.col("custom_track")
+    raw = counted_events.groupBy(F.date_format("event_time", "yyyy-MM-dd").alias("dates")).agg(
+        F.count_if(ct == "click").alias("raw_clicks"), F.count_if(ct == "conversion").alias("raw_conversion"),
+        F.count_if(ct.isin("qualified", "unqualified")).alias("raw_applications"),
+        F.coalesce(F.sum(F.when(ct == "click", F.coalesce(F.col("bid").cast("double"), F.lit(0.0)))), F.lit(0.0))
+        .alias("raw_spend"))
+    both = store.join(raw, "dates", "full")
+    zero = {c: 0 for c in ("store_clicks", "store_conversion", "store_applications", "raw_clicks",
+                           "raw_conversion", "raw_applications")}
+    both = both.fillna(zero).fillna({"store_spend": 0.0, "raw_spend": 0.0})
+    return both.select("dates", "store_clicks", "raw_clicks", (F.col("store_clicks") - F.col("raw_clicks")).alias("clicks_diff"),
+                       "store_conversion", "raw_conversion", "store_applications", "raw_applications",
+                       "store_spend", "raw_spend", (F.col("store_spend") - F.col("raw_spend")).alias("spend_diff"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adfunnel.functions.times import DEFAULT_MARK
 from adfunnel.operators import fact_reports as R
+from adfunnel.operators.events import batch_events, is_counted, tracking_events
 from adfunnel.plans import sql_parts as Q
 from adfunnel.schemas import STORED_FACT_SCHEMA
 from adfunnel.session import ensure_utc
-from adfunnel.sources.tables import read_table
+from adfunnel.sources.tables import read_table, read_tracking
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +82,12 @@ def stored_fact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return R.stored_fact_duplicates(_facts(spark, folder))
 
 
+def fact_reconciliation_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, the fact store's totals beside the totals recounted from the raw tracking table."""
+    events = batch_events(tracking_events(read_tracking(spark, folder)), DEFAULT_MARK)
+    return R.fact_reconciliation_by_date(_facts(spark, folder), events.where(is_counted()))
+
+
 # ----------------------------------------------------------------- reference SQL (DuckDB)
 
 _NF = Q.NORMALIZED_FACTS.strip()
@@ -227,3 +235,24 @@ FROM hourly_facts
 GROUP BY job_id, dates, hours, disqualified_application, qualified_application, conversion, company_id,
          group_id, campaign_id, publisher_id, bid_set, clicks, spend_hour, sources, updated_at
 HAVING count(*) > 1"""
+
+FACT_RECONCILIATION_SQL = f"""
+WITH {_NF},
+store AS (SELECT dates, sum(clicks) AS store_clicks, sum(conversion) AS store_conversion,
+                 sum(qualified_application + disqualified_application) AS store_applications,
+                 sum(spend_hour) AS store_spend
+          FROM nf WHERE dates IS NOT NULL GROUP BY dates),
+ev AS (SELECT {Q.strict_time('ts')} AS t, job_id, custom_track, bid FROM tracking),
+raw AS (SELECT strftime(t, '%Y-%m-%d') AS dates, count(*) FILTER (WHERE custom_track = 'click') AS raw_clicks,
+               count(*) FILTER (WHERE custom_track = 'conversion') AS raw_conversion,
+               count(*) FILTER (WHERE custom_track IN ('qualified', 'unqualified')) AS raw_applications,
+               CAST(coalesce(sum(coalesce(bid, 0)) FILTER (WHERE custom_track = 'click'), 0) AS DOUBLE) AS raw_spend
+        FROM ev WHERE t IS NOT NULL AND t > {Q.DEFAULT_MARK_SQL} AND job_id IS NOT NULL
+          AND custom_track IN {Q.COUNTED_SQL} GROUP BY 1)
+SELECT coalesce(s.dates, r.dates) AS dates, coalesce(store_clicks, 0) AS store_clicks, coalesce(raw_clicks, 0) AS raw_clicks,
+       coalesce(store_clicks, 0) - coalesce(raw_clicks, 0) AS clicks_diff,
+       coalesce(store_conversion, 0) AS store_conversion, coalesce(raw_conversion, 0) AS raw_conversion,
+       coalesce(store_applications, 0) AS store_applications, coalesce(raw_applications, 0) AS raw_applications,
+       coalesce(store_spend, 0.0) AS store_spend, coalesce(raw_spend, 0.0) AS raw_spend,
+       coalesce(store_spend, 0.0) - coalesce(raw_spend, 0.0) AS spend_diff
+FROM store s FULL OUTER JOIN raw r ON s.dates = r.dates"""
