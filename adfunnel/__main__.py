@@ -10,11 +10,12 @@ import argparse
 import sys
 
 from adfunnel.plans import (event_analytics, event_steps, fact_analytics, loading, maintenance, model_jobs,
-                            publishing)
+                            operator_steps, publishing)
 from adfunnel.session import build_session
 from adfunnel.streaming import jobs as streams
 
-MODULES = [publishing, loading, maintenance, event_steps, fact_analytics, event_analytics, model_jobs, streams]
+MODULES = [publishing, loading, maintenance, event_steps, operator_steps, fact_analytics, event_analytics, model_jobs,
+           streams]
 
 
 def jobs() -> dict:

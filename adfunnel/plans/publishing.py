@@ -103,3 +103,10 @@ SELECT * FROM facts"""
 
 # Latest readable ISO time of the raw table.
 LATEST_SOURCE_TIME_SQL = f"SELECT max({Q.iso_time('ts')}) AS latest_time FROM tracking"
+
+# The store after appending the whole raw table's facts on top of the history table.
+APPENDED_STORE_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS id, * FROM ({TRACKING_FACTS_SQL}) appended
+UNION ALL
+SELECT id, job_id, dates, hours, disqualified_application, qualified_application, conversion, company_id, group_id,
+       campaign_id, publisher_id, bid_set, clicks, spend_hour, sources, updated_at::TIMESTAMP FROM hourly_facts"""

@@ -50,3 +50,18 @@ def test_not_fresh_publishes_nothing(spark, root):
     assert publish_to_topic(tracking, topic, mark="2999-01-01 00:00:00") == 0
     n = publish_to_topic(tracking, topic)
     assert n == read_written_topic(spark, topic).count() > 0
+
+
+def test_step_jobs_for_topic_and_count(spark, root):
+    from adfunnel.plans import operator_steps as OS
+    folder = os.path.join(root, "odd")
+    expected = event_messages(read_tracking(spark, folder)).count()
+    counts = OS.published_count(spark, folder).first()
+    assert counts.sent == counts.stored == expected
+    written = OS.topic_write(spark, folder)
+    assert written.count() == expected and {r.topic for r in written.select("topic").distinct().collect()} == {"cassandra-events"}
+    values = OS.encode_event_json(spark, folder)
+    assert values.count() == read_tracking(spark, folder).count()
+    decoded = values.select(decode_event_json("value").alias("m")).where(F.col("m.source") != "cassandra")
+    assert decoded.count() == 0
+    assert OS.topic_read(spark, folder).count() == spark.read.parquet(os.path.join(folder, "topic_messages.parquet")).count()
