@@ -58,8 +58,7 @@ def require_dimensions(job: DataFrame, master_publisher: DataFrame) -> DataFrame
     """Counts of job ids, integer campaign and group ids, and publisher ids; ``ok`` when above 0."""
     j = job.agg(F.count("id").alias("job"), F.count(int_text("campaign_id")).alias("campaign"),
                 F.count(int_text("group_id")).alias("group"))
-    p = master_publisher.agg(F.count("id").alias("publisher"))
-    counts = j.crossJoin(p)
+    counts = j.withColumn("publisher", master_publisher.agg(F.count("id")).scalar())
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("key_set"), F.col(f"`{k}`").alias("keys")) for k in ("job", "campaign", "group", "publisher")
     ])).alias("r")).select("r.key_set", "r.keys")

@@ -84,11 +84,11 @@ def hourly_funnel(events: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFr
 def stamp_batch_time(funnel: DataFrame, out: str = "updated_at") -> DataFrame:
     """Counted keys only, each stamped with the latest event time of the whole batch.
 
-    The batch time is a one-row aggregate over the grouped funnel and is
-    broadcast as a single row.  Give it a checkpointed funnel to keep the
-    raw events to one scan; otherwise the optimizer plans the one-row
-    aggregate as its own, narrower pass over the events.
+    The batch time is a scalar subquery over the grouped funnel: computed
+    once and attached to every row as a value.  Give it a checkpointed
+    funnel to keep the raw events to one scan; otherwise the optimizer plans
+    the one-row aggregate as its own, narrower pass over the events.
     """
-    stamp = funnel.agg(F.max("last_time").alias(out))
+    stamp = funnel.agg(F.max("last_time")).scalar()
     counted = funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events", "last_counted_time")
-    return counted.crossJoin(F.broadcast(stamp))
+    return counted.withColumn(out, stamp)

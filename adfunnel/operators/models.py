@@ -29,8 +29,7 @@ def click_forecast(facts: DataFrame, history_days: int = 7, decay: float = 0.7)
               .where(F.col("date").isNotNull() & F.col("hours").between(0, 23))
               .groupBy("campaign_id", "date", "hours").agg(F.sum("clicks").alias("clicks"),
                                                            F.sum("spend_hour").alias("spend")))
-    last = hourly.agg(F.max("date").alias("last_date"))
-    recent = (hourly.crossJoin(F.broadcast(last))
+    recent = (hourly.withColumn("last_date", hourly.agg(F.max("date")).scalar())
               .withColumn("age", F.datediff("last_date", "date"))
               .where(F.col("age") < history_days)
               .withColumn("w", F.pow(F.lit(decay), F.col("age"))))
@@ -65,9 +64,9 @@ def conversion_propensity(tracking: DataFrame, job: DataFrame, prior_strength: f
         F.count_if(ct.isin("conversion", "qualified")).alias("outcomes"))
     per_campaign = per_key.groupBy("campaign_id").agg(F.sum("clicks").alias("c_clicks"),
                                                       F.sum("outcomes").alias("c_outcomes"))
-    overall = per_campaign.agg((F.sum("c_outcomes") / F.greatest(F.sum("c_clicks"), F.lit(1))).alias("g_rate"))
+    overall = per_campaign.agg(F.sum("c_outcomes") / F.greatest(F.sum("c_clicks"), F.lit(1))).scalar()
     m = F.lit(prior_strength)
-    campaign_rate = (per_campaign.crossJoin(F.broadcast(overall))
+    campaign_rate = (per_campaign.withColumn("g_rate", overall)
                      .select("campaign_id", ((F.col("c_outcomes") + m * F.col("g_rate")) / (F.col("c_clicks") + m))
                              .alias("campaign_rate")))
     scored = per_key.join(campaign_rate, "campaign_id", "left")

@@ -61,10 +61,10 @@ def heavy_hitter_jobs(tracking: DataFrame, share: float = 0.01) -> DataFrame:
     """Jobs with at least ``share`` of all clicks, with their click counts and share.
 
     Per-job counts are exact (a partial-aggregated count per job); the total
-    is a one-row aggregate of those counts, broadcast to the filter.
+    is a scalar subquery over those counts.
     """
     per_job = clicks(tracking).groupBy("job_id").agg(F.count(F.lit(1)).alias("c"))
-    total = per_job.agg(F.sum("c").alias("total"))
-    out = per_job.crossJoin(F.broadcast(total)).where(F.col("c") >= F.lit(share) * F.col("total"))
+    total = per_job.agg(F.sum("c")).scalar()
+    out = per_job.withColumn("total", total).where(F.col("c") >= F.lit(share) * F.col("total"))
     return out.select(F.col("job_id").cast("int"), F.col("c").cast("double").alias("est_clicks"),
                       (F.col("c") / F.col("total")).alias("share"))
