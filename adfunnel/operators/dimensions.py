@@ -12,6 +12,24 @@ from adfunnel.schemas import JOB_DIMENSION_SCHEMA
 
 log = logging.getLogger(__name__)
 
+# Largest lookup broadcast to every task: two million rows of a few integer columns is tens of MB.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Above the bound it is returned unmarked, and the join shuffles both
+    sides on the key (AQE can still split skewed partitions).  Pass only
+    the projected columns the join needs, so the count and the broadcast
+    stay narrow.
+    """
+    n = lookup.count()
+    if n <= max_rows:
+        return F.broadcast(lookup)
+    log.info("lookup of %d rows is over the broadcast bound %d: joining by shuffle", n, max_rows)
+    return lookup
+
 
 def job_dimension(job: DataFrame) -> DataFrame:
     """job_id, company_id, group_id, campaign_id as integers; text ids that are not integers become null."""
@@ -33,11 +51,10 @@ def company_lookup(dimension: DataFrame) -> DataFrame:
 def enrich_company(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Left join of facts to the job's company; unknown jobs and companies give 0.
 
-    No broadcast hint: the planner broadcasts the two-column lookup only while
-    its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
-    AQE re-checks the measured size at run time; above that it shuffles.
+    The two-column lookup is broadcast only when its row count is under the
+    bound; otherwise both sides shuffle on ``job_id``.
     """
-    out = facts.join(company_lookup(dimension), "job_id", "left")
+    out = facts.join(broadcast_if_small(company_lookup(dimension)), "job_id", "left")
     return out.withColumn("company_id", F.coalesce(F.col("company_id"), F.lit(0)))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.times import event_time
 from adfunnel.functions.values import int_text
+from adfunnel.operators.dimensions import broadcast_if_small
 from adfunnel.operators.events import is_counted
 from adfunnel.schemas import TRACKING_COLUMNS
 
@@ -28,7 +29,7 @@ def orphan_job_events(tracking: DataFrame, job: DataFrame) -> DataFrame:
     per_job = ev.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("custom_track") == "click").alias("clicks"),
         F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
-    jobs = job.select(F.col("id").alias("job_key"))
+    jobs = broadcast_if_small(job.select(F.col("id").alias("job_key")))
     orphans = per_job.join(jobs, per_job.job_id.cast("bigint") == jobs.job_key, "left_anti")
     return orphans.select(F.col("job_id").cast("int"), "events", "clicks", "first_time", "last_time")
 
@@ -42,8 +43,8 @@ def event_dimension_mismatch(tracking: DataFrame, job: DataFrame) -> DataFrame:
     """Per known job with events: how many name a campaign or ad group other than the job's own."""
     ev = timed_events(tracking, "job_id", "campaign_id", "group_id")
     per_combo = ev.groupBy("job_id", "campaign_id", "group_id").agg(F.count(F.lit(1)).alias("n"))
-    dim = job.select(F.col("id").alias("job_key"), int_text("campaign_id").alias("job_campaign"),
-                     int_text("group_id").alias("job_group"))
+    dim = broadcast_if_small(job.select(F.col("id").alias("job_key"), int_text("campaign_id").alias("job_campaign"),
+                                        int_text("group_id").alias("job_group")))
     joined = per_combo.join(dim, per_combo.job_id.cast("bigint") == dim.job_key, "inner")
     return joined.groupBy("job_key").agg(
         F.sum("n").alias("events"),
@@ -67,7 +68,7 @@ def daily_active_jobs_by_company(tracking: DataFrame, job: DataFrame) -> DataFra
     """Per company and date, distinct jobs clicked and clicks; unknown jobs belong to company 0."""
     per_job_day = (timed_events(tracking, "job_id", "custom_track").where(F.col("custom_track") == "click")
                    .groupBy("job_id", F.to_date("event_time").alias("date")).agg(F.count(F.lit(1)).alias("clicks")))
-    dim = job.select(F.col("id").alias("job_key"), int_text("company_id").alias("company"))
+    dim = broadcast_if_small(job.select(F.col("id").alias("job_key"), int_text("company_id").alias("company")))
     joined = per_job_day.join(dim, per_job_day.job_id.cast("bigint") == dim.job_key, "left")
     return (joined.groupBy(F.coalesce("company", F.lit(0)).alias("company_id"), "date")
             .agg(F.count(F.lit(1)).alias("active_jobs"), F.sum("clicks").alias("clicks"))
@@ -99,7 +100,7 @@ def _row_checks(tracking: DataFrame) -> DataFrame:
 def _unknown_key_rows(tracking: DataFrame, col: str, table: DataFrame) -> DataFrame:
     """Rows whose non-null ``col`` is not an id of ``table``: counted per key first, then anti-joined."""
     per_key = tracking.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    ids = table.select(F.col("id").alias("known"))
+    ids = broadcast_if_small(table.select(F.col("id").alias("known")))
     return per_key.join(ids, per_key[col].cast("bigint") == ids.known, "left_anti").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
 

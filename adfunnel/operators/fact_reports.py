@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.values import decimal_text
+from adfunnel.operators.dimensions import broadcast_if_small
 from adfunnel.operators.facts import normalize_stored_facts
 
 
@@ -38,7 +39,7 @@ def company_daily_spend(facts: DataFrame, company: DataFrame) -> DataFrame:
     agg = normalize_stored_facts(facts).groupBy("company_id", "dates").agg(*_sums(
         ("clicks", "clicks"), ("spend_hour", "spend"), ("conversion", "conversion"),
         ("qualified_application", "qualified"), ("disqualified_application", "disqualified")))
-    names = company.select(F.col("id").alias("cid"), "name")
+    names = broadcast_if_small(company.select(F.col("id").alias("cid"), "name"))
     out = agg.join(names, agg.company_id.cast("bigint") == names.cid, "left")
     return out.select(F.col("company_id").cast("int"), "dates", "name", "clicks", "spend", "conversion",
                       "qualified", "disqualified")
@@ -50,7 +51,7 @@ def publisher_daily_performance(facts: DataFrame, master_publisher: DataFrame) -
         F.sum("clicks").alias("clicks"), F.sum("spend_hour").alias("spend"),
         F.sum(F.col("qualified_application") + F.col("disqualified_application")).alias("applications"),
         F.sum("conversion").alias("conversion"))
-    names = master_publisher.select(F.col("id").alias("pid"), "publisher_name")
+    names = broadcast_if_small(master_publisher.select(F.col("id").alias("pid"), "publisher_name"))
     out = agg.join(names, agg.publisher_id.cast("bigint") == names.pid, "left")
     return out.select(F.col("publisher_id").cast("int"), "dates", "publisher_name", "clicks", "spend",
                       "applications", "conversion", _ratio("spend", "clicks").alias("cpc"))
@@ -212,7 +213,7 @@ def campaign_budget_exhaustion(facts: DataFrame, campaign: DataFrame) -> DataFra
     hourly = (facts.where(F.col("dates").isNotNull() & F.col("hours").isNotNull())
               .groupBy(F.col("campaign_id").cast("bigint").alias("campaign_id"), "dates", "hours")
               .agg(F.sum(F.coalesce("spend_hour", F.lit(0.0))).alias("spend")))
-    budgets = campaign_budgets(campaign).where(F.col("budget") > 0)
+    budgets = broadcast_if_small(campaign_budgets(campaign).where(F.col("budget") > 0))
     joined = hourly.join(budgets, "campaign_id", "inner")
     w = (Window.partitionBy("campaign_id").orderBy("dates", "hours")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.values import int_text
+from adfunnel.operators.dimensions import broadcast_if_small
 from adfunnel.operators.event_reports import timed_events
 from adfunnel.operators.events import is_counted
 from adfunnel.operators.fact_reports import valid_fact_date
@@ -71,7 +72,8 @@ def conversion_propensity(tracking: DataFrame, job: DataFrame, prior_strength: f
                              .alias("campaign_rate")))
     scored = per_key.join(campaign_rate, "campaign_id", "left")
     rate = (F.col("outcomes") + m * F.col("campaign_rate")) / (F.col("clicks") + m)
-    companies = job.select(F.col("id").cast("int").alias("job_id"), int_text("company_id").alias("company_id"))
+    companies = broadcast_if_small(
+        job.select(F.col("id").cast("int").alias("job_id"), int_text("company_id").alias("company_id")))
     scored = scored.join(companies, "job_id", "left")
     return scored.select(F.col("job_id").cast("int"), F.col("publisher_id").cast("int"),
                          F.col("campaign_id").cast("int"), F.col("hour").cast("int"),
@@ -113,7 +115,7 @@ def publisher_click_anomalies(tracking: DataFrame, master_publisher: DataFrame,
     flag_clicks = F.abs("z_clicks") > threshold
     flag_bid = F.abs("z_bid") > threshold
     reason = (F.when(flag_clicks & flag_bid, "clicks_and_bid").when(flag_clicks, "clicks").when(flag_bid, "bid"))
-    names = master_publisher.select(F.col("id").cast("int").alias("publisher_id"), "publisher_name")
+    names = broadcast_if_small(master_publisher.select(F.col("id").cast("int").alias("publisher_id"), "publisher_name"))
     flagged = scored.where((F.col("active_hours") >= min_hours) & (flag_clicks | flag_bid))
     return flagged.join(names, "publisher_id", "left").select(
         F.col("publisher_id").cast("int"), "publisher_name", "event_hour", "clicks", "mean_bid", "median_clicks",

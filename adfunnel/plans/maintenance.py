@@ -146,6 +146,7 @@ def backfill_by_day(spark: SparkSession, tracking: DataFrame, dimension: DataFra
     size = max(1, dates_per_job)
     for start in range(0, len(pending), size):
         chunk = pending[start:start + size]
+        # Built on the driver: at most dates_per_job rows, so broadcasting it is bounded.
         day_stamps = spark.createDataFrame(chunk, "day string, updated_at timestamp")
         days = [d for d, _ in chunk]
         chunk_events = stage.where(F.col("month").isin(sorted({d[:7] for d in days})) & F.col("day").isin(days))
@@ -218,6 +219,7 @@ def replay_loads(spark: SparkSession, topic: DataFrame, dimension: DataFrame, in
     schema = "run_hour timestamp, mark_before timestamp, updated_at timestamp"
     if not runs:
         return spark.createDataFrame([], STORED_FACT_SCHEMA).select(*FACT_COLUMNS)
+    # Built on the driver: one row per counting hour, so broadcasting it is bounded.
     run_table = spark.createDataFrame(runs, schema)
     counted = (ev.where(is_counted()).join(F.broadcast(run_table), "run_hour", "inner")
                .where(F.col("event_time") > F.col("mark_before")))

@@ -38,3 +38,19 @@ def test_materialized_facts_scan_the_events_once(spark, root):
     plan = _plan(facts)
     assert "tracking.parquet" not in plan
     assert "EvalPython" not in plan
+
+
+def test_checked_broadcast_falls_back_to_a_shuffle_join(spark, root):
+    from adfunnel.operators.dimensions import broadcast_if_small, company_lookup
+    folder = os.path.join(root, "sf0.001")
+    facts = hourly_funnel(batch_events(tracking_events(read_tracking(spark, folder)), DEFAULT_MARK))
+    lookup = company_lookup(job_dimension(read_table(spark, folder, "job")))
+    small = _plan(facts.join(broadcast_if_small(lookup), "job_id", "left"))
+    assert "BroadcastHashJoin" in small
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = _plan(facts.join(broadcast_if_small(lookup, max_rows=0), "job_id", "left"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
