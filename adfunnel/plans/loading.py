@@ -2,9 +2,9 @@
 
 One load: read the store's mark, read the whole topic, decode, keep events
 after the mark with a job, count the funnel per hour and key in one keyed
-aggregate, add the job's company, and append the 15 fact columns.  The fact
-funnel is checkpointed once, so the batch time, the emptiness check, the
-append and the returned rows all reuse one pass over the topic.
+aggregate, add the job's company, and append the 15 fact columns.  The
+per-key funnel is checkpointed once, so the batch time, the emptiness check,
+the append and the returned rows all reuse one pass over the topic.
 """
 
 from __future__ import annotations
