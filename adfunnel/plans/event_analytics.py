@@ -24,55 +24,68 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_job_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted events whose job is missing from the job table."""
     return E.orphan_job_events(_tracking(spark, folder), read_table(spark, folder, "job"))
 
 
 def event_dimension_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job, events naming a campaign or ad group other than the job's own."""
     return E.event_dimension_mismatch(_tracking(spark, folder), read_table(spark, folder, "job"))
 
 
 def job_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job, first and last event time, event and click counts, active days."""
     return E.job_activity_span(_tracking(spark, folder))
 
 
 def daily_active_jobs_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company and date, distinct jobs clicked and clicks."""
     return E.daily_active_jobs_by_company(_tracking(spark, folder), read_table(spark, folder, "job"))
 
 
 def event_type_mix_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    """Per publisher, counts of each counted event type and of everything else."""
     return E.event_type_mix_by_publisher(_tracking(spark, folder))
 
 
 def tracking_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracking rows failing each data check."""
     return E.tracking_validation_report(_tracking(spark, folder), read_table(spark, folder, "job"),
                                         read_table(spark, folder, "master_publisher"))
 
 
 def approx_distinct_visitors_per_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and estimated distinct visitors per job."""
     return S.approx_distinct_visitors_per_job(_tracking(spark, folder))
 
 
 def approx_daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and estimated distinct visitors per date and publisher."""
     return S.approx_daily_unique_visitors(_tracking(spark, folder))
 
 
 def approx_bid_quantiles_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile click bid per publisher."""
     return S.approx_bid_quantiles_by_publisher(_tracking(spark, folder))
 
 
 def approx_heavy_hitter_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs with at least one percent of all clicks."""
     return S.heavy_hitter_jobs(_tracking(spark, folder))
 
 
 def topic_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, message count, offset and arrival ranges, gaps, null keys, empty values."""
     return T.topic_offset_summary(_topic(spark, folder))
 
 
 def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Message counts and greatest lag per event date and lag band."""
     return T.arrival_lag_profile(_topic(spark, folder))
 
 
 def republished_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages sent more than once with identical key and value."""
     return T.republished_message_report(_topic(spark, folder))
 
 

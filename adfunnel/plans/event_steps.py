@@ -26,42 +26,51 @@ def _batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_event_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracking rows of the four counted types."""
     return EV.filter_event_type(_tracking(spark, folder)).select("create_time", "custom_track")
 
 
 def fill_event_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted rows with missing ids as 0 and a click's missing bid as 0."""
     rows = EV.filter_event_type(_tracking(spark, folder)).select(
         "create_time", "custom_track", "job_id", "campaign_id", "group_id", "publisher_id", "bid")
     return EV.fill_event_defaults(rows)
 
 
 def date_hour_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's strict event time with its UTC date and hour."""
     rows = _tracking(spark, folder).select("create_time", event_time("ts").alias("event_time"))
     return EV.date_hour_bucket(rows)
 
 
 def normalize_iso_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's time read as ISO-8601 in UTC."""
     return _tracking(spark, folder).select("create_time", iso_time("ts").alias("iso_time"))
 
 
 def format_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each readable time written back in the loader's millisecond pattern."""
     t = iso_time("ts")
     return _tracking(spark, folder).where(t.isNotNull()).select("create_time", format_time(t).alias("ts_text"))
 
 
 def hourly_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks, bid total and mean bid per hourly key."""
     return M.hourly_clicks(_batch(spark, folder))
 
 
 def hourly_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion events per hourly key."""
     return M.hourly_type_count(_batch(spark, folder), "conversion", "conversions")
 
 
 def hourly_qualified(spark: SparkSession, folder: str) -> DataFrame:
+    """Qualified events per hourly key."""
     return M.hourly_type_count(_batch(spark, folder), "qualified", "qualified")
 
 
 def hourly_unqualified(spark: SparkSession, folder: str) -> DataFrame:
+    """Unqualified events per hourly key."""
     return M.hourly_type_count(_batch(spark, folder), "unqualified", "unqualified")
 
 
@@ -73,14 +82,17 @@ def merge_metric_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_int_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer campaign and group ids of the job table, duplicates kept."""
     return D.dimension_int_keys(read_table(spark, folder, "job"))
 
 
 def distinct_publishers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every publisher id once."""
     return D.distinct_publishers(read_table(spark, folder, "master_publisher"))
 
 
 def require_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Key counts behind the event draw; raises when a key set is empty."""
     report = D.require_dimensions(read_table(spark, folder, "job"), read_table(spark, folder, "master_publisher"))
     return D.assert_dimensions(report)
 

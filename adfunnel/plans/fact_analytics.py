@@ -19,66 +19,82 @@ def _facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_job_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per job, date, publisher, campaign and group with summed measures and a recomputed mean bid."""
     return R.daily_job_facts(_facts(spark, folder))
 
 
 def company_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spend, clicks and applications per stored company id, with the company's name."""
     return R.company_daily_spend(_facts(spark, folder), read_table(spark, folder, "company"))
 
 
 def publisher_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily clicks, spend, applications, conversions and cost per click per publisher."""
     return R.publisher_daily_performance(_facts(spark, folder), read_table(spark, folder, "master_publisher"))
 
 
 def campaign_spend_vs_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's total fact spend against its total budget."""
     return R.campaign_spend_vs_budget(_facts(spark, folder), read_table(spark, folder, "campaign"))
 
 
 def group_budget_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ad group's fact clicks and spend against its group budget."""
     return R.group_budget_usage(_facts(spark, folder), read_table(spark, folder, "ad_group"))
 
 
 def funnel_rates_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily funnel per campaign with conversion and qualification rates."""
     return R.funnel_rates_by_campaign(_facts(spark, folder))
 
 
 def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks, spend and applications by hour of day over all dates."""
     return R.hour_of_day_profile(_facts(spark, folder))
 
 
 def top_jobs_by_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, the ten jobs with the most clicks."""
     return R.top_jobs_by_daily_clicks(_facts(spark, folder))
 
 
 def publisher_spend_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each publisher's share of each day's total spend."""
     return R.publisher_spend_share(_facts(spark, folder))
 
 
 def cumulative_campaign_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Running spend and clicks per campaign, date by date."""
     return R.cumulative_campaign_spend(_facts(spark, folder))
 
 
 def cost_per_application_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, applications and cost per application per company."""
     return R.cost_per_application_by_company(_facts(spark, folder))
 
 
 def rolling_7day_job_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job and date, the day's clicks and the 7-day sum and mean."""
     return R.rolling_7day_job_clicks(_facts(spark, folder))
 
 
 def campaign_hourly_series_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """A gap-free hourly clicks and spend series per campaign."""
     return R.campaign_hourly_series_filled(_facts(spark, folder))
 
 
 def spend_rollup_company_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend and clicks per company and campaign with subtotals and a grand total."""
     return R.spend_rollup_company_campaign(_facts(spark, folder))
 
 
 def campaign_budget_exhaustion(spark: SparkSession, folder: str) -> DataFrame:
+    """The first hour at which each budgeted campaign's running spend reached its budget."""
     return R.campaign_budget_exhaustion(_facts(spark, folder), read_table(spark, folder, "campaign"))
 
 
 def stored_fact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of stored fact rows equal in every column but the store id."""
     return R.stored_fact_duplicates(_facts(spark, folder))
 
 
