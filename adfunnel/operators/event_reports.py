@@ -88,21 +88,33 @@ VALIDATION_CHECKS = ["job_null", "job_unknown", "publisher_unknown", "time_unpar
                      "bid_null", "payload_repeat"]
 
 
-def _row_checks(tracking: DataFrame) -> DataFrame:
-    """Row-local check counts in one scan (one partial-aggregated row per task)."""
-    return tracking.agg(
-        F.count_if(F.col("job_id").isNull()).alias("job_null"),
+def _key_checks(tracking: DataFrame, job: DataFrame, master_publisher: DataFrame) -> DataFrame:
+    """Counts of the six row-level checks in one scan.
+
+    Rows are first aggregated per (job_id, publisher_id) pair with their
+    row-local check counts; the pair table, bounded by jobs times
+    publishers, is then joined to the two id lists for the unknown-key checks.
+    """
+    pairs = tracking.groupBy("job_id", "publisher_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(event_time("ts").isNull()).alias("time_unparsed"),
         F.count_if(~F.coalesce(is_counted(), F.lit(False))).alias("type_uncounted"),
         F.count_if(F.col("bid").isNull()).alias("bid_null"))
+    jobs = broadcast_if_small(job.select(F.col("id").alias("known_job")))
+    pubs = broadcast_if_small(master_publisher.select(F.col("id").alias("known_pub")))
+    flagged = (pairs.join(jobs, pairs.job_id.cast("bigint") == jobs.known_job, "left")
+               .join(pubs, pairs.publisher_id.cast("bigint") == pubs.known_pub, "left"))
 
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
 
-def _unknown_key_rows(tracking: DataFrame, col: str, table: DataFrame) -> DataFrame:
-    """Rows whose non-null ``col`` is not an id of ``table``: counted per key first, then anti-joined."""
-    per_key = tracking.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    ids = broadcast_if_small(table.select(F.col("id").alias("known")))
-    return per_key.join(ids, per_key[col].cast("bigint") == ids.known, "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
+    return flagged.agg(
+        rows_where(F.col("job_id").isNull()).alias("job_null"),
+        rows_where(F.col("job_id").isNotNull() & F.col("known_job").isNull()).alias("job_unknown"),
+        rows_where(F.col("publisher_id").isNotNull() & F.col("known_pub").isNull()).alias("publisher_unknown"),
+        F.coalesce(F.sum("time_unparsed"), F.lit(0)).alias("time_unparsed"),
+        F.coalesce(F.sum("type_uncounted"), F.lit(0)).alias("type_uncounted"),
+        F.coalesce(F.sum("bid_null"), F.lit(0)).alias("bid_null"))
 
 
 def payload_repeats(tracking: DataFrame) -> DataFrame:
@@ -114,18 +126,15 @@ def payload_repeats(tracking: DataFrame) -> DataFrame:
 
 def tracking_validation_report(tracking: DataFrame, job: DataFrame, master_publisher: DataFrame,
                                with_repeats: bool = True) -> DataFrame:
-    """One row per data check with the number of tracking rows failing it (a row may fail several)."""
-    row = _row_checks(tracking)
-    parts = [
-        row.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("rows"))
-                                       for c in ("job_null", "time_unparsed", "type_uncounted", "bid_null")])).alias("r"))
-        .select("r.check", "r.rows"),
-        _unknown_key_rows(tracking, "job_id", job).select(F.lit("job_unknown").alias("check"), "rows"),
-        _unknown_key_rows(tracking, "publisher_id", master_publisher).select(F.lit("publisher_unknown").alias("check"), "rows"),
-    ]
+    """One row per data check with the number of tracking rows failing it (a row may fail several).
+
+    Two passes over the raw table: one for the six row-level checks, one
+    grouping whole payloads for the repeat check.
+    """
+    checks = ["job_null", "job_unknown", "publisher_unknown", "time_unparsed", "type_uncounted", "bid_null"]
+    counts = _key_checks(tracking, job, master_publisher)
+    out = counts.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("rows"))
+                                            for c in checks])).alias("r")).select("r.check", "r.rows")
     if with_repeats:
-        parts.append(payload_repeats(tracking).select(F.lit("payload_repeat").alias("check"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(payload_repeats(tracking).select(F.lit("payload_repeat").alias("check"), "rows"))
     return out.select("check", F.col("rows").cast("bigint"))
