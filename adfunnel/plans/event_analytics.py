@@ -150,8 +150,8 @@ UNION ALL SELECT 'payload_repeat', coalesce(sum(extra), 0) FROM repeats"""
 
 TOPIC_OFFSET_SUMMARY_SQL = """
 SELECT topic, partition, count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
-       max("offset") - min("offset") + 1 - count(*) AS gaps, min("timestamp")::TIMESTAMP AS first_arrival,
-       max("timestamp")::TIMESTAMP AS last_arrival, count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       max("offset") - min("offset") + 1 - count(*) AS gaps, timezone('UTC', min("timestamp")) AS first_arrival,
+       timezone('UTC', max("timestamp")) AS last_arrival, count(*) FILTER (WHERE key IS NULL) AS null_keys,
        count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_values
 FROM topic_messages GROUP BY topic, partition"""
 
@@ -167,7 +167,7 @@ FROM lagged GROUP BY 1, 2"""
 
 REPUBLISHED_MESSAGES_SQL = """
 WITH g AS (
-    SELECT key, value, count(*) AS copies, max("timestamp")::TIMESTAMP AS last_timestamp,
+    SELECT key, value, count(*) AS copies, timezone('UTC', max("timestamp")) AS last_timestamp,
            arg_min(partition, ("timestamp", partition, "offset")) AS partition,
            arg_min("offset", ("timestamp", partition, "offset")) AS first_offset
     FROM topic_messages GROUP BY key, value HAVING count(*) > 1)

@@ -246,7 +246,7 @@ reached AS (
 SELECT campaign_id, budget, dates, hours, running_spend FROM reached WHERE n = 1"""
 
 STORED_FACT_DUPLICATES_SQL = """
-SELECT min(id) AS first_id, count(*) AS copies, job_id, dates, hours, updated_at::TIMESTAMP AS updated_at
+SELECT min(id) AS first_id, count(*) AS copies, job_id, dates, hours, timezone('UTC', updated_at) AS updated_at
 FROM hourly_facts
 GROUP BY job_id, dates, hours, disqualified_application, qualified_application, conversion, company_id,
          group_id, campaign_id, publisher_id, bid_set, clicks, spend_hour, sources, updated_at

@@ -283,7 +283,7 @@ new_facts AS (SELECT * FROM facts)""")
 # The store exported and read back: the stored rows themselves.
 EXPORTED_FACTS_SQL = """
 SELECT id, job_id, dates, hours, disqualified_application, qualified_application, conversion, company_id,
-       group_id, campaign_id, publisher_id, bid_set, clicks, spend_hour, sources, updated_at::TIMESTAMP AS updated_at
+       group_id, campaign_id, publisher_id, bid_set, clicks, spend_hour, sources, timezone('UTC', updated_at) AS updated_at
 FROM hourly_facts"""
 
 # One load per event date, each stamped with its own date's latest event time.

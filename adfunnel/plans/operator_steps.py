@@ -222,7 +222,7 @@ WITH {Q.DECODED_MESSAGES.strip()}
 SELECT partition, "offset", ts, job_id, custom_track, bid, campaign_id, group_id, publisher_id,
        CASE WHEN json_type(j, '$.source') = 'VARCHAR' THEN json_extract_string(j, '$.source') END AS source
 FROM messages"""
-HIGH_WATER_MARK_SQL = "SELECT coalesce(max(updated_at::TIMESTAMP), TIMESTAMP '1998-01-01 00:00:00') AS mark FROM hourly_facts"
+HIGH_WATER_MARK_SQL = "SELECT coalesce(max(timezone('UTC', updated_at)), TIMESTAMP '1998-01-01 00:00:00') AS mark FROM hourly_facts"
 FRESHNESS_GATE_SQL = f"""
 SELECT max({Q.iso_time('ts')}) AS latest_time, {Q.DEFAULT_MARK_SQL} AS mark,
        coalesce(max({Q.iso_time('ts')}) > {Q.DEFAULT_MARK_SQL}, false) AS fresh FROM tracking"""

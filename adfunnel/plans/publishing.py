@@ -109,4 +109,4 @@ APPENDED_STORE_SQL = f"""
 SELECT CAST(NULL AS BIGINT) AS id, * FROM ({TRACKING_FACTS_SQL}) appended
 UNION ALL
 SELECT id, job_id, dates, hours, disqualified_application, qualified_application, conversion, company_id, group_id,
-       campaign_id, publisher_id, bid_set, clicks, spend_hour, sources, updated_at::TIMESTAMP FROM hourly_facts"""
+       campaign_id, publisher_id, bid_set, clicks, spend_hour, sources, timezone('UTC', updated_at) FROM hourly_facts"""

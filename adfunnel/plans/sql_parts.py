@@ -17,11 +17,19 @@ def strict_time(col: str) -> str:
             f"THEN TRY_CAST({col} AS TIMESTAMP) END")
 
 
+def utc(col: str) -> str:
+    """A stored instant as UTC wall-clock time, whatever the session's time zone."""
+    return f"timezone('UTC', {col})"
+
+
 def iso_time(col: str) -> str:
-    """ISO-8601 read of a time text in UTC, outer spaces ignored."""
+    """ISO-8601 read of a time text in UTC, outer spaces ignored; texts with a zone go through an instant."""
     t = f"trim({col})"
     pattern = ("\\d{4}-\\d{2}-\\d{2}([ T]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}(:?\\d{2})?)?)?")
-    return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN CAST(TRY_CAST({t} AS TIMESTAMPTZ) AS TIMESTAMP) END"
+    zoned = "\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}(:?\\d{2})?)$"
+    return (f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN "
+            f"CASE WHEN regexp_matches({t}, '{zoned}') THEN {utc(f'TRY_CAST({t} AS TIMESTAMPTZ)')} "
+            f"ELSE TRY_CAST({t} AS TIMESTAMP) END END")
 
 
 def int_text(col: str) -> str:
@@ -51,7 +59,7 @@ messages_text AS (
 messages_obj AS (
     SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j FROM messages_text),
 messages AS (
-    SELECT partition, "offset", "timestamp"::TIMESTAMP AS arrival, key, value, j,
+    SELECT partition, "offset", timezone('UTC', "timestamp") AS arrival, key, value, j,
            {_json_text('ts')}, {_json_int('job_id')}, {_json_text('custom_track')},
            CASE WHEN json_type(j, '$.bid') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN CAST(json_extract_string(j, '$.bid') AS DOUBLE) END AS bid,
@@ -66,7 +74,7 @@ tracking_events AS (
 
 STORE_MARK = """
 store_mark AS (
-    SELECT coalesce(max(updated_at::TIMESTAMP), TIMESTAMP '1998-01-01 00:00:00') AS mark FROM hourly_facts)"""
+    SELECT coalesce(max(timezone('UTC', updated_at)), TIMESTAMP '1998-01-01 00:00:00') AS mark FROM hourly_facts)"""
 
 JOB_COMPANY = f"""
 job_company AS (
@@ -128,5 +136,5 @@ nf AS (
            coalesce(company_id, 0) AS company_id, coalesce(clicks, 0) AS clicks,
            coalesce(conversion, 0) AS conversion, coalesce(qualified_application, 0) AS qualified_application,
            coalesce(disqualified_application, 0) AS disqualified_application,
-           coalesce(spend_hour, 0.0) AS spend_hour, sources, updated_at::TIMESTAMP AS updated_at
+           coalesce(spend_hour, 0.0) AS spend_hour, sources, timezone('UTC', updated_at) AS updated_at
     FROM hourly_facts)"""

@@ -36,9 +36,9 @@ def root() -> str:
     return data_root()
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
