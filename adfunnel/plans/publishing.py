@@ -31,13 +31,20 @@ def event_messages(tracking: DataFrame, mark=DEFAULT_MARK, keep_nulls: bool = Fa
 
 def publish_to_topic(tracking: DataFrame, topic_path: str | None, mark=DEFAULT_MARK, keep_nulls: bool = False,
                      fmt: str = "parquet", **topic_options: str) -> int:
-    """Freshness check, then one append of the messages; returns the number sent (0 when not fresh)."""
+    """Freshness check, an emptiness check that stops at the first message, then one append.
+
+    Returns the number of messages sent, observed during the write; 0 when
+    nothing qualified and nothing was written.
+    """
     if not is_fresh(tracking, mark):
         log.info("no tracking time after %s: nothing published", mark)
         return 0
+    messages = event_messages(tracking, mark, keep_nulls)
+    if messages.isEmpty():
+        log.info("no tracking row with a job after %s: nothing published", mark)
+        return 0
     sent = Observation("published")
-    messages = event_messages(tracking, mark, keep_nulls).observe(sent, F.count(F.lit(1)).alias("n"))
-    write_topic(messages, topic_path, fmt, **topic_options)
+    write_topic(messages.observe(sent, F.count(F.lit(1)).alias("n")), topic_path, fmt, **topic_options)
     n = sent.get["n"]
     log.info("published %d messages", n)
     return n

@@ -65,3 +65,13 @@ def test_step_jobs_for_topic_and_count(spark, root):
     decoded = values.select(decode_event_json("value").alias("m")).where(F.col("m.source") != "cassandra")
     assert decoded.count() == 0
     assert OS.topic_read(spark, folder).count() == spark.read.parquet(os.path.join(folder, "topic_messages.parquet")).count()
+
+
+def test_fresh_source_without_jobs_writes_nothing(spark):
+    # Made-up tracker rows: readable times but no job ids.
+    rows = spark.createDataFrame([("2024-01-01 10:00:00", None, "click", 1, 1, 1, 1)] * 3,
+                                 "ts string, job_id int, custom_track string, bid int, campaign_id int, "
+                                 "group_id int, publisher_id int")
+    topic = run_dir(spark, "topic")
+    assert publish_to_topic(rows, topic) == 0
+    assert not os.path.exists(topic)
