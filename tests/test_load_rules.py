@@ -96,3 +96,22 @@ def test_store_on_top_of_history(spark, dimension):
     assert load_facts(spark, topic(spark, EVENTS), dimension, live, history=history).count() == 0
     assert read_facts(spark, live).count() == len(EXPECTED)
     assert history.count() == 1
+
+
+def test_batches_split_by_time_sum_to_one_batch(spark, dimension):
+    from pyspark.sql import functions as F
+    from adfunnel.operators.facts import compact_facts
+    one = store_with_mark(spark, run_dir(spark, "one"), MARK)
+    load_facts(spark, topic(spark, EVENTS), dimension, one)
+    split = store_with_mark(spark, run_dir(spark, "split"), MARK)
+    early = [e for e in EVENTS if e[0] < "2024-03-01 10:10:00"]
+    load_facts(spark, topic(spark, early), dimension, split)
+    load_facts(spark, topic(spark, EVENTS), dimension, split)
+    cols = ["job_id", "dates", "hours", "publisher_id", "campaign_id", "group_id", "clicks", "conversion",
+            "qualified_application", "disqualified_application", "spend_hour", "bid_set", "company_id"]
+
+    def summed(path):
+        return sorted(tuple(r) for r in compact_facts(read_facts(spark, path).where(F.col("job_id") != 99))
+                      .select(*cols).collect())
+
+    assert summed(split) == summed(one)
