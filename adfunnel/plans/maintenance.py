@@ -114,8 +114,20 @@ def stage_events_by_day(events: DataFrame, stage: str) -> DataFrame:
     return spark.read.schema(staged_schema).parquet(stage)
 
 
+def input_fingerprint(tracking: DataFrame) -> str:
+    """A short token that changes when rows are added to or removed from the raw table.
+
+    Row count and an order-independent sum of key hashes, from one pass over
+    the key column.
+    """
+    row = tracking.agg(F.count(F.lit(1)).alias("n"),
+                       F.coalesce(F.sum(F.xxhash64("create_time").cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
+    return f"{row['n']:x}-{int(row['h']) % (1 << 64):016x}"
+
+
 def backfill_by_day(spark: SparkSession, tracking: DataFrame, dimension: DataFrame, target: str,
-                    max_days: int | None = None, dates_per_job: int = 366) -> list[str]:
+                    max_days: int | None = None, dates_per_job: int = 366,
+                    dates: list[str] | None = None) -> list[str]:
     """Rebuild facts one event date at a time, oldest first; returns the dates loaded in this call.
 
     Each date is its own load: its events only, stamped with that date's
@@ -123,6 +135,7 @@ def backfill_by_day(spark: SparkSession, tracking: DataFrame, dimension: DataFra
     replaces that date's folder and nothing else.  Dates already present in
     ``target`` are skipped, so a stopped backfill resumes at the first
     unfinished date.  ``max_days`` limits how many dates this call loads.
+    ``dates`` re-runs exactly those dates, replacing their rows.
 
     The events are parsed once into a stage partitioned by month, and each
     date's batch time comes from one aggregate over the stage (one row per
@@ -132,14 +145,19 @@ def backfill_by_day(spark: SparkSession, tracking: DataFrame, dimension: DataFra
     folders are committed together.
     """
     ensure_utc(spark)
-    events = batch_events(tracking_events(tracking), DEFAULT_MARK)
-    stage = stage_events_by_day(events, f"{target.rstrip('/')}/_staged_events")
+    events = batch_events(tracking_events(tracking, "create_time"), DEFAULT_MARK).drop("create_time")
+    # The stage is named after the input, so a changed raw table gets a fresh stage.
+    stage = stage_events_by_day(events, f"{target.rstrip('/')}/_staged_events_{input_fingerprint(tracking)}")
     per_day = stage.groupBy("day").agg(F.max("event_time").alias("stamp"), F.count_if(is_counted()).alias("counted"))
     # A date without counted events appends nothing, so it is never pending.
     stamps = [(r["day"], r["stamp"]) for r in per_day.where(F.col("counted") > 0).orderBy("day").collect()]
     written = _read_or_none(spark, target)
     done = set() if written is None else {str(r["dates"]) for r in written.select("dates").distinct().collect()}
-    pending = [(day, stamp) for day, stamp in stamps if day not in done]
+    if dates is not None:
+        wanted = set(dates)
+        pending = [(day, stamp) for day, stamp in stamps if day in wanted]
+    else:
+        pending = [(day, stamp) for day, stamp in stamps if day not in done]
     if max_days is not None:
         pending = pending[:max_days]
     lookup = company_lookup(dimension)

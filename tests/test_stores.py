@@ -85,3 +85,24 @@ def test_require_dimensions_raises_on_empty_key_set(spark, root):
     jobs = job_table(spark, [(1, "5", "N/A", "")])
     with pytest.raises(ValueError, match="campaign, group"):
         assert_dimensions(require_dimensions(jobs, publishers))
+
+
+def test_backfill_reruns_chosen_dates_and_restages_changed_input(spark, root):
+    folder = os.path.join(root, "sf0.001")
+    tracking, dim = read_tracking(spark, folder), job_dimension(read_table(spark, folder, "job"))
+    target = run_dir(spark, "bf")
+    loaded = backfill_by_day(spark, tracking, dim, target)
+    before = spark_rows(read_backfill(spark, target))
+    again = backfill_by_day(spark, tracking, dim, target, dates=[loaded[0], loaded[-1]])
+    assert again == [loaded[0], loaded[-1]]
+    assert spark_rows(read_backfill(spark, target)) == before
+    # A smaller raw table is a different input: it is staged afresh, and a re-run date takes its rows from it.
+    first_day = loaded[0]
+    fewer = tracking.where(~(F.col("ts").startswith(first_day) & (F.col("custom_track") == "click")))
+    backfill_by_day(spark, fewer, dim, target, dates=[first_day])
+    fresh = run_dir(spark, "bf-fresh")
+    backfill_by_day(spark, fewer, dim, fresh, dates=[first_day])
+    day = F.col("dates") == first_day
+    assert spark_rows(read_backfill(spark, target).where(day)) == spark_rows(read_backfill(spark, fresh))
+    assert spark_rows(read_backfill(spark, target).where(~day)) == \
+        [r for r in before if r[1] != first_day]
