@@ -106,3 +106,17 @@ def test_backfill_reruns_chosen_dates_and_restages_changed_input(spark, root):
     assert spark_rows(read_backfill(spark, target).where(day)) == spark_rows(read_backfill(spark, fresh))
     assert spark_rows(read_backfill(spark, target).where(~day)) == \
         [r for r in before if r[1] != first_day]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_payload_repeats_same_with_or_without_the_hash_filter(spark, root, dataset):
+    from adfunnel.operators.event_reports import payload_repeats
+    tracking = read_tracking(spark, os.path.join(root, dataset))
+    assert payload_repeats(tracking).first()["rows"] == payload_repeats(tracking, max_candidates=-1).first()["rows"]
+    # Made-up repeats: three rows sent again under new keys, one of them twice.
+    picked = tracking.orderBy("create_time").limit(3)
+    again = picked.withColumn("create_time", F.concat("create_time", F.lit("-again")))
+    twice = picked.limit(1).withColumn("create_time", F.concat("create_time", F.lit("-twice")))
+    grown = tracking.unionByName(again).unionByName(twice)
+    base = payload_repeats(tracking, max_candidates=-1).first()["rows"]
+    assert payload_repeats(grown).first()["rows"] == payload_repeats(grown, max_candidates=-1).first()["rows"] == base + 4
