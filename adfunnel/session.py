@@ -24,6 +24,8 @@ def build_session(master: str = "local[*]", app: str = "adfunnel",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               # Spark removes a job's checkpoint files once nothing references them any more.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
