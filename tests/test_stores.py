@@ -120,3 +120,13 @@ def test_payload_repeats_same_with_or_without_the_hash_filter(spark, root, datas
     grown = tracking.unionByName(again).unionByName(twice)
     base = payload_repeats(tracking, max_candidates=-1).first()["rows"]
     assert payload_repeats(grown).first()["rows"] == payload_repeats(grown, max_candidates=-1).first()["rows"] == base + 4
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_republished_report_same_with_or_without_the_hash_filter(spark, root, dataset):
+    from adfunnel.operators.topic_reports import republished_message_report
+    from adfunnel.sources.topic import read_topic
+    topic = read_topic(spark, os.path.join(root, dataset, "topic_messages.parquet"))
+    filtered = republished_message_report(topic)
+    assert filtered.count() > 0
+    assert spark_rows(filtered) == spark_rows(republished_message_report(topic, max_candidates=-1))
