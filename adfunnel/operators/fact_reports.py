@@ -222,10 +222,21 @@ def campaign_budget_exhaustion(facts: DataFrame, campaign: DataFrame) -> DataFra
     return first.select("campaign_id", "budget", "f.dates", F.col("f.hours").cast("int").alias("hours"), "f.running_spend")
 
 
-def stored_fact_duplicates(stored: DataFrame) -> DataFrame:
-    """Groups of stored rows equal in all 15 fact columns (nulls equal), with the least id and the copy count."""
+def stored_fact_duplicates(stored: DataFrame, max_candidates: int = 2_000_000) -> DataFrame:
+    """Groups of stored rows equal in all 15 fact columns (nulls equal), with the least id and the copy count.
+
+    A narrow pass groups a 64-bit hash of the 15 columns; when a count proves
+    the repeated hashes few, only rows carrying them reach the exact grouping
+    (broadcast semi-join), otherwise every row does.
+    """
     from adfunnel.schemas import FACT_COLUMNS
-    groups = stored.groupBy(*FACT_COLUMNS).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    digest = F.xxhash64(*FACT_COLUMNS)
+    repeated = (stored.select(digest.alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("h"))
+    rows = stored
+    if repeated.count() <= max_candidates:
+        rows = stored.withColumn("h", digest).join(F.broadcast(repeated), "h", "left_semi").drop("h")
+    groups = rows.groupBy(*FACT_COLUMNS).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1).select("first_id", "copies", "job_id", "dates", "hours", "updated_at")
 
 

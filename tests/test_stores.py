@@ -130,3 +130,11 @@ def test_republished_report_same_with_or_without_the_hash_filter(spark, root, da
     filtered = republished_message_report(topic)
     assert filtered.count() > 0
     assert spark_rows(filtered) == spark_rows(republished_message_report(topic, max_candidates=-1))
+
+
+def test_stored_duplicates_same_with_or_without_the_hash_filter(spark, root):
+    from adfunnel.operators.fact_reports import stored_fact_duplicates
+    facts = read_table(spark, os.path.join(root, "odd"), "hourly_facts")
+    filtered = stored_fact_duplicates(facts)
+    assert filtered.count() > 0
+    assert spark_rows(filtered) == spark_rows(stored_fact_duplicates(facts, max_candidates=-1))
