@@ -18,7 +18,11 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str = "local[*]", app: str = "adfunnel",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off."""
+    """A session configured the way the jobs expect: UTC, AQE on, UI off.
+
+    Extra settings are keywords with ``__`` in place of dots, e.g.
+    ``build_session(spark__driver__memory="16g")``.
+    """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
