@@ -14,6 +14,7 @@ from adfunnel.functions.times import event_time
 from adfunnel.functions.values import int_text
 from adfunnel.operators.dimensions import BROADCAST_MAX_ROWS, broadcast_if_small
 from adfunnel.operators.events import is_counted
+from adfunnel.operators.repeats import rows_with_repeated_hash
 from adfunnel.schemas import TRACKING_COLUMNS
 
 
@@ -120,19 +121,12 @@ def _key_checks(tracking: DataFrame, job: DataFrame, master_publisher: DataFrame
 def payload_repeats(tracking: DataFrame, max_candidates: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows beyond the first among rows equal in every column but ``create_time``; exact.
 
-    A narrow pass groups a 64-bit hash of the payload: rows whose hash occurs
-    once cannot repeat.  When a count proves the repeated hashes few, only
-    rows carrying them are kept (broadcast semi-join) before the exact
-    grouping on all payload columns, so unique rows never shuffle whole.
-    Otherwise every row goes through the exact grouping.
+    Rows whose payload hash is unique are skipped when that pays off (see
+    :mod:`adfunnel.operators.repeats`); the rest are grouped on all 28
+    payload columns.
     """
     payload = [n for n, _ in TRACKING_COLUMNS if n != "create_time"]
-    digest = F.xxhash64(*payload)
-    repeated = (tracking.select(digest.alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("h"))
-    rows = tracking
-    if repeated.count() <= max_candidates:
-        rows = tracking.withColumn("h", digest).join(F.broadcast(repeated), "h", "left_semi").drop("h")
+    rows = rows_with_repeated_hash(tracking, F.xxhash64(*payload), max_candidates)
     groups = rows.groupBy(*payload).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("rows"))
 

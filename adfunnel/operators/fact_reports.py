@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from adfunnel.functions.values import decimal_text
 from adfunnel.operators.dimensions import broadcast_if_small
 from adfunnel.operators.facts import normalize_stored_facts
+from adfunnel.operators.repeats import rows_with_repeated_hash
+from adfunnel.schemas import FACT_COLUMNS
 
 
 def _ratio(num, den):
@@ -225,17 +227,10 @@ def campaign_budget_exhaustion(facts: DataFrame, campaign: DataFrame) -> DataFra
 def stored_fact_duplicates(stored: DataFrame, max_candidates: int = 2_000_000) -> DataFrame:
     """Groups of stored rows equal in all 15 fact columns (nulls equal), with the least id and the copy count.
 
-    A narrow pass groups a 64-bit hash of the 15 columns; when a count proves
-    the repeated hashes few, only rows carrying them reach the exact grouping
-    (broadcast semi-join), otherwise every row does.
+    Rows whose hash over the 15 columns is unique are skipped when that pays
+    off (see :mod:`adfunnel.operators.repeats`).
     """
-    from adfunnel.schemas import FACT_COLUMNS
-    digest = F.xxhash64(*FACT_COLUMNS)
-    repeated = (stored.select(digest.alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("h"))
-    rows = stored
-    if repeated.count() <= max_candidates:
-        rows = stored.withColumn("h", digest).join(F.broadcast(repeated), "h", "left_semi").drop("h")
+    rows = rows_with_repeated_hash(stored, F.xxhash64(*FACT_COLUMNS), max_candidates)
     groups = rows.groupBy(*FACT_COLUMNS).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1).select("first_id", "copies", "job_id", "dates", "hours", "updated_at")
 

@@ -10,6 +10,7 @@ from adfunnel.functions.times import date_text, time_literal
 from adfunnel.operators.dimensions import BROADCAST_MAX_ROWS, company_lookup
 from adfunnel.operators.events import decoded_messages, is_counted
 from adfunnel.operators.metrics import hourly_funnel
+from adfunnel.operators.repeats import rows_with_repeated_hash
 
 
 def topic_offset_summary(topic: DataFrame) -> DataFrame:
@@ -53,18 +54,13 @@ def late_event_report(topic: DataFrame, mark) -> DataFrame:
 def republished_message_report(topic: DataFrame, max_candidates: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Groups of messages with byte-identical key and value sent more than once; exact.
 
-    A narrow pass groups a 64-bit hash of key and value: a message whose hash
-    occurs once was sent once.  When a count proves the repeated hashes few,
-    only messages carrying them reach the exact grouping on the bytes
-    (broadcast semi-join); otherwise every message does.
+    Messages whose key-and-value hash is unique are skipped when that pays
+    off (see :mod:`adfunnel.operators.repeats`); the rest are grouped on the
+    bytes themselves.
     """
     digest = F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(),
                         F.coalesce(F.col("value"), F.lit(b"")), F.col("value").isNull())
-    repeated = (topic.select(digest.alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("h"))
-    messages = topic
-    if repeated.count() <= max_candidates:
-        messages = topic.withColumn("h", digest).join(F.broadcast(repeated), "h", "left_semi").drop("h")
+    messages = rows_with_repeated_hash(topic, digest, max_candidates)
     first = F.min(F.struct("timestamp", "partition", "offset"))
     groups = messages.groupBy("key", "value").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"),
                                                   F.max("timestamp").alias("last_timestamp"))
