@@ -25,6 +25,7 @@ from adfunnel.operators.metrics import hourly_funnel, stamp_batch_time
 from adfunnel.schemas import STORED_FACT_SCHEMA
 from adfunnel.session import checkpoint_root, ensure_utc, run_dir
 from adfunnel.sources.fact_store import append_facts, read_facts, with_history
+from adfunnel.sources.jdbc import read_fact_mark
 from adfunnel.sources.tables import read_table, table_path
 from adfunnel.sources.topic import read_topic
 from adfunnel.plans import sql_parts as Q
@@ -95,7 +96,15 @@ def load_facts(spark: SparkSession, topic: DataFrame, dimension: DataFrame, stor
     ensure_utc(spark)
     checkpoint_root(spark)
     if mark is None:
-        mark = read_mark(with_history(read_facts(spark, store, fmt, **store_options), history))
+        if fmt == "jdbc":
+            # The database computes its greatest updated_at; only one row crosses the connection.
+            options = dict(store_options)
+            url, table = options.pop("url"), options.pop("dbtable")
+            mark = read_fact_mark(spark, url, table, **options)
+            if history is not None:
+                mark = max(mark, read_mark(history))
+        else:
+            mark = read_mark(with_history(read_facts(spark, store, fmt, **store_options), history))
     facts, keys = materialized_facts(decoded_messages(topic), dimension, mark)
     if keys == 0:
         log.info("no counted event after %s: nothing appended", mark)
