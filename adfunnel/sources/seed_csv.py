@@ -13,6 +13,8 @@ def load_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     Quotes inside fields are doubled, fields may hold commas, quotes and line
     breaks, and lines may end in CRLF.  A column missing from the file is
     null; non-text columns are read with ``try_cast`` so bad values become null.
+    Records may span lines, so each file is parsed by one task: give large
+    extracts as several files (``path`` may be a folder or a glob).
     """
     raw = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
            .option("mode", "PERMISSIVE").option("encoding", "UTF-8").csv(path))
