@@ -138,3 +138,19 @@ def test_stored_duplicates_same_with_or_without_the_hash_filter(spark, root):
     filtered = stored_fact_duplicates(facts)
     assert filtered.count() > 0
     assert spark_rows(filtered) == spark_rows(stored_fact_duplicates(facts, max_candidates=-1))
+
+
+def test_second_upsert_without_new_messages_changes_nothing(spark, root):
+    from adfunnel.plans.maintenance import upsert_store
+    from adfunnel.schemas import STORED_FACT_SCHEMA
+    from adfunnel.sources.fact_store import latest_version
+    from adfunnel.sources.topic import read_topic
+    folder = os.path.join(root, "odd")
+    topic = read_topic(spark, os.path.join(folder, "topic_messages.parquet"))
+    dim = job_dimension(read_table(spark, folder, "job"))
+    history = read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA)
+    store = run_dir(spark, "upsert")
+    first = spark_rows(upsert_store(spark, topic, dim, store, history))
+    assert latest_version(spark, store) == 0
+    second = spark_rows(upsert_store(spark, topic, dim, store, history))
+    assert second == first and latest_version(spark, store) == 0
