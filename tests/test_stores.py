@@ -154,3 +154,13 @@ def test_second_upsert_without_new_messages_changes_nothing(spark, root):
     assert latest_version(spark, store) == 0
     second = spark_rows(upsert_store(spark, topic, dim, store, history))
     assert second == first and latest_version(spark, store) == 0
+
+
+def test_input_fingerprint_tracks_row_changes(spark, root):
+    from adfunnel.plans.maintenance import input_fingerprint
+    tracking = read_tracking(spark, os.path.join(root, "odd"))
+    same = input_fingerprint(tracking.repartition(5))
+    assert input_fingerprint(tracking) == same
+    assert input_fingerprint(tracking.limit(tracking.count() - 1)) != same
+    extra = tracking.limit(1).withColumn("create_time", F.lit("made-up-extra-key"))
+    assert input_fingerprint(tracking.unionByName(extra)) != same
