@@ -45,7 +45,7 @@ def word_hashes() -> WordCache:
     return WordCache(xxhash.xxh3_64_intdigest)
 
 
-def hash_words(words: Iterable[bytes], cache: WordCache) -> np.ndarray:
+def hash_words(words: Iterable[bytes | str], cache: WordCache) -> np.ndarray:
     """One unsigned 64-bit hash per word, the same on every machine."""
     words = words if isinstance(words, list) else list(words)
     return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
