@@ -154,8 +154,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from, per_class: int
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is toxic.  A missing text counts as empty."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """``docs`` with the probability that the text is toxic in ``column``.  A missing text counts as empty."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -164,7 +164,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             x = np.array([features(text or "", flags_of) for text in texts]).reshape(-1, len(FEATURES))
             yield pd.Series(model.calibration(model.trees.probabilities(x)))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
