@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.components import connected_components
-from adfunnel.llm.texts import hash_words, read_table, window_hashes, word_hashes, words_of
+from adfunnel.llm.texts import Powers, distinct, read_table, window_hashes, word_hashes
 from adfunnel.session import run_dir
 
 SHINGLE_WORDS = 5
@@ -28,12 +28,10 @@ FILTER_BITS = 26
 BLOCK_SETS = 2000
 
 
-def shingles(text: str | None, cache) -> np.ndarray:
+def shingles(text: str | None, powers: Powers) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; a text of fewer words has all its words as one."""
-    words = words_of(text)
-    if 0 < len(words) < SHINGLE_WORDS:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), seed=1)], np.uint64)
-    return np.unique(window_hashes(hash_words(words, cache), SHINGLE_WORDS))
+    words = word_hashes(text, powers)
+    return distinct(window_hashes(words, min(SHINGLE_WORDS, max(1, len(words)))))
 
 
 def class_name(found: np.ndarray) -> str:
@@ -152,7 +150,7 @@ def _filter_of(values: DataFrame, column: str) -> np.ndarray:
     """A bit table of fixed size (8 MB) in which the bits of all values of ``column`` are set."""
     slots = values.selectExpr(f"{column} & {(1 << FILTER_BITS) - 1} as slot")
     rows = (slots.selectExpr("slot >> 6 as word", "1L << cast(slot & 63 as int) as bit")
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas())
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return table.view(np.uint64)
@@ -168,11 +166,11 @@ def _per_class(docs: DataFrame, row: Callable[[np.ndarray, str], tuple | None],
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = word_hashes()
+        powers = Powers()
         for batch in batches:
             seen, out = set(), []
             for text in set(batch["text"].dropna()):
-                found = shingles(text, cache)
+                found = shingles(text, powers)
                 name = class_name(found)
                 if name and name not in seen:
                     seen.add(name)
@@ -188,13 +186,14 @@ def shingle_classes(docs: DataFrame) -> DataFrame:
     several of its texts have, with their counts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = word_hashes()
+        powers = Powers()
         for batch in batches:
-            sets = [shingles(text, cache) for text in batch["text"]]
-            values, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
+            sets = [shingles(text, powers) for text in batch["text"]]
+            values = np.sort(np.concatenate(sets or [np.empty(0, np.uint64)]))
+            values, counts = np.unique(values[2:][values[2:] == values[:-2]], return_counts=True)  # in three texts or more
             common = [None] * len(sets)
             if len(sets):
-                common[0] = [{"h": h, "n": n} for h, n in zip(values[counts > 2].view(np.int64).tolist(), counts[counts > 2].tolist())]
+                common[0] = [{"h": h, "n": n + 2} for h, n in zip(values.view(np.int64).tolist(), counts.tolist())]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                                 "class": pd.Series(list(map(class_name, sets)), batch.index, object),
                                 "common": pd.Series(common, batch.index, object)})
@@ -209,7 +208,7 @@ def _ordering(common: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     Any order that all texts share gives the same links; this one keeps common passages out of the quarters.
     """
     rows = (common.groupBy("h").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "h").limit(COMMON_SHINGLES)
-            .toPandas().sort_values("h", key=lambda h: h.to_numpy(np.int64).view(np.uint64)))
+            .toArrow().to_pandas().sort_values("h", key=lambda h: h.to_numpy(np.int64).view(np.uint64)))
     known = rows["h"].to_numpy(np.int64).view(np.uint64)
     counts = np.append(rows["n"].to_numpy(np.int64), 0)
 
@@ -244,9 +243,9 @@ def similar_classes(docs: DataFrame, common: DataFrame, work_folder: str) -> Dat
         return ordered(found)[:len(found) - int(least_share(len(found))) + 1]
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = word_hashes()
+        powers = Powers()
         for batch in batches:
-            sets = {s.tobytes(): s for s in (shingles(text, cache) for text in set(batch["text"].dropna()))}
+            sets = {s.tobytes(): s for s in (shingles(text, powers) for text in set(batch["text"].dropna()))}
             rows = [quarter(s) for s in sets.values() if len(s)]
             yield pd.DataFrame({"h": np.concatenate(rows or [np.empty(0, np.uint64)]).view(np.int64)})
 

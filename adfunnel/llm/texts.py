@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +14,43 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words of a text in UTF-8 with A-Z lowered; white space is the space and \\x09-\\x0D.
+IS_SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8))
+BYTE_VALUES = np.random.default_rng(20).integers(0, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+MULTIPLIER = 0x9E3779B97F4A7C15
+INVERSE = pow(MULTIPLIER, -1, 2 ** 64)
+
+
+class Powers:
+    """Powers of the multiplier and of its inverse modulo 2**64, as many as the longest text so far needs."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > len(self.up):
+            size = max(n, 2 * len(self.up), 1 << 14)
+            self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)), dtype=np.uint64)
+                                  for base in (MULTIPLIER, INVERSE))
+        return self.up, self.down
 
-    ``bytes`` methods touch only ASCII letters and split only at ASCII white space, which is the rule.
+
+def word_hashes(text: str | None, powers: Powers) -> np.ndarray:
+    """One unsigned 64-bit hash per word of a text, the same on every machine.
+
+    Words are runs of bytes other than the space and \\x09-\\x0D, with A-Z lowered.  All words are hashed at once:
+    a word's hash is a difference of running sums over the text, shifted back to the start.
     """
-    return text.encode("utf-8", "replace").lower().split() if text else []
+    raw = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8) if text else np.empty(0, np.uint8)
+    if not len(raw):
+        return np.empty(0, np.uint64)
+    space = IS_SPACE[raw]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    edges = np.concatenate([[0] if not space[0] else [], edges, [len(raw)] if not space[-1] else []]).astype(np.int64)
+    starts, ends = edges[::2], edges[1::2]
+    up, down = powers.upto(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[raw] * up[:len(raw)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 class WordCache(dict):
@@ -41,14 +69,15 @@ class WordCache(dict):
         return value
 
 
-def word_hashes() -> WordCache:
-    return WordCache(xxhash.xxh3_64_intdigest)
+def hash_words(words: list, cache: WordCache) -> np.ndarray:
+    """The cached hash of each word."""
+    return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
 
 
-def hash_words(words: Iterable[bytes | str], cache: WordCache) -> np.ndarray:
-    """One unsigned 64-bit hash per word, the same on every machine."""
-    words = words if isinstance(words, list) else list(words)
-    return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for hashes a plain sort is several times faster than ``numpy.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def mix(values: np.ndarray) -> np.ndarray:
