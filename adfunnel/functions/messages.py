@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfunnel.schemas import MESSAGE_SCHEMA
 
@@ -44,16 +45,26 @@ def encode_event_json(ts="ts", job_id="job_id", custom_track="custom_track", bid
     return F.to_json(body, options)
 
 
+def _parsed(value) -> Column:
+    """The message struct of a value that is exactly one JSON object; null for every other value.
+
+    The value is read as the only element of an array, because a bare object may be followed by anything.
+    """
+    text = F.concat(F.lit("["), _col(value).cast("string"), F.lit("]"))
+    found = F.from_json(text, T.ArrayType(MESSAGE_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
 def is_json_object(value) -> Column:
     """True when a message value is a JSON object (possibly empty); false for null, empty or broken values."""
-    return F.json_object_keys(_col(value).cast("string")).isNotNull()
+    return _parsed(value).isNotNull()
 
 
 def decode_event_json(value) -> Column:
     """Bytes or text to the declared message struct, parsed once.
 
     A field that is missing or of the wrong type is null; a value that is not
-    a JSON object (broken, cut off, an array, a bare string) reads as all
-    null fields.  :func:`is_json_object` tells those apart from ``{}``.
+    a JSON object (broken, cut off, an array, a bare string) reads as null,
+    and so does each of its fields.  :func:`is_json_object` tells those apart from ``{}``.
     """
-    return F.from_json(_col(value).cast("string"), MESSAGE_SCHEMA)
+    return _parsed(value)

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 DEFAULT_MARK = "1998-01-01 00:00:00"
 
 # Loader form: date, space, time, optional millisecond fraction of 1 to 3 digits.
-STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?$"
+STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?\z"
 
 # ISO-8601 as trackers send it: a date, optionally followed by a time with
 # optional seconds and fraction, and an optional Z or numeric offset.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 
 # The one pattern the loader reads with a fraction, and the pattern messages are written in.
 LOADER_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer with an optional sign.
-INT_TEXT_PATTERN = r"^[+-]?\d+$"
+INT_TEXT_PATTERN = r"^[+-]?\d+\z"
 # A plain decimal number: digits with an optional fraction, no grouping commas or exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _col(c) -> Column:

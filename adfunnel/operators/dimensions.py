@@ -33,7 +33,7 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
 
 def job_dimension(job: DataFrame) -> DataFrame:
     """job_id, company_id, group_id, campaign_id as integers; text ids that are not integers become null."""
-    return job.select(F.col("id").cast("int").alias("job_id"), int_text("company_id").alias("company_id"),
+    return job.select(F.col("id").try_cast("int").alias("job_id"), int_text("company_id").alias("company_id"),
                       int_text("group_id").alias("group_id"), int_text("campaign_id").alias("campaign_id"))
 
 

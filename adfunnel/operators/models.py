@@ -18,28 +18,34 @@ from adfunnel.operators.fact_reports import valid_fact_date
 from adfunnel.operators.facts import normalize_stored_facts
 
 
-def click_forecast(facts: DataFrame, history_days: int = 7, decay: float = 0.7) -> DataFrame:
+def click_forecast(facts: DataFrame, decay: float = 0.7) -> DataFrame:
     """Next day's clicks and spend per campaign and hour of day.
 
     The forecast for an hour is an exponentially weighted mean of the same
-    hour over the last ``history_days`` days of the store (weight ``decay**age``,
-    age 0 the last day); a day without rows for that hour counts as 0.
+    hour over all days up to the last full one (weight ``decay**age``, age 0
+    that day); a day without rows for that hour counts as 0.  A day is full
+    with at least half the clicks of a typical day, so neither a partly loaded
+    day nor a few events dated in the future move the forecast.  Every
+    campaign of the store gets 24 rows.
     """
     hourly = (normalize_stored_facts(facts).select("campaign_id", valid_fact_date().alias("date"), "hours",
                                                    "clicks", "spend_hour")
               .where(F.col("date").isNotNull() & F.col("hours").between(0, 23))
               .groupBy("campaign_id", "date", "hours").agg(F.sum("clicks").alias("clicks"),
                                                            F.sum("spend_hour").alias("spend")))
-    recent = (hourly.withColumn("last_date", hourly.agg(F.max("date")).scalar())
-              .withColumn("age", F.datediff("last_date", "date"))
-              .where(F.col("age") < history_days)
-              .withColumn("w", F.pow(F.lit(decay), F.col("age"))))
-    total_weight = sum(decay ** a for a in range(history_days))
+    daily = hourly.groupBy("date").agg(F.sum("clicks").alias("clicks"))
+    typical = daily.where("clicks > 0").agg(F.percentile("clicks", 0.5, F.col("clicks"))).scalar()
+    last_date = (daily.withColumn("typical", typical)
+                 .agg(F.coalesce(F.max(F.when(F.col("clicks") >= 0.5 * F.col("typical"), F.col("date"))), F.max("date"))).scalar())
+    dated = hourly.withColumn("last_date", last_date)
+    days = F.datediff("last_date", hourly.agg(F.min("date")).scalar()) + 1
+    recent = (dated.withColumn("age", F.datediff("last_date", "date")).where(F.col("age") >= 0)
+              .withColumn("w", F.pow(F.lit(decay), F.col("age")) * (1 - decay) / (1 - F.pow(F.lit(decay), days))))
     stats = recent.groupBy("campaign_id", "hours", "last_date").agg(
-        (F.sum(F.col("w") * F.col("clicks")) / total_weight).alias("forecast_clicks"),
-        (F.sum(F.col("w") * F.col("spend")) / total_weight).alias("forecast_spend"),
+        F.sum(F.col("w") * F.col("clicks")).alias("forecast_clicks"),
+        F.sum(F.col("w") * F.col("spend")).alias("forecast_spend"),
         F.count(F.lit(1)).alias("days_with_rows"))
-    campaigns = recent.select("campaign_id", "last_date").distinct()
+    campaigns = dated.select("campaign_id", "last_date").distinct()
     grid = campaigns.select("campaign_id", "last_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hours"))
     out = grid.join(stats, ["campaign_id", "last_date", "hours"], "left")
     return out.select(F.col("campaign_id").cast("int"), F.date_add("last_date", 1).alias("forecast_date"),
@@ -73,7 +79,7 @@ def conversion_propensity(tracking: DataFrame, job: DataFrame, prior_strength: f
     scored = per_key.join(campaign_rate, "campaign_id", "left")
     rate = (F.col("outcomes") + m * F.col("campaign_rate")) / (F.col("clicks") + m)
     companies = broadcast_if_small(
-        job.select(F.col("id").cast("int").alias("job_id"), int_text("company_id").alias("company_id")))
+        job.select(F.col("id").try_cast("int").alias("job_id"), int_text("company_id").alias("company_id")))
     scored = scored.join(companies, "job_id", "left")
     return scored.select(F.col("job_id").cast("int"), F.col("publisher_id").cast("int"),
                          F.col("campaign_id").cast("int"), F.col("hour").cast("int"),
@@ -115,7 +121,7 @@ def publisher_click_anomalies(tracking: DataFrame, master_publisher: DataFrame,
     flag_clicks = F.abs("z_clicks") > threshold
     flag_bid = F.abs("z_bid") > threshold
     reason = (F.when(flag_clicks & flag_bid, "clicks_and_bid").when(flag_clicks, "clicks").when(flag_bid, "bid"))
-    names = broadcast_if_small(master_publisher.select(F.col("id").cast("int").alias("publisher_id"), "publisher_name"))
+    names = broadcast_if_small(master_publisher.select(F.col("id").try_cast("int").alias("publisher_id"), "publisher_name"))
     flagged = scored.where((F.col("active_hours") >= min_hours) & (flag_clicks | flag_bid))
     return flagged.join(names, "publisher_id", "left").select(
         F.col("publisher_id").cast("int"), "publisher_name", "event_hour", "clicks", "mean_bid", "median_clicks",

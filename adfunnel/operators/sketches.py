@@ -29,8 +29,8 @@ def clicks(tracking: DataFrame, *cols: str) -> DataFrame:
 
 
 def distinct_estimate(col: str, lg_k: int):
-    """Estimated distinct non-null values of ``col`` in a group."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    """Estimated distinct non-null values of ``col`` in a group.  The sketch skips empty text, hence the prefix."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), F.col(col)), lg_k)).cast("double")
 
 
 def approx_distinct_visitors_per_job(tracking: DataFrame, lg_k: int = VISITOR_LG_K) -> DataFrame:

@@ -4,6 +4,7 @@ and an hour-by-hour replay of the scheduled loader."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from adfunnel.plans import sql_parts as Q
 from adfunnel.plans.loading import materialized_facts
 from adfunnel.schemas import FACT_COLUMNS, STORED_FACT_SCHEMA
 from adfunnel.session import checkpoint_root, ensure_utc, run_dir
-from adfunnel.sources.fact_store import (export_by_date, latest_version, read_export, read_version,
-                                         write_version)
+from adfunnel.sources.fact_store import (export_by_date, folders, latest_version, next_version,
+                                         read_export, read_version, write_version)
 from adfunnel.sources.tables import read_table, read_tracking, table_path
 from adfunnel.sources.topic import read_topic
 
@@ -36,18 +37,19 @@ def upsert_store(spark: SparkSession, topic: DataFrame, dimension: DataFrame, ro
                  history: DataFrame | None = None) -> DataFrame:
     """Merge the next load batch into the latest store version, writing it as a new version.
 
-    Returns the store as it stands afterwards.  With no new counted event the
-    store is left as it is and no version is written.
+    Returns the store as it stands afterwards.  With no new counted event a
+    store that has a version is left as it is; a history without one is still
+    brought to one row per key.
     """
     ensure_utc(spark)
     checkpoint_root(spark)
     version = latest_version(spark, root)
     stored = read_version(spark, root, version, history)
     new, keys = materialized_facts(decoded_messages(topic), dimension, read_mark(stored))
-    if keys == 0:
+    if keys == 0 and version is not None:
         return stored
     merged = merge_facts(stored, new)
-    write_version(_with_null_id(merged), root, 0 if version is None else version + 1)
+    write_version(_with_null_id(merged), root, next_version(spark, root))
     return read_version(spark, root)
 
 
@@ -68,7 +70,7 @@ def compact_store(spark: SparkSession, root: str, history: DataFrame | None = No
     """Rewrite the latest version (or the history, before any version) as one row per key."""
     version = latest_version(spark, root)
     compacted = compact_facts(read_version(spark, root, version, history))
-    write_version(_with_null_id(compacted), root, 0 if version is None else version + 1)
+    write_version(_with_null_id(compacted), root, next_version(spark, root))
     return read_version(spark, root)
 
 
@@ -104,10 +106,9 @@ def stage_events_by_day(events: DataFrame, stage: str) -> DataFrame:
     """
     spark = events.sparkSession
     staged_schema = events.schema.add("day", T.StringType()).add("month", T.StringType())
-    try:
-        return spark.read.schema(staged_schema).parquet(stage)
-    except AnalysisException:
-        pass
+    if finished := folders(spark, f"{stage}-*"):
+        return spark.read.schema(staged_schema).parquet(finished[0])
+    stage = f"{stage}-{uuid.uuid4().hex[:12]}"  # a stopped attempt stays unread under its own name
     (events.withColumn("day", F.date_format("event_time", "yyyy-MM-dd"))
      .withColumn("month", F.date_format("event_time", "yyyy-MM"))
      .write.partitionBy("month").parquet(stage))
