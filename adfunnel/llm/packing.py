@@ -73,13 +73,11 @@ class WordEncoder:
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
         known = self.ids
         if new := list({word for word in words if word not in known}):
-            if len(known) + len(new) > CACHED_WORDS:
-                known = self.ids = {"": b""}
-                new = list(set(words) - {""})
             known.update(zip(new, self._encode(new)))
         out = b"".join(map(known.__getitem__, words))
+        full = len(known) > CACHED_WORDS  # frequent words come early and stay
         for word in new:
-            if len(word) > LONGEST_CACHED_WORD:
+            if full or len(word) > LONGEST_CACHED_WORD:
                 del known[word]
         return out
 

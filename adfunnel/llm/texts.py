@@ -62,9 +62,7 @@ class WordCache(dict):
 
     def __missing__(self, word):
         value = self.compute(word)
-        if len(word) <= LONGEST_CACHED_WORD:
-            if len(self) >= WORD_CACHE_ENTRIES:
-                self.clear()
+        if len(word) <= LONGEST_CACHED_WORD and len(self) < WORD_CACHE_ENTRIES:  # frequent words come early and stay
             self[word] = value
         return value
 
