@@ -190,14 +190,29 @@ def campaign_hourly_series(facts: DataFrame) -> DataFrame:
 
 
 def campaign_hourly_series_filled(facts: DataFrame) -> DataFrame:
-    """A gap-free hourly series per campaign between its first and last hour, zeros where no row exists."""
+    """A gap-free hourly series per campaign between its first and last hour, zeros where no row exists.
+
+    Each stored hour also gives the empty hours up to the next one.  They are
+    expanded by year, then day, then hour, so a gap of centuries (a fact dated
+    9999) is spread over tasks and never held as one array.
+    """
     series = campaign_hourly_series(facts)
-    spans = series.groupBy("campaign_id").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    grid = spans.select("campaign_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    out = grid.join(series, ["campaign_id", "hour_start"], "left")
-    return out.select(F.col("campaign_id").cast("int"), "hour_start",
-                      F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"),
-                      F.coalesce("spend", F.lit(0.0)).alias("spend"), F.col("spend").isNotNull().alias("has_rows"))
+    following = F.lead("hour_start").over(Window.partitionBy("campaign_id").orderBy("hour_start"))
+    spans = series.withColumn("last", F.coalesce(following - F.expr("INTERVAL 1 HOUR"), "hour_start"))
+    years = (spans.withColumn("year", F.explode(F.sequence(F.year("hour_start"), F.year("last"))))
+             .repartition("campaign_id", "year"))
+    first_day, last_day = F.to_date("hour_start"), F.to_date("last")
+    days = years.withColumn("day", F.explode(F.sequence(
+        F.greatest(first_day, F.make_date("year", F.lit(1), F.lit(1))),
+        F.least(last_day, F.make_date("year", F.lit(12), F.lit(31))))))
+    hours = days.withColumn("hour", F.explode(F.sequence(
+        F.when(F.col("day") == first_day, F.hour("hour_start")).otherwise(0),
+        F.when(F.col("day") == last_day, F.hour("last")).otherwise(23))))
+    at = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86400 + F.col("hour") * 3600)
+    stored = at == F.col("hour_start")
+    return hours.select(F.col("campaign_id").cast("int"), at.alias("hour_start"),
+                        F.when(stored, F.col("clicks")).otherwise(0).cast("bigint").alias("clicks"),
+                        F.when(stored, F.col("spend")).otherwise(0.0).alias("spend"), stored.alias("has_rows"))
 
 
 def spend_rollup_company_campaign(facts: DataFrame) -> DataFrame:

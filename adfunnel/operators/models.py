@@ -93,36 +93,41 @@ def publisher_click_anomalies(tracking: DataFrame, master_publisher: DataFrame,
 
     Robust z-scores: distance from the publisher's median hour, in units of
     1.4826 x the median absolute deviation (a standard-deviation estimate that
-    a burst of invalid traffic cannot inflate).  Publishers with fewer than
-    ``min_hours`` active hours have no baseline and are not flagged.
+    a burst of invalid traffic cannot inflate).  A publisher with fewer than
+    ``min_hours`` active hours is compared with the usual hour of all
+    publishers, and one whose hours hardly differ with the usual deviation of
+    all.  The unit is never below the noise of a count (the root of the median)
+    or a tenth of the median bid.
     """
     clicks = timed_events(tracking, "job_id", "custom_track", "publisher_id", "bid").where(
         F.col("custom_track") == "click")
     hourly = clicks.groupBy(F.coalesce("publisher_id", F.lit(0)).alias("publisher_id"),
                             F.date_trunc("hour", "event_time").alias("event_hour")).agg(
         F.count(F.lit(1)).alias("clicks"), F.avg(F.coalesce(F.col("bid").cast("double"), F.lit(0.0))).alias("mean_bid"))
-    med = hourly.groupBy("publisher_id").agg(
-        F.percentile_approx("clicks", 0.5, 10_000).cast("double").alias("median_clicks"),
-        F.percentile_approx("mean_bid", 0.5, 10_000).alias("median_bid"), F.count(F.lit(1)).alias("active_hours"))
-    dev = hourly.join(med, "publisher_id")
-    mad = dev.groupBy("publisher_id").agg(
-        F.percentile_approx(F.abs(F.col("clicks") - F.col("median_clicks")), 0.5, 10_000).alias("mad_clicks"),
-        F.percentile_approx(F.abs(F.col("mean_bid") - F.col("median_bid")), 0.5, 10_000).alias("mad_bid"))
-    scored = dev.join(mad, "publisher_id")
+    medians = [F.percentile_approx("clicks", 0.5, 10_000).cast("double").alias("median_clicks"),
+               F.percentile_approx("mean_bid", 0.5, 10_000).alias("median_bid")]
+    own = hourly.groupBy("publisher_id").agg(*medians, F.count(F.lit(1)).alias("active_hours"))
+    known = F.col("active_hours") >= min_hours
+    baseline = own.withColumn("all", hourly.agg(F.struct(*medians)).scalar()).select(
+        "publisher_id", known.alias("known"),
+        *[F.when(known, F.col(c)).otherwise(F.col(f"all.{c}")).alias(c) for c in ("median_clicks", "median_bid")])
+    dev = hourly.join(baseline, "publisher_id")
+    deviations = [F.percentile_approx(F.abs(F.col("clicks") - F.col("median_clicks")), 0.5, 10_000).alias("mad_clicks"),
+                  F.percentile_approx(F.abs(F.col("mean_bid") - F.col("median_bid")), 0.5, 10_000).alias("mad_bid")]
+    scored = (dev.join(dev.groupBy("publisher_id").agg(*deviations), "publisher_id")
+              .withColumn("all", dev.agg(F.struct(*deviations)).scalar()))
 
-    def z(value, center, spread):
-        # A zero spread (most hours identical) falls back to 1 so any departure still registers.
-        scale = F.greatest(F.col(spread) * 1.4826, F.lit(1e-9))
-        return F.when(F.col(spread) > 0, (F.col(value) - F.col(center)) / scale).otherwise(
-            F.col(value) - F.col(center))
+    def z(value, center, spread, least):
+        usual = F.when(F.col("known") & (F.col(spread) > 0), F.col(spread)).otherwise(F.col(f"all.{spread}"))
+        return (F.col(value) - F.col(center)) / F.greatest(usual * 1.4826, least)
 
-    scored = scored.withColumn("z_clicks", z("clicks", "median_clicks", "mad_clicks")) \
-        .withColumn("z_bid", z("mean_bid", "median_bid", "mad_bid"))
+    scored = (scored.withColumn("z_clicks", z("clicks", "median_clicks", "mad_clicks", F.sqrt("median_clicks")))
+              .withColumn("z_bid", z("mean_bid", "median_bid", "mad_bid", F.greatest(F.col("median_bid") * 0.1, F.lit(0.01)))))
     flag_clicks = F.abs("z_clicks") > threshold
     flag_bid = F.abs("z_bid") > threshold
     reason = (F.when(flag_clicks & flag_bid, "clicks_and_bid").when(flag_clicks, "clicks").when(flag_bid, "bid"))
     names = broadcast_if_small(master_publisher.select(F.col("id").try_cast("int").alias("publisher_id"), "publisher_name"))
-    flagged = scored.where((F.col("active_hours") >= min_hours) & (flag_clicks | flag_bid))
+    flagged = scored.where(flag_clicks | flag_bid)
     return flagged.join(names, "publisher_id", "left").select(
         F.col("publisher_id").cast("int"), "publisher_name", "event_hour", "clicks", "mean_bid", "median_clicks",
         "median_bid", "z_clicks", "z_bid", reason.alias("reason"))

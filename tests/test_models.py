@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from adfunnel.operators.fact_reports import campaign_hourly_series_filled
 from adfunnel.operators.models import click_forecast, conversion_propensity, publisher_click_anomalies
 from adfunnel.schemas import STORED_FACT_SCHEMA, TRACKING_SCHEMA
 from tests.helpers import job_table
@@ -74,3 +75,24 @@ def test_anomalies_flag_a_burst_hour(spark):
     publishers = spark.createDataFrame([(3, "Made-up board")], "id bigint, publisher_name string")
     flagged = publisher_click_anomalies(_events(spark, rows), publishers).collect()
     assert [(r.publisher_id, r.event_hour, r.reason) for r in flagged] == [(3, start + dt.timedelta(hours=50), "clicks")]
+
+
+def test_anomalies_compare_a_new_publisher_with_all_others(spark):
+    # Made up: publisher 3 clicks 5 times an hour for two days; publisher 9 starts with 90 clicks in its first hour.
+    rows = []
+    for h in range(48):
+        t = (dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S")
+        rows += [(1, "click", 3, 1, t, 1)] * 5
+    rows += [(1, "click", 9, 1, "2024-01-02 10:00:00", 1)] * 90 + [(1, "click", 8, 1, "2024-01-02 10:00:00", 1)] * 6
+    publishers = spark.createDataFrame([(9, "Made-up board")], "id bigint, publisher_name string")
+    flagged = publisher_click_anomalies(_events(spark, rows), publishers).collect()
+    assert [(r.publisher_id, r.reason) for r in flagged] == [(9, "clicks")]
+
+
+def test_series_of_a_campaign_with_a_far_future_fact(spark):
+    # Made up: one fact today and one at the end of the year 9999.
+    series = campaign_hourly_series_filled(_facts(spark, [(1, "2024-12-31", 22, 7, 4), (1, "9999-12-31", 23, 7, 2)]))
+    total = series.agg(F.count("*").alias("n"), F.countDistinct(F.year("hour_start")).alias("years"), F.sum("clicks").alias("clicks"),
+                       F.count_if("has_rows").alias("stored"), F.max("hour_start").cast("string").alias("last")).first()
+    hours = int((dt.datetime(9999, 12, 31, 23) - dt.datetime(2024, 12, 31, 22)).total_seconds()) // 3600 + 1
+    assert tuple(total) == (hours, 7976, 6, 2, "9999-12-31 23:00:00")
