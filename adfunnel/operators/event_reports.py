@@ -85,22 +85,21 @@ def event_type_mix_by_publisher(tracking: DataFrame) -> DataFrame:
         F.count_if(~F.coalesce(is_counted(ct), F.lit(False))).alias("other"), F.count(F.lit(1)).alias("total"))
 
 
-VALIDATION_CHECKS = ["job_null", "job_unknown", "publisher_unknown", "time_unparsed", "type_uncounted",
-                     "bid_null", "payload_repeat"]
-
-
-def _key_checks(tracking: DataFrame, job: DataFrame, master_publisher: DataFrame) -> DataFrame:
-    """Counts of the six row-level checks in one scan.
-
-    Rows are first aggregated per (job_id, publisher_id) pair with their
-    row-local check counts; the pair table, bounded by jobs times
-    publishers, is then joined to the two id lists for the unknown-key checks.
-    """
-    pairs = tracking.groupBy("job_id", "publisher_id").agg(
+def checks_per_key_pair(tracking: DataFrame) -> DataFrame:
+    """Rows, and rows failing each row-local check, per job and publisher."""
+    return tracking.groupBy("job_id", "publisher_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(event_time("ts").isNull()).alias("time_unparsed"),
         F.count_if(~F.coalesce(is_counted(), F.lit(False))).alias("type_uncounted"),
         F.count_if(F.col("bid").isNull()).alias("bid_null"))
+
+
+def failed_checks(pairs: DataFrame, job: DataFrame, master_publisher: DataFrame) -> DataFrame:
+    """``check, rows`` for the six row-level checks, from the counts per job and publisher.
+
+    The pair table, bounded by jobs times publishers, is joined to the two id
+    lists for the unknown-key checks.
+    """
     jobs = broadcast_if_small(job.select(F.col("id").alias("known_job")))
     pubs = broadcast_if_small(master_publisher.select(F.col("id").alias("known_pub")))
     flagged = (pairs.join(jobs, pairs.job_id.cast("bigint") == jobs.known_job, "left")
@@ -109,13 +108,15 @@ def _key_checks(tracking: DataFrame, job: DataFrame, master_publisher: DataFrame
     def rows_where(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
 
-    return flagged.agg(
+    counts = flagged.agg(
         rows_where(F.col("job_id").isNull()).alias("job_null"),
         rows_where(F.col("job_id").isNotNull() & F.col("known_job").isNull()).alias("job_unknown"),
         rows_where(F.col("publisher_id").isNotNull() & F.col("known_pub").isNull()).alias("publisher_unknown"),
         F.coalesce(F.sum("time_unparsed"), F.lit(0)).alias("time_unparsed"),
         F.coalesce(F.sum("type_uncounted"), F.lit(0)).alias("type_uncounted"),
         F.coalesce(F.sum("bid_null"), F.lit(0)).alias("bid_null"))
+    return counts.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("rows"))
+                                             for c in counts.columns])).alias("r")).select("r.check", "r.rows")
 
 
 def payload_repeats(tracking: DataFrame, max_candidates: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -138,10 +139,7 @@ def tracking_validation_report(tracking: DataFrame, job: DataFrame, master_publi
     Two passes over the raw table: one for the six row-level checks, one
     grouping whole payloads for the repeat check.
     """
-    checks = ["job_null", "job_unknown", "publisher_unknown", "time_unparsed", "type_uncounted", "bid_null"]
-    counts = _key_checks(tracking, job, master_publisher)
-    out = counts.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("rows"))
-                                            for c in checks])).alias("r")).select("r.check", "r.rows")
+    out = failed_checks(checks_per_key_pair(tracking), job, master_publisher)
     if with_repeats:
         out = out.unionByName(payload_repeats(tracking).select(F.lit("payload_repeat").alias("check"), "rows"))
     return out.select("check", F.col("rows").cast("bigint"))
