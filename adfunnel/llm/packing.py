@@ -13,17 +13,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adfunnel.llm.texts import LONGEST_CACHED_WORD, read_table
+from adfunnel.llm.texts import LONGEST_CACHED_WORD, distinct_words, read_table
 
 SEQUENCE_TOKENS = 2048
 MAX_SEGMENTS = 256
 END_ID = 1
 BUFFER_TOKENS = 4_000_000
 CACHED_WORDS = 800_000
+MARK = "\0"
+CLOSING = r"""([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!"#$%&()*,./:;?]+) """  # punctuation between a letter or digit and a space
 
 
 def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
@@ -61,20 +65,39 @@ def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
 class WordEncoder:
     """Token ids of whole texts through a bounded cache of words.
 
-    The tokenizer never joins characters across a space, tab or line feed, so a text's ids are those of its words.
+    For tokenizers that drop white space and never join a letter or digit with the punctuation after it, so a text's
+    ids are those of its words and of the punctuation that closes them.
     """
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every task already has a core of its own
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.ids: dict[str, bytes] = {"": b""}
-
-    def __call__(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
+        self.ids: dict[str, bytes] = {}
+        mark, word, stop, both = self._one_by_one([MARK, "word", "...", "word...\n"])
+        if len(mark) != 4 or word + stop != both:
+            raise ValueError("the tokenizer joins words with white space or punctuation")
+        self.mark = np.frombuffer(mark, "<u4")[0]
+
+    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit integers."""
+        for words, codes, bounds in distinct_words(texts, self._split):
+            known = self._known(words)
+            lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+            ends = np.append(0, np.cumsum(lengths[codes]))
+            places = np.repeat((np.cumsum(lengths) - lengths)[codes] - ends[:-1], lengths[codes]) + np.arange(ends[-1])
+            ids = np.frombuffer(b"".join(known), "<u4")[places]
+            yield from (ids[a:b] for a, b in zip(ends[bounds], ends[bounds[1:]]))
+
+    @staticmethod
+    def _split(texts: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring_regex(texts, r"[\t\n]", " ")
+        return pc.split_pattern(pc.replace_substring_regex(spaced, CLOSING, r"\1 \2 "), " ")
+
+    def _known(self, words: list[str]) -> list[bytes]:
         known = self.ids
-        if new := list({word for word in words if word not in known}):
+        if new := [word for word in words if word not in known]:
             known.update(zip(new, self._encode(new)))
-        out = b"".join(map(known.__getitem__, words))
+        out = list(map(known.__getitem__, words))
         full = len(known) > CACHED_WORDS  # frequent words come early and stay
         for word in new:
             if full or len(word) > LONGEST_CACHED_WORD:
@@ -82,9 +105,23 @@ class WordEncoder:
         return out
 
     def _encode(self, words: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(words), 5000):
-            for encoded in self.tokenizer.encode_batch_fast(words[at:at + 5000], add_special_tokens=False):
-                yield np.asarray(encoded.ids, "<u4").tobytes()
+        """The ids of each word.  Many words go through the tokenizer as one text, told apart by a mark."""
+        groups = [words[at:at + 200] for at in range(0, len(words), 200)]
+        for at in range(0, len(groups), 100):
+            part = groups[at:at + 100]
+            joined = self.tokenizer.encode_batch_fast([f" {MARK} ".join(group) for group in part], add_special_tokens=False)
+            for group, encoded in zip(part, joined):
+                ids = np.asarray(encoded.ids, "<u4")
+                cuts = np.flatnonzero(ids == self.mark)
+                if len(cuts) != len(group) - 1:  # a word holds the mark itself
+                    yield from self._one_by_one(group)
+                    continue
+                raw = ids.tobytes()
+                yield from (raw[a:b] for a, b in zip([0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(raw)]))
+
+    def _one_by_one(self, words: list[str]) -> list[bytes]:
+        return [np.asarray(encoded.ids, "<u4").tobytes()
+                for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 def _place(lengths: np.ndarray, capacity: np.ndarray) -> list[list[tuple[int, int, int]]]:
@@ -146,27 +183,27 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     size = min(sequence_tokens, max_loss_tokens or sequence_tokens)
     capacity = np.array([size, max_segments, size])
 
-    def packed(names: list, ids: list[bytes], partition: int, first: int) -> tuple[pd.DataFrame, int]:
-        lengths = np.array([len(x) // 4 for x in ids])
+    def packed(names: list, ids: list[np.ndarray], partition: int, first: int) -> tuple[pd.DataFrame, int]:
+        lengths = np.array([len(x) for x in ids])
         sequences = _place(lengths, capacity)
         rows = []
         for number, pieces in enumerate(sequences, first):
             offset = 0
             for document, start, n in pieces:
-                crc = zlib.crc32(memoryview(ids[document])[4 * start:4 * (start + n)])
+                crc = zlib.crc32(ids[document][start:start + n])
                 rows.append((names[document], start, n, crc, lengths[document], (partition << 33) + number, offset))
                 offset += n
         columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
         return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"}), first + len(sequences)
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = WordEncoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        encode, end = WordEncoder(tokenizer), np.array([END_ID], "<u4")
         names, ids, waiting, number, partition = [], [], 0, 0, 0
         for batch in batches:
-            for name, text, partition in zip(batch["doc_id"], batch["text"], batch["partition"]):
+            for name, found, partition in zip(batch["doc_id"], encode(batch["text"].fillna("").tolist()), batch["partition"]):
                 names.append(None if pd.isna(name) else int(name))
-                ids.append(encode(text or "") + end)
-                waiting += len(ids[-1]) // 4
+                ids.append(np.append(found, end))
+                waiting += len(ids[-1])
                 if waiting >= BUFFER_TOKENS:
                     rows, number = packed(names, ids, int(partition), number)
                     yield rows

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD_CACHE_ENTRIES = 400_000
 LONGEST_CACHED_WORD = 64
+SLICE_CHARS = 8_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,6 +76,27 @@ def hash_words(words: list, cache: WordCache) -> np.ndarray:
     return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
 
 
+def distinct_words(texts: list[str], split: Callable[[pa.Array], pa.Array]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """For slices of the texts: their distinct words, each word's place among these, and where each text begins and ends.
+
+    ``split`` turns an array of texts into one of lists of words; empty words are left out.  What a caller works out
+    per word is then worked out once per slice.  A slice ends once it has ``SLICE_CHARS`` characters.
+    """
+    first, size = 0, 0
+    for at, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= SLICE_CHARS or at == len(texts):
+            lists = split(pa.array(texts[first:at], pa.large_string()))
+            coded = lists.flatten().dictionary_encode()
+            words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            if "" in words:
+                filled = codes != words.index("")
+                codes, offsets = codes[filled], np.append(0, np.cumsum(filled))[offsets]
+            yield words, codes, offsets
+            first, size = at, 0
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values; for hashes a plain sort is several times faster than ``numpy.unique``."""
     values = np.sort(values)
