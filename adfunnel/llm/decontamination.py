@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.texts import WordCache, hash_words, read_table, window_hashes
+from adfunnel.llm.texts import WordCache, distinct_words, hash_words, read_table, window_hashes
 
 SEED_WORDS = 3
 BLOCK_WORDS = 2_000_000
@@ -31,11 +32,14 @@ EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 def plain_hash(word: str) -> int:
     """Hash of a word without case and the marks around it, so that neither hides a copy."""
-    return xxhash.xxh3_64_intdigest(EDGES.sub("", word).lower())
+    return xxhash.xxh3_64_intdigest((word if word.isalnum() else EDGES.sub("", word)).lower())
 
 
-def words_in(text: str | None) -> list[str]:
-    return text.split() if text else []
+def coded_texts(texts: list[str | None], cache: WordCache) -> Iterator[np.ndarray]:
+    """What the cache holds for the words of each text, in order."""
+    for words, codes, bounds in distinct_words([text or "" for text in texts], pc.utf8_split_whitespace):
+        values = hash_words(words, cache)[codes]
+        yield from (values[a:b] for a, b in zip(bounds, bounds[1:]))
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -102,9 +106,8 @@ def count_words(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, in
         index = WordCache(lambda word: place.get(plain_hash(word), len(place)))
         total = np.zeros(len(place) + 1, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                words = words_in(text)
-                total += np.bincount(np.fromiter(map(index.__getitem__, words), np.int64, len(words)), minlength=len(total))
+            for places in coded_texts(batch["text"].tolist(), index):
+                total += np.bincount(places.astype(np.int64), minlength=len(total))
         yield pd.DataFrame({"place": np.flatnonzero(total), "n": total[total > 0]})
 
     rows = (docs.select("text").mapInPandas(count, "place long, n long")
@@ -123,8 +126,8 @@ def index_items(items: list[tuple[int, str]], docs: DataFrame, most_chance: floa
     takes its ``least_seeds`` rarest.
     """
     cache = WordCache(plain_hash)
-    hashed = [(name, hash_words(words_in(text), cache)) for name, text in items]
-    hashed = [(name, words) for name, words in hashed if len(words) >= SEED_WORDS]
+    coded = coded_texts([text for _, text in items], cache)
+    hashed = [(name, words) for (name, _), words in zip(items, coded) if len(words) >= SEED_WORDS]
     vocabulary = np.unique(np.concatenate([words for _, words in hashed] or [np.empty(0, np.uint64)]))
     counts, total = count_words(docs, vocabulary)
     logs = np.log((counts + 1) / (total + 1))
@@ -166,7 +169,7 @@ def leak_finders(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
             cache = WordCache(plain_hash)
             for texts in batches:
                 yield pd.Series([[dict(zip(("item_id", "score", "first_word", "last_word"), leak)) for leak in
-                                  index.leaks(hash_words(words_in(text), cache), least_score)] for text in texts], dtype=object)
+                                  index.leaks(words, least_score)] for words in coded_texts(texts.tolist(), cache)], dtype=object)
 
         find.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
         return F.pandas_udf(find, LEAKS)("text")
