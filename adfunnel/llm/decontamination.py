@@ -14,32 +14,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.texts import WordCache, distinct_words, hash_words, read_table, window_hashes
+from adfunnel.llm.texts import Powers, read_table, window_hashes, word_hashes
 
 SEED_WORDS = 3
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 22
+LOW_BITS = np.uint64((1 << FILTER_BITS) - 1)
 LEAKS = "array<struct<item_id: bigint, score: double, first_word: bigint, last_word: bigint>>"
 
+MARKS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+WIDE_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+WIDE_MARKS = re.compile("[\xa1-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2010-\u2027\u2030-\u205e\u3001-\u303f\uff01-\uff0f]")
 
-EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
-
-def plain_hash(word: str) -> int:
-    """Hash of a word without case and the marks around it, so that neither hides a copy."""
-    return xxhash.xxh3_64_intdigest((word if word.isalnum() else EDGES.sub("", word)).lower())
-
-
-def coded_texts(texts: list[str | None], cache: WordCache) -> Iterator[np.ndarray]:
-    """What the cache holds for the words of each text, in order."""
-    for words, codes, bounds in distinct_words([text or "" for text in texts], pc.utf8_split_whitespace):
-        values = hash_words(words, cache)[codes]
-        yield from (values[a:b] for a, b in zip(bounds, bounds[1:]))
+def plain_hashes(text: str | None, powers: Powers) -> np.ndarray:
+    """Hashes of a text's words without case and the marks around them, so that neither hides a copy."""
+    if text and not text.isascii():
+        text = WIDE_MARKS.sub("!", WIDE_SPACES.sub(" ", text)).lower()
+    return word_hashes(text, powers, MARKS)
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -72,7 +67,7 @@ class ItemIndex:
     def leaks(self, hashes: np.ndarray, least_score: float) -> list[tuple[int, float, int, int]]:
         """``(item_id, score, first word, last word)`` of each item found, with its best place in the text."""
         windows = window_hashes(hashes, SEED_WORDS)
-        near = np.flatnonzero(self.present[windows & np.uint64(len(self.present) - 1)])
+        near = np.flatnonzero(self.present[windows & LOW_BITS])
         left = np.searchsorted(self.seeds, windows[near], "left")
         right = np.searchsorted(self.seeds, windows[near], "right")
         starts: dict[int, set[int]] = {}
@@ -98,21 +93,32 @@ class ItemIndex:
         return out
 
 
+def _flags(hashes: np.ndarray) -> np.ndarray:
+    """Flags by the low bits of a hash, set for the given ones."""
+    flags = np.zeros(1 << FILTER_BITS, bool)
+    flags[hashes & LOW_BITS] = True
+    return flags
+
+
 def count_words(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """How often each word hash of ``vocabulary`` (sorted) occurs in all texts, and the number of all words."""
-    place = {int(word): i for i, word in enumerate(vocabulary)}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = WordCache(lambda word: place.get(plain_hash(word), len(place)))
-        total = np.zeros(len(place) + 1, np.int64)
+        powers, total = Powers(), np.zeros(len(vocabulary) + 1, np.int64)
+        present = _flags(vocabulary)
         for batch in batches:
-            for places in coded_texts(batch["text"].tolist(), index):
-                total += np.bincount(places.astype(np.int64), minlength=len(total))
+            for text in batch["text"]:
+                words = plain_hashes(text, powers)
+                near = words[present[words & LOW_BITS]]
+                found = np.searchsorted(vocabulary, near, "right") - 1
+                found = found[(found >= 0) & (vocabulary[found] == near)]
+                total += np.bincount(found, minlength=len(total))
+                total[-1] += len(words) - len(found)
         yield pd.DataFrame({"place": np.flatnonzero(total), "n": total[total > 0]})
 
     rows = (docs.select("text").mapInPandas(count, "place long, n long")
             .groupBy("place").agg(F.sum("n").alias("n")).collect())
-    counts = np.zeros(len(place) + 1, np.int64)
+    counts = np.zeros(len(vocabulary) + 1, np.int64)
     for row in rows:
         counts[row.place] = row.n
     return counts[:-1], int(counts.sum())
@@ -125,9 +131,9 @@ def index_items(items: list[tuple[int, str]], docs: DataFrame, most_chance: floa
     chance of at most ``most_chance``.  This holds however often an item was copied.  An item with few such runs
     takes its ``least_seeds`` rarest.
     """
-    cache = WordCache(plain_hash)
-    coded = coded_texts([text for _, text in items], cache)
-    hashed = [(name, words) for (name, _), words in zip(items, coded) if len(words) >= SEED_WORDS]
+    powers = Powers()
+    hashed = [(name, plain_hashes(text, powers)) for name, text in items]
+    hashed = [(name, words) for name, words in hashed if len(words) >= SEED_WORDS]
     vocabulary = np.unique(np.concatenate([words for _, words in hashed] or [np.empty(0, np.uint64)]))
     counts, total = count_words(docs, vocabulary)
     logs = np.log((counts + 1) / (total + 1))
@@ -142,9 +148,7 @@ def index_items(items: list[tuple[int, str]], docs: DataFrame, most_chance: floa
     joined = [np.concatenate(x) if x else np.empty(0, kind) for x, kind in
               ((seeds, np.uint64), (owners, np.int64), (positions, np.int64))]
     order = np.argsort(joined[0], kind="stable")
-    present = np.zeros(1 << FILTER_BITS, bool)
-    present[joined[0] & np.uint64(len(present) - 1)] = True
-    return ItemIndex([name for name, _ in hashed], [words for _, words in hashed], *(x[order] for x in joined), present)
+    return ItemIndex([name for name, _ in hashed], [words for _, words in hashed], *(x[order] for x in joined), _flags(joined[0]))
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -166,10 +170,10 @@ def leak_finders(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
 
     def finder(index: ItemIndex) -> Column:
         def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            cache = WordCache(plain_hash)
+            powers = Powers()
             for texts in batches:
                 yield pd.Series([[dict(zip(("item_id", "score", "first_word", "last_word"), leak)) for leak in
-                                  index.leaks(words, least_score)] for words in coded_texts(texts.tolist(), cache)], dtype=object)
+                                  index.leaks(plain_hashes(text, powers), least_score)] for text in texts], dtype=object)
 
         find.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
         return F.pandas_udf(find, LEAKS)("text")

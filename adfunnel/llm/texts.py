@@ -38,11 +38,12 @@ class Powers:
         return self.up, self.down
 
 
-def word_hashes(text: str | None, powers: Powers) -> np.ndarray:
+def word_hashes(text: str | None, powers: Powers, trimmed: np.ndarray | None = None) -> np.ndarray:
     """One unsigned 64-bit hash per word of a text, the same on every machine.
 
     Words are runs of bytes other than the space and \\x09-\\x0D, with A-Z lowered.  All words are hashed at once:
-    a word's hash is a difference of running sums over the text, shifted back to the start.
+    a word's hash is a difference of running sums over the text, shifted back to the start.  Bytes flagged in
+    ``trimmed`` do not count at both ends of a word.
     """
     raw = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8) if text else np.empty(0, np.uint8)
     if not len(raw):
@@ -51,6 +52,12 @@ def word_hashes(text: str | None, powers: Powers) -> np.ndarray:
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     edges = np.concatenate([[0] if not space[0] else [], edges, [len(raw)] if not space[-1] else []]).astype(np.int64)
     starts, ends = edges[::2], edges[1::2]
+    if trimmed is not None:
+        marked = np.flatnonzero(trimmed[raw[starts]] | trimmed[raw[ends - 1]])
+        inner = np.append(np.flatnonzero(~(space | trimmed[raw])), len(raw)) if len(marked) else marked
+        first, last = np.searchsorted(inner, starts[marked]), np.searchsorted(inner[:-1], ends[marked])
+        for cuts, found in ((ends, inner[last - 1] + 1), (starts, inner[first])):
+            cuts[marked] = np.where(last > first, found, starts[marked])
     up, down = powers.upto(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[raw] * up[:len(raw)], out=sums[1:])
@@ -71,11 +78,6 @@ class WordCache(dict):
         return value
 
 
-def hash_words(words: list, cache: WordCache) -> np.ndarray:
-    """The cached hash of each word."""
-    return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
-
-
 def distinct_words(texts: list[str], split: Callable[[pa.Array], pa.Array]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
     """For slices of the texts: their distinct words, each word's place among these, and where each text begins and ends.
 
