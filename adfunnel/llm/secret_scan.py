@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from math import log10
 
@@ -29,6 +30,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|bearer|private[ _-]?key|api[ _-]?key)"""
                      r"""["']?(?:\x20{0,8}(?:[:=]|=>|:=)\x20{0,8}|\x20is\x20)["'`]?([^\s"'`<>]{8,})""", re.ASCII | re.IGNORECASE)
+BEARER = re.compile(r"""(authorization["']?\x20{0,8}[:=]\x20{0,8}["']?)?bearer\x20{1,8}([^\s"'`<>]{8,})""", re.ASCII | re.IGNORECASE)
+QUERY_NAME = re.compile(r"[?&][\w.-]{0,40}$", re.ASCII)
+NEXT_PARAMETER = re.compile(r"&[\w.%-]+=", re.ASCII)
+CLOSING = ".,;:)]}"
 #: The most used passwords and password words, most frequent first; a guesser tries them in this order.
 COMMON_WORDS = """password qwerty admin welcome letmein login iloveyou dragon monkey master sunshine princess football
 baseball shadow superman batman trustno hello freedom whatever michael jordan jennifer hunter buster soccer hockey
@@ -94,11 +99,32 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
+def _is_prose(value: str) -> bool:
+    """Whether a value looks like a word of a sentence, as in ``bearer certificates``."""
+    parts = re.split("[-/\u2019]", value.strip(CLOSING + "(!?"))
+    return all(part.isalpha() and (part.isupper() or part[1:] == part[1:].lower()) for part in parts)
+
+
+def _credential_values(text: str, has_bearer: bool) -> Iterator[tuple[int, int]]:
+    """Start and end of each value in a credential context.
+
+    A value reaches to the next space or quote; in the query of a web address it ends before the next parameter.
+    """
+    for match in CONTEXT.finditer(text):
+        start, end = match.span(1)
+        if QUERY_NAME.search(text[max(0, match.start() - 41):match.start()]) and (following := NEXT_PARAMETER.search(text, start, end)):
+            end = following.start()
+        yield start, end
+    for match in BEARER.finditer(text) if has_bearer else ():
+        if match[1] or not _is_prose(match[2]):
+            yield match.span(2)
+
+
 def find_spans(text: str, least_cost: float = 10.0) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start; ends are exclusive, positions are code points.
 
-    ``guess`` spans cover a value whose cheapest guess takes at least ``10 ** least_cost`` tries and that no other
-    span touches.
+    ``guess`` spans cover a whole value whose cheapest guess takes at least ``10 ** least_cost`` tries.  A value that
+    another span covers has none; closing marks after it do not count as a part left over.
     """
     raw = text.encode("utf-8", "replace")
     lower = raw.lower()
@@ -108,10 +134,9 @@ def find_spans(text: str, least_cost: float = 10.0) -> list[tuple[str, int, int]
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     if b"x" * 24 in raw.translate(HEX_MAP):
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    taken = list(found)
-    for match in CONTEXT.finditer(text) if in_context else ():
-        start, end = match.span(1)
-        if all(b <= start or a >= end for _, a, b in taken) and guess_cost(text[start:end]) >= least_cost:
+    for start, end in _credential_values(text, b"bearer" in lower) if in_context else ():
+        last = start + len(text[start:end].rstrip(CLOSING))
+        if not any(a <= start and last <= b for _, a, b in found) and guess_cost(text[start:end]) >= least_cost:
             found.append(("guess", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
