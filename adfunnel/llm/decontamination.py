@@ -2,7 +2,8 @@
 
 Runs of three words that hardly ever meet by chance are the seeds that join a training text to a test item.  Around
 each seed the item is aligned with the text by Smith-Waterman over words, so inserted, dropped and replaced words
-cost little.  The test items are the stated query set: they travel to the data in blocks of bounded size, and every
+cost little.  A text leaks an item if it holds half of it, or a shorter part that is still too long to be there by
+chance, by the frequencies of its words.  The test items are the stated query set: they travel to the data in blocks of bounded size, and every
 training text is searched whole where it lies.
 """
 
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from adfunnel.llm.texts import Powers, read_table, window_hashes, word_hashes
 
 SEED_WORDS = 3
+SEED_STRETCH = 8  # every so many runs of an item have a seed, so that a copied part has one too
+CHANCE_PASSAGES = 1e-3  # expected number of passages in all texts that match an item by chance and are taken for copies
+KNOWN_SHARE = 0.5  # of a word's surprise; the rest is foreseen by the words before it, as in set phrases
+MOST_SURPRISE = 2.5  # of one word, as a natural log, so that a name or title of a few rare words is no copy
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 22
 LOW_BITS = np.uint64((1 << FILTER_BITS) - 1)
@@ -62,6 +67,8 @@ class ItemIndex:
     seeds: np.ndarray  # sorted hashes, with the item and the position of each
     seed_items: np.ndarray
     seed_positions: np.ndarray
+    surprise: list[np.ndarray]  # for each word of each item
+    n_words: int  # in all texts
     present: np.ndarray  # flags by the low bits of a hash; rules out nearly all windows of a text
 
     def leaks(self, hashes: np.ndarray, least_score: float) -> list[tuple[int, float, int, int]]:
@@ -78,20 +85,28 @@ class ItemIndex:
         for item, places in starts.items():
             words, found, covered = self.words[item], (0, 0, 0), -1
             slack = len(words) // 2 + 4
+            surprise, needed = self.surprise[item], np.log(max(1, self.n_words) * len(words) / CHANCE_PASSAGES)
             for place in sorted(places):
                 if place + len(words) <= covered:
                     continue
                 low, covered = max(0, place - slack), place + len(words) + slack
                 window = hashes[low:covered]
-                if np.isin(words, window).sum() >= least_score * len(words):
-                    score, end = align(words, window)
-                    if score > found[0]:
-                        length = align(words[::-1], window[end::-1])[1]
-                        found = (score, low + end - length, low + end)
-            if found[0] >= least_score * len(words):
+                shared = np.isin(words, window)
+                if shared.sum() < least_score * len(words) and surprise[shared].sum() < needed:
+                    continue
+                score, end = align(words, window)
+                if score > found[0]:
+                    length = align(words[::-1], window[end::-1])[1]
+                    found = (score, low + end - length, low + end)
+            if found[0] >= least_score * len(words) or self._beyond_chance(item, hashes[found[1]:found[2] + 1], found[0], needed):
                 out.append((self.ids[item], found[0] / len(words), found[1], found[2]))
         return out
 
+    def _beyond_chance(self, item: int, passage: np.ndarray, score: int, needed: float) -> bool:
+        """Whether the words that a passage shares with an item are, for its alignment score, too rare to meet by chance."""
+        shared = np.isin(self.words[item], passage)
+        return bool(shared.any()) and score * self.surprise[item][shared].mean() >= needed
+
 
 def _flags(hashes: np.ndarray) -> np.ndarray:
     """Flags by the low bits of a hash, set for the given ones."""
@@ -129,7 +144,7 @@ def index_items(items: list[tuple[int, str]], docs: DataFrame, most_chance: floa
 
     A run of words is a seed if, by the frequencies of its words, it starts at a given place of a text with a
     chance of at most ``most_chance``.  This holds however often an item was copied.  An item with few such runs
-    takes its ``least_seeds`` rarest.
+    takes its ``least_seeds`` rarest, and each stretch of an item its rarest.
     """
     powers = Powers()
     hashed = [(name, plain_hashes(text, powers)) for name, text in items]
@@ -137,18 +152,21 @@ def index_items(items: list[tuple[int, str]], docs: DataFrame, most_chance: floa
     vocabulary = np.unique(np.concatenate([words for _, words in hashed] or [np.empty(0, np.uint64)]))
     counts, total = count_words(docs, vocabulary)
     logs = np.log((counts + 1) / (total + 1))
-    seeds, owners, positions = [], [], []
+    seeds, owners, positions, surprise = [], [], [], []
     for number, (_, words) in enumerate(hashed):
         each = logs[np.searchsorted(vocabulary, words)]
         chance = np.convolve(each, np.ones(SEED_WORDS), "valid")
-        chosen = np.flatnonzero(chance <= max(np.log(most_chance), np.sort(chance)[:least_seeds][-1]))
+        rarest = [at + int(chance[at:at + SEED_STRETCH].argmin()) for at in range(0, len(chance), SEED_STRETCH)]
+        chosen = np.union1d(np.flatnonzero(chance <= max(np.log(most_chance), np.sort(chance)[:least_seeds][-1])), rarest)
+        surprise.append(np.minimum(-KNOWN_SHARE * each, MOST_SURPRISE))
         seeds.append(window_hashes(words, SEED_WORDS)[chosen])
         owners.append(np.full(len(chosen), number))
         positions.append(chosen)
     joined = [np.concatenate(x) if x else np.empty(0, kind) for x, kind in
               ((seeds, np.uint64), (owners, np.int64), (positions, np.int64))]
     order = np.argsort(joined[0], kind="stable")
-    return ItemIndex([name for name, _ in hashed], [words for _, words in hashed], *(x[order] for x in joined), _flags(joined[0]))
+    return ItemIndex([name for name, _ in hashed], [words for _, words in hashed], *(x[order] for x in joined),
+                     surprise, total, _flags(joined[0]))
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -184,8 +202,8 @@ def leak_finders(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:
     """One row per training text and test item found in it, with the score and the words it covers.
 
-    ``score`` is the alignment score as a share of the item's words: 1 for an exact copy, at least
-    ``least_score`` for what is reported.  Missing and empty texts have no leaks.  Items of fewer than three words
+    ``score`` is the alignment score as a share of the item's words: 1 for an exact copy.  It is less than
+    ``least_score`` only for a part of an item that is too long to be in the text by chance.  Missing and empty texts have no leaks.  Items of fewer than three words
     say nothing about a leak and are not searched.  Repeated documents each have their rows.
     """
     out = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, first_word long, last_word long")
