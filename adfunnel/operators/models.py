@@ -7,7 +7,7 @@ shuffles, and scoring is a join of those statistics back to the keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.values import int_text
@@ -18,14 +18,34 @@ from adfunnel.operators.fact_reports import valid_fact_date
 from adfunnel.operators.facts import normalize_stored_facts
 
 
+def last_full_day(daily: DataFrame) -> DataFrame:
+    """One row with the last date of ``daily`` (``date, clicks``) that holds a whole day of real traffic.
+
+    A day counts with half the clicks of a quiet day (one up to which a tenth of all clicks fall).  So does one with
+    half the clicks usual in the three dates before it, if no gap of over three days parts it from a day that counts;
+    traffic that fell and stays low is thus followed, while an unfinished last day and stray future dates are not.
+    """
+    days = daily.where("clicks > 0")
+    quiet = days.agg(F.percentile("clicks", 0.1, F.col("clicks"))).scalar()
+    by_date = Window.orderBy("date")  # one row per date
+    days = (days.withColumn("usual_size", F.col("clicks") >= 0.5 * quiet)
+            .withColumn("gap", F.coalesce(F.datediff("date", F.lag("date").over(by_date)) > 3, F.lit(False)))
+            .withColumn("run", F.sum(F.col("gap").cast("int")).over(by_date)))
+    in_run = Window.partitionBy("run").orderBy("date")
+    before = F.array_sort(F.collect_list("clicks").over(in_run.rowsBetween(-3, -1)))
+    days = (days.withColumn("before", F.get(before, F.floor(F.size(before) / 2).cast("int")))
+            .withColumn("joined", F.max("usual_size").over(in_run)))
+    full = F.col("usual_size") | (F.col("joined") & (F.col("clicks") >= 0.5 * F.col("before")))
+    return days.agg(F.max(F.when(full, F.col("date"))).alias("date"))
+
+
 def click_forecast(facts: DataFrame, decay: float = 0.7) -> DataFrame:
     """Next day's clicks and spend per campaign and hour of day.
 
     The forecast for an hour is an exponentially weighted mean of the same
     hour over all days up to the last full one (weight ``decay**age``, age 0
-    that day); a day without rows for that hour counts as 0.  A day is full
-    with at least half the clicks of a typical day, so neither a partly loaded
-    day nor a few events dated in the future move the forecast.  Every
+    that day); a day without rows for that hour counts as 0.  Neither a partly
+    loaded day nor a few events dated in the future move the forecast.  Every
     campaign of the store gets 24 rows.
     """
     hourly = (normalize_stored_facts(facts).select("campaign_id", valid_fact_date().alias("date"), "hours",
@@ -34,9 +54,7 @@ def click_forecast(facts: DataFrame, decay: float = 0.7) -> DataFrame:
               .groupBy("campaign_id", "date", "hours").agg(F.sum("clicks").alias("clicks"),
                                                            F.sum("spend_hour").alias("spend")))
     daily = hourly.groupBy("date").agg(F.sum("clicks").alias("clicks"))
-    typical = daily.where("clicks > 0").agg(F.percentile("clicks", 0.5, F.col("clicks"))).scalar()
-    last_date = (daily.withColumn("typical", typical)
-                 .agg(F.coalesce(F.max(F.when(F.col("clicks") >= 0.5 * F.col("typical"), F.col("date"))), F.max("date"))).scalar())
+    last_date = F.coalesce(last_full_day(daily).scalar(), daily.agg(F.max("date")).scalar())
     dated = hourly.withColumn("last_date", last_date)
     days = F.datediff("last_date", hourly.agg(F.min("date")).scalar()) + 1
     recent = (dated.withColumn("age", F.datediff("last_date", "date")).where(F.col("age") >= 0)

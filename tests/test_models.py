@@ -30,6 +30,17 @@ def test_forecast_repeats_a_steady_daily_shape(spark):
     assert out[0].forecast_clicks == 0.0 and out[5].forecast_date == dt.date(2024, 1, 11)
 
 
+def test_forecast_follows_quiet_days_after_a_promotion_and_a_lasting_fall(spark):
+    # Made up: 33 days of clicks, the last of them unfinished, and one click dated in the future.
+    promotions = [20_000 if day in (5, 12, 19) else 1000 for day in range(32)] + [100]
+    fall = [1000] * 25 + [200] * 7 + [20]
+    for clicks, usual in ((promotions, 1000), (fall, 200)):
+        rows = [(1, str(dt.date(2024, 1, 1) + dt.timedelta(day)), 5, 7 if day < 25 else 8, n) for day, n in enumerate(clicks)]
+        out = {(r.campaign_id, r.hours): r for r in click_forecast(_facts(spark, [*rows, (1, "2031-05-05", 5, 7, 1)])).collect()}
+        assert out[8, 5].forecast_date == dt.date(2024, 2, 2)
+        assert 0.9 * usual < out[8, 5].forecast_clicks <= usual
+
+
 def _events(spark, rows):
     names = TRACKING_SCHEMA.fieldNames()
     out = []
