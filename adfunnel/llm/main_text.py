@@ -27,6 +27,7 @@ footer form h1 h2 h3 h4 h5 h6 header html li main menu nav ol p pre section summ
 ul""".split())
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("script style head title noscript template svg iframe object select textarea button canvas audio video".split())
+IN_HEAD = frozenset("title meta link base style script noscript template".split())  # any other element ends the head
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An opening element of the key ends open elements of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -37,6 +38,8 @@ OTHER_TOKENS = frozenset("""ad ads advert advertisement banner breadcrumb breadc
 disclaimer discussion disqus foot footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice
 notification pagination popup promo promoted reader related replies reply respond search share sharing sidebar signup
 social sponsor sponsored subscribe subscription tags toolbar widget""".split())
+#: Class names such as has-sidebar and with-comments tell what an element holds, not what it is.
+HOLDS = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*", re.IGNORECASE)
 FEATURES = ["depth", "chars", "own_chars", "words_per_block", "density", "link_share", "share_of_page", "stops", "start", "siblings",
             "same_siblings", "place", "paragraph", "heading", "list", "marked", "token", "above"]
 MARKS = [FEATURES.index(name) for name in ("marked", "token", "above")]
@@ -75,6 +78,8 @@ class PageTree(HTMLParser):
                 setattr(above, name, getattr(above, name) + getattr(node, name))
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden.pop()
         if tag in VOID or self.hidden:
             if self.hidden and tag == self.hidden[-1]:
                 self.hidden.append(tag)
@@ -88,7 +93,7 @@ class PageTree(HTMLParser):
             while len(self.open) > 1 and ((top := self.nodes[self.open[-1]].tag) == "p" or top in ends):
                 self.open.pop()
             words = {word for name, value in attrs if name in ("class", "id", "role") and value
-                     for word in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())}
+                     for word in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", HOLDS.sub("", value)).lower())}
             token = -1 if words & OTHER_TOKENS else 1 if words & CONTENT_TOKENS else 0
             self.nodes[self.open[-1]].children.append(len(self.nodes))
             self.nodes.append(Node(tag, self.open[-1], len(self.open), token, self.seen))
@@ -121,12 +126,14 @@ class PageTree(HTMLParser):
 
     def marks(self) -> list[int]:
         """1 for elements that the page marks as content, -1 for other parts, 0 without a mark; inherited."""
-        out = [0] * len(self.nodes)
+        out, half = [0] * len(self.nodes), self.nodes[0].chars / 2
         for i, node in enumerate(self.nodes[1:], 1):
             own = -1 if node.tag in OTHER_TAGS or node.token < 0 else 1 if node.tag in CONTENT_TAGS or node.token > 0 else 0
             above = out[node.parent]
             if node.tag == "header" and above > 0 and node.token >= 0:
                 own = 0  # the heading of an article belongs to it
+            if node.tag == "form" and node.chars > half and node.token >= 0:
+                own = node.token  # a form around the whole page is no part of its own
             out[i] = -1 if above < 0 else own or above
         return out
 
