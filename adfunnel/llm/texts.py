@@ -78,16 +78,17 @@ class WordCache(dict):
         return value
 
 
-def distinct_words(texts: list[str], split: Callable[[pa.Array], pa.Array]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+def distinct_words(texts: list[str], split: Callable[[pa.Array], pa.Array],
+                   slice_chars: int = SLICE_CHARS) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
     """For slices of the texts: their distinct words, each word's place among these, and where each text begins and ends.
 
     ``split`` turns an array of texts into one of lists of words; empty words are left out.  What a caller works out
-    per word is then worked out once per slice.  A slice ends once it has ``SLICE_CHARS`` characters.
+    per word is then worked out once per slice.  A slice ends once it has ``slice_chars`` characters.
     """
     first, size = 0, 0
     for at, text in enumerate(texts, 1):
         size += len(text)
-        if size >= SLICE_CHARS or at == len(texts):
+        if size >= slice_chars or at == len(texts):
             lists = split(pa.array(texts[first:at], pa.large_string()))
             coded = lists.flatten().dictionary_encode()
             words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
