@@ -26,6 +26,7 @@ from adfunnel.llm.texts import LONGEST_CACHED_WORD, distinct_words, read_table
 TOKEN_LIMIT = 1024
 FREQUENT_PIECES = 65_536
 PROBED_TEXTS = 4000
+PROBED_LENGTH = 20_000
 CACHED_PIECES = 600_000
 JOINED_PIECES = 200
 CUT = "\uffff"  # stands between pieces; texts that hold it are encoded whole
@@ -105,20 +106,15 @@ def worker_counter(tokenizer: str) -> TokenCounter:
 def frequent_pieces(docs: DataFrame, tokenizer: str, texts: int = PROBED_TEXTS, pieces: int = FREQUENT_PIECES) -> tuple[pa.Array, np.ndarray]:
     """At most ``pieces`` frequent pieces and their lengths in tokens.
 
-    They come from the first ``texts`` texts that Spark reads, so no pass over the corpus is spent on them.  The
-    choice decides only how many lookups end in the first tier, never a count.
+    They come from the first ``texts`` texts of moderate length that Spark reads, so no pass over the corpus is spent on
+    them.  The choice decides only how many lookups end in the first tier, never a count.
     """
-    def most_common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter()
-        for batch in batches:
-            for words, codes, _ in distinct_words(batch["text"].tolist(), byte_level_pieces):
-                counts.update(dict(zip(words, np.bincount(codes, minlength=len(words)).tolist())))
-        short = Counter({word: n for word, n in counts.items() if len(word) <= LONGEST_CACHED_WORD})
-        yield pd.DataFrame({"piece": [word for word, _ in short.most_common(pieces)]})
-
-    probe = docs.select("text").where("text IS NOT NULL").limit(texts).coalesce(1).mapInPandas(most_common, "piece string")
-    counter = TokenCounter(tokenizer)
-    found = [row.piece for row in probe.collect() if not any(name in row.piece for name in counter.added)]
+    probe = docs.select("text").where(F.length("text") <= PROBED_LENGTH).take(texts)
+    counter, counts = TokenCounter(tokenizer), Counter()
+    for words, codes, _ in distinct_words([row.text for row in probe], byte_level_pieces):
+        counts.update(dict(zip(words, np.bincount(codes, minlength=len(words)).tolist())))
+    found = [piece for piece, _ in counts.most_common(pieces)
+             if len(piece) <= LONGEST_CACHED_WORD and not any(name in piece for name in counter.added)]
     return pa.array(found, pa.string()), np.fromiter(counter.encode_lengths(found), np.int64, len(found))
 
 
