@@ -20,10 +20,10 @@ def mean_bid(spend="spend_hour", clicks="clicks"):
     return F.when(F.col(clicks) > 0, F.col(spend) / F.col(clicks)).otherwise(F.lit(0.0))
 
 
-def fact_rows(stamped: DataFrame, dimension: DataFrame, source: str = FACT_SOURCE) -> DataFrame:
-    """Counted funnel keys, stamped with the batch time, as the 15 fact columns with the job's company."""
+def fact_rows(stamped: DataFrame, dimension: DataFrame, source: str = FACT_SOURCE, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Counted funnel keys, stamped with the batch time, as the 15 fact columns with the job's company, after any ``extra`` ones."""
     enriched = enrich_company(stamped, dimension)
-    return enriched.select(
+    return enriched.select(*extra,
         F.col("job_id").cast("int"), date_text("date").alias("dates"), F.col("hour").cast("int").alias("hours"),
         F.col("unqualified").cast("int").alias("disqualified_application"),
         F.col("qualified").cast("int").alias("qualified_application"),

@@ -4,60 +4,54 @@ and an hour-by-hour replay of the scheduled loader."""
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adfunnel.functions.times import DEFAULT_MARK
 from adfunnel.operators.dimensions import company_lookup, job_dimension
 from adfunnel.operators.events import batch_events, decoded_messages, is_counted, tracking_events
-from adfunnel.operators.facts import compact_facts, fact_rows, merge_facts
-from adfunnel.operators.incremental import read_mark
+from adfunnel.operators.facts import compact_facts, fact_rows
+from adfunnel.operators.incremental import high_water_mark, read_mark
 from adfunnel.operators.metrics import hourly_funnel
 from adfunnel.plans import sql_parts as Q
 from adfunnel.plans.loading import materialized_facts
 from adfunnel.schemas import FACT_COLUMNS, STORED_FACT_SCHEMA
 from adfunnel.session import checkpoint_root, ensure_utc, run_dir
-from adfunnel.sources.fact_store import (export_by_date, folders, latest_version, next_version,
-                                         read_export, read_version, write_version)
+from adfunnel.sources.dated_parts import commit, read_manifest
+from adfunnel.sources.fact_store import export_by_date, merge_into_store, read_export, read_merged, write_facts
 from adfunnel.sources.tables import read_table, read_tracking, table_path
 from adfunnel.sources.topic import read_topic
 
 log = logging.getLogger(__name__)
 
 
-def _with_null_id(rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(None).cast("bigint").alias("id"), *FACT_COLUMNS)
-
-
 def upsert_store(spark: SparkSession, topic: DataFrame, dimension: DataFrame, root: str,
                  history: DataFrame | None = None) -> DataFrame:
-    """Merge the next load batch into the latest store version, writing it as a new version.
+    """Merge the next load batch into the store, rewriting only the dates it touches.
 
-    Returns the store as it stands afterwards.  With no new counted event a
-    store that has a version is left as it is; a history without one is still
-    brought to one row per key.
+    Returns the store as it stands afterwards.  Its mark is committed with the rows, so no load has to look for it in
+    the whole store.  With no new counted event a merged store is left as it is; a history is still brought to one
+    row per key.
     """
     ensure_utc(spark)
     checkpoint_root(spark)
-    version = latest_version(spark, root)
-    stored = read_version(spark, root, version, history)
-    new, keys = materialized_facts(decoded_messages(topic), dimension, read_mark(stored))
-    if keys == 0 and version is not None:
-        return stored
-    merged = merge_facts(stored, new)
-    write_version(_with_null_id(merged), root, next_version(spark, root))
-    return read_version(spark, root)
+    manifest = read_manifest(spark, root)
+    mark = manifest.progress["mark"] if manifest.number else _mark_text(read_merged(spark, root, history))
+    new, keys = materialized_facts(decoded_messages(topic), dimension, mark)
+    if keys or manifest.number == 0:
+        merge_into_store(new, root, {"mark": _mark_text(new) if keys else mark}, history)
+    return read_merged(spark, root)
+
+
+def _mark_text(rows: DataFrame) -> str:
+    return high_water_mark(rows).select(F.col("mark").cast("string")).first()[0]
 
 
 def upsert_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's fact store after merging the topic's new batch: one row per hour and key.
 
-    The folder's ``hourly_facts`` is the store's read-only history; the merged
-    store is written as the first version of a fresh versioned store.
+    The folder's ``hourly_facts`` is the read-only history of a fresh store.
     """
     dimension = job_dimension(read_table(spark, folder, "job"))
     history = read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA)
@@ -67,15 +61,16 @@ def upsert_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
-    """Rewrite the latest version (or the history, before any version) as one row per key."""
-    version = latest_version(spark, root)
-    compacted = compact_facts(read_version(spark, root, version, history))
-    write_version(_with_null_id(compacted), root, next_version(spark, root))
-    return read_version(spark, root)
+    """Rewrite the store (or the history, before any merge) as one row per key."""
+    manifest = read_manifest(spark, root)
+    stored = read_merged(spark, root, history)
+    progress = manifest.progress if manifest.number else {"mark": _mark_text(stored)}
+    commit(spark, root, manifest, write_facts(compact_facts(stored), root), progress)
+    return read_merged(spark, root)
 
 
 def compact_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's fact store compacted to one row per hour and key, written as a new store version."""
+    """The folder's fact store compacted to one row per hour and key."""
     ensure_utc(spark)
     history = read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA)
     return compact_store(spark, run_dir(spark, "compact-store"), history).select(*FACT_COLUMNS)
@@ -91,97 +86,47 @@ def export_facts_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backfill
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def stage_events_by_day(events: DataFrame, stage: str) -> DataFrame:
-    """Write the batch events once with their UTC event date, in one folder per month.
-
-    A date's load then reads only its month's folder.  Month folders keep the
-    folder count low when sparse far-future dates are spread over many days.
-    """
-    spark = events.sparkSession
-    staged_schema = events.schema.add("day", T.StringType()).add("month", T.StringType())
-    if finished := folders(spark, f"{stage}-*"):
-        return spark.read.schema(staged_schema).parquet(finished[0])
-    stage = f"{stage}-{uuid.uuid4().hex[:12]}"  # a stopped attempt stays unread under its own name
-    (events.withColumn("day", F.date_format("event_time", "yyyy-MM-dd"))
-     .withColumn("month", F.date_format("event_time", "yyyy-MM"))
-     .write.partitionBy("month").parquet(stage))
-    return spark.read.schema(staged_schema).parquet(stage)
-
-
-def input_fingerprint(tracking: DataFrame) -> str:
-    """A short token that changes when rows are added to or removed from the raw table.
-
-    Row count and an order-independent sum of key hashes, from one pass over
-    the key column.
-    """
-    row = tracking.agg(F.count(F.lit(1)).alias("n"),
-                       F.coalesce(F.sum(F.xxhash64("create_time").cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
-    return f"{row['n']:x}-{int(row['h']) % (1 << 64):016x}"
-
-
 def backfill_by_day(spark: SparkSession, tracking: DataFrame, dimension: DataFrame, target: str,
                     max_days: int | None = None, dates_per_job: int = 366,
                     dates: list[str] | None = None) -> list[str]:
     """Rebuild facts one event date at a time, oldest first; returns the dates loaded in this call.
 
-    Each date is its own load: its events only, stamped with that date's
-    latest event time, written with dynamic partition overwrite so a rerun
-    replaces that date's folder and nothing else.  Dates already present in
-    ``target`` are skipped, so a stopped backfill resumes at the first
-    unfinished date.  ``max_days`` limits how many dates this call loads.
-    ``dates`` re-runs exactly those dates, replacing their rows.
-
-    The events are parsed once into a stage partitioned by month, and each
-    date's batch time comes from one aggregate over the stage (one row per
-    date).  Consecutive pending dates are run ``dates_per_job`` at a time in
-    one Spark job (1 gives one job per date); grouping changes no result,
-    because every date keeps its own batch, stamp and folder, and a job's
-    folders are committed together.
+    Each date is its own load: its events only, stamped with that date's latest event time.  Dates that ``target``
+    already holds are skipped, so a stopped backfill resumes at the first unfinished date.  ``max_days`` limits how
+    many dates this call loads.  ``dates`` re-runs exactly those dates from the events as they are now: their old
+    rows go, also where no counted event is left.
+
+    Up to ``dates_per_job`` consecutive dates are computed in one job and committed together (1 commits date by
+    date); the number changes no result.
     """
     ensure_utc(spark)
-    events = batch_events(tracking_events(tracking, "create_time"), DEFAULT_MARK).drop("create_time")
-    # The stage is named after the input, so a changed raw table gets a fresh stage.
-    stage = stage_events_by_day(events, f"{target.rstrip('/')}/_staged_events_{input_fingerprint(tracking)}")
-    per_day = stage.groupBy("day").agg(F.max("event_time").alias("stamp"), F.count_if(is_counted()).alias("counted"))
-    # A date without counted events appends nothing, so it is never pending.
-    stamps = [(r["day"], r["stamp"]) for r in per_day.where(F.col("counted") > 0).orderBy("day").collect()]
-    written = _read_or_none(spark, target)
-    done = set() if written is None else {str(r["dates"]) for r in written.select("dates").distinct().collect()}
+    checkpoint_root(spark)
+    events = batch_events(tracking_events(tracking), DEFAULT_MARK)
+    day = F.date_format("event_time", "yyyy-MM-dd")
+    manifest = read_manifest(spark, target)
+    wanted = events.where(is_counted())
     if dates is not None:
-        wanted = set(dates)
-        pending = [(day, stamp) for day, stamp in stamps if day in wanted]
-    else:
-        pending = [(day, stamp) for day, stamp in stamps if day not in done]
-    if max_days is not None:
-        pending = pending[:max_days]
+        wanted = wanted.where(day.isin(dates))
+    days = sorted(row["day"] for row in wanted.select(day.alias("day")).distinct().collect())
+    if dates is None:
+        days = [name for name in days if name not in manifest.parts][:max_days]
+    elif gone := set(dates) - set(days):
+        manifest = commit(spark, target, manifest, {name: parts for name, parts in manifest.parts.items() if name not in gone}, {})
+    days = days[:max_days]
     lookup = company_lookup(dimension)
-    size = max(1, dates_per_job)
-    for start in range(0, len(pending), size):
-        chunk = pending[start:start + size]
-        # Built on the driver: at most dates_per_job rows, so broadcasting it is bounded.
-        day_stamps = spark.createDataFrame(chunk, "day string, updated_at timestamp")
-        days = [d for d, _ in chunk]
-        chunk_events = stage.where(F.col("month").isin(sorted({d[:7] for d in days})) & F.col("day").isin(days))
-        funnel = hourly_funnel(chunk_events.drop("month"), extra_keys=("day",))
+    for start in range(0, len(days), max(1, dates_per_job)):
+        chunk = days[start:start + max(1, dates_per_job)]
+        funnel = hourly_funnel(events.where(day.isin(chunk))).checkpoint()
+        stamps = funnel.groupBy("date").agg(F.max("last_time").alias("updated_at"))  # at most dates_per_job rows
         counted = (funnel.where(F.col("counted") > 0).drop("last_time", "counted", "events", "last_counted_time")
-                   .join(F.broadcast(day_stamps), "day").drop("day"))
-        (fact_rows(counted, lookup).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dates").parquet(target))
-        log.info("backfilled %s to %s", chunk[0][0], chunk[-1][0])
-    return [d for d, _ in pending]
+                   .join(F.broadcast(stamps), "date"))
+        manifest = commit(spark, target, manifest, manifest.parts | write_facts(fact_rows(counted, lookup), target), {})
+        log.info("backfilled %s to %s", chunk[0], chunk[-1])
+    return days
 
 
 def read_backfill(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.option("basePath", target).schema(
-        T.StructType([f for f in STORED_FACT_SCHEMA.fields if f.name != "id"])).parquet(target)
-    return df.select(*FACT_COLUMNS)
+    return read_merged(spark, target).select(*FACT_COLUMNS)
 
 
 def backfill_facts_by_day(spark: SparkSession, folder: str) -> DataFrame:

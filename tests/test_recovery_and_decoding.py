@@ -10,10 +10,8 @@ from adfunnel.functions.times import event_time
 from adfunnel.functions.values import int_text
 from adfunnel.operators.models import click_forecast
 from adfunnel.operators.sketches import distinct_estimate
-from adfunnel.plans.maintenance import stage_events_by_day
 from adfunnel.schemas import STORED_FACT_SCHEMA
 from adfunnel.session import run_dir
-from adfunnel.sources.fact_store import latest_version, next_version, read_version, write_version
 
 
 def _facts(spark, rows):
@@ -24,30 +22,6 @@ def _facts(spark, rows):
                           for f in STORED_FACT_SCHEMA.fields])
 
 
-def test_a_version_without_commit_is_never_read_nor_in_the_way(spark):
-    root = run_dir(spark, "versions")
-    write_version(_facts(spark, [(1, "2024-01-01", 1, 1, 5), (2, "2024-01-01", 1, 1, 5)]), root, 0)
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")  # leaves the folder as a stopped write does
-    try:
-        _facts(spark, [(1, "2024-01-01", 1, 1, 5)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-            f"{root}/version=1")
-    finally:
-        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    assert latest_version(spark, root) == 0 and read_version(spark, root).count() == 2
-    assert next_version(spark, root) == 2
-    write_version(_facts(spark, [(3, "2024-01-01", 1, 1, 5)]), root, 2)
-    assert [r.job_id for r in read_version(spark, root).collect()] == [3]
-
-
-def test_an_unfinished_stage_is_written_again(spark):
-    stage = run_dir(spark, "stage")
-    events = spark.createDataFrame([(1, dt.datetime(2024, 1, 2)), (2, dt.datetime(2024, 2, 2))], "job_id int, event_time timestamp")
-    (events.limit(1).withColumn("day", F.lit("2024-01-02")).withColumn("month", F.lit("2024-01")).write
-     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("month").parquet(f"{stage}-stopped"))
-    assert stage_events_by_day(events, stage).count() == 2
-    assert stage_events_by_day(events.limit(0), stage).count() == 2  # the finished stage serves the next run
-
-
 @pytest.mark.parametrize("value, good, bid, job_id", [
     # made-up messages, some deliberately broken
     ('{"job_id":1,"bid":2.5}', True, 2.5, 1), ("{}", True, None, None), ('{"job_id":1,"bid":"NaN"}', True, None, 1),

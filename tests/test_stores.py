@@ -143,7 +143,7 @@ def test_stored_duplicates_same_with_or_without_the_hash_filter(spark, root):
 def test_second_upsert_without_new_messages_changes_nothing(spark, root):
     from adfunnel.plans.maintenance import upsert_store
     from adfunnel.schemas import STORED_FACT_SCHEMA
-    from adfunnel.sources.fact_store import latest_version
+    from adfunnel.sources.dated_parts import read_manifest
     from adfunnel.sources.topic import read_topic
     folder = os.path.join(root, "odd")
     topic = read_topic(spark, os.path.join(folder, "topic_messages.parquet"))
@@ -151,16 +151,42 @@ def test_second_upsert_without_new_messages_changes_nothing(spark, root):
     history = read_table(spark, folder, "hourly_facts", STORED_FACT_SCHEMA)
     store = run_dir(spark, "upsert")
     first = spark_rows(upsert_store(spark, topic, dim, store, history))
-    assert latest_version(spark, store) == 0
+    assert read_manifest(spark, store).number == 1
     second = spark_rows(upsert_store(spark, topic, dim, store, history))
-    assert second == first and latest_version(spark, store) == 0
-
-
-def test_input_fingerprint_tracks_row_changes(spark, root):
-    from adfunnel.plans.maintenance import input_fingerprint
-    tracking = read_tracking(spark, os.path.join(root, "odd"))
-    same = input_fingerprint(tracking.repartition(5))
-    assert input_fingerprint(tracking) == same
-    assert input_fingerprint(tracking.limit(tracking.count() - 1)) != same
-    extra = tracking.limit(1).withColumn("create_time", F.lit("made-up-extra-key"))
-    assert input_fingerprint(tracking.unionByName(extra)) != same
+    assert second == first and read_manifest(spark, store).number == 1
+
+
+def test_upsert_rewrites_only_touched_dates(spark, monkeypatch):
+    from adfunnel.plans import maintenance
+    from adfunnel.sources import fact_store
+    from adfunnel.sources.dated_parts import read_manifest, unnamed_parts
+    from tests.helpers import topic
+    store, dim = run_dir(spark, "t"), job_dimension(job_table(spark, [(1, "7", "1", "1")]))
+
+    def click(day, hour):
+        return (f"2024-03-{day:02d} {hour:02d}:00:00", 1, "click", 2, 1, 1, 1)
+
+    rows = [click(1, 5), click(2, 5), click(3, 5)]
+    maintenance.upsert_store(spark, topic(spark, rows), dim, store)
+    first = read_manifest(spark, store)
+    rows += [click(3, 6), click(4, 1)]
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        def stop(*args):
+            raise KeyboardInterrupt
+        patched.setattr(fact_store, "commit", stop)
+        maintenance.upsert_store(spark, topic(spark, rows), dim, store)
+    assert read_manifest(spark, store) == first and fact_store.read_merged(spark, store).count() == 3
+    merged = maintenance.upsert_store(spark, topic(spark, rows), dim, store)
+    assert sorted((r.dates[-1], r.hours, r.clicks) for r in merged.collect()) == [("1", 5, 1), ("2", 5, 1), ("3", 5, 1), ("3", 6, 1), ("4", 1, 1)]
+    second = read_manifest(spark, store)
+    assert [day for day in first.parts if first.parts[day] == second.parts[day]] == ["2024-03-01", "2024-03-02"]
+    assert len(unnamed_parts(spark, store)) == 3  # two of the stopped run, one replaced
+
+
+def test_rerun_of_a_day_takes_corrected_events(spark):
+    dim, target = job_dimension(job_table(spark, [])), run_dir(spark, "t")
+    events = _rows(spark, [("a", 1, "2024-03-01 05:00:00"), ("b", 1, "2024-03-02 05:00:00")]).fillna({"bid": 5})
+    assert backfill_by_day(spark, events, dim, target) == ["2024-03-01", "2024-03-02"]
+    corrected = events.where("create_time = 'a'").withColumn("bid", F.lit(9))
+    assert backfill_by_day(spark, corrected, dim, target, dates=["2024-03-01", "2024-03-02"]) == ["2024-03-01"]
+    assert [(r.dates, r.spend_hour) for r in read_backfill(spark, target).collect()] == [("2024-03-01", 9.0)]
