@@ -218,11 +218,12 @@ def campaign_hourly_series_filled(facts: DataFrame) -> DataFrame:
 def spend_rollup_company_campaign(facts: DataFrame) -> DataFrame:
     """Spend and clicks per company and campaign, with company subtotals and a grand total."""
     norm = normalize_stored_facts(facts)
-    agg = norm.rollup("company_id", "campaign_id").agg(
-        F.sum("clicks").alias("clicks"), F.sum("spend_hour").alias("spend"), F.grouping_id().alias("gid"))
+    sums = _sums(("clicks", "clicks"), ("spend_hour", "spend"))
+    parts = norm.rollup("company_id", "campaign_id").agg(*sums, F.grouping_id().alias("gid")).where("gid < 3")
+    total = norm.agg(*sums).fillna(0).withColumns({"gid": F.lit(3), "company_id": F.lit(None), "campaign_id": F.lit(None)})  # also without facts
     level = F.when(F.col("gid") == 0, "campaign").when(F.col("gid") == 1, "company").otherwise("total")
-    return agg.select(level.alias("level"), F.col("company_id").cast("int"), F.col("campaign_id").cast("int"),
-                      "clicks", "spend")
+    return parts.unionByName(total).select(level.alias("level"), F.col("company_id").cast("int"), F.col("campaign_id").cast("int"),
+                                           "clicks", "spend")
 
 
 def campaign_budget_exhaustion(facts: DataFrame, campaign: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from adfunnel.functions.values import int_text
 from adfunnel.operators.dimensions import broadcast_if_small
 from adfunnel.operators.event_reports import timed_events
-from adfunnel.operators.events import is_counted
 from adfunnel.operators.fact_reports import valid_fact_date
 from adfunnel.operators.facts import normalize_stored_facts
+from adfunnel.operators.visitors import last_click_attribution
 
 
 def last_full_day(daily: DataFrame) -> DataFrame:
@@ -74,19 +74,20 @@ def click_forecast(facts: DataFrame, decay: float = 0.7) -> DataFrame:
 
 
 def conversion_propensity(tracking: DataFrame, job: DataFrame, prior_strength: float = 20.0) -> DataFrame:
-    """Chance that a click on a job, publisher, campaign and hour of day leads to an application.
+    """Chance that a click on a job, publisher, campaign and hour of day leads to a conversion or qualified application.
 
-    Outcomes are conversion and qualified events.  A key's rate is shrunk
-    towards its campaign's rate, and a campaign's towards the global rate,
-    by ``prior_strength`` pseudo-clicks (empirical Bayes), then kept in [0, 1].
+    Each result is credited to its visitor's last click on the job, under that click's publisher, campaign and hour; a
+    click with several results counts once.  A key's rate is shrunk towards its campaign's rate, and a campaign's
+    towards the global rate, by ``prior_strength`` pseudo-clicks (empirical Bayes).
     """
-    ev = timed_events(tracking, "job_id", "custom_track", "publisher_id", "campaign_id").where(is_counted())
-    ct = F.col("custom_track")
-    per_key = ev.groupBy("job_id", F.coalesce("publisher_id", F.lit(0)).alias("publisher_id"),
-                         F.coalesce("campaign_id", F.lit(0)).alias("campaign_id"),
-                         F.hour("event_time").alias("hour")).agg(
-        F.count_if(ct == "click").alias("clicks"),
-        F.count_if(ct.isin("conversion", "qualified")).alias("outcomes"))
+    clicks = timed_events(tracking, "job_id", "custom_track", "publisher_id", "campaign_id").where("custom_track = 'click'")
+    led_on = (last_click_attribution(tracking).where(F.col("custom_track").isin("conversion", "qualified") & F.col("click_time").isNotNull())
+              .groupBy("click_create_time").agg(*[F.first(c).alias(c) for c in ("job_id", "click_time", "click_publisher_id", "click_campaign_id")]))
+    both = clicks.select("job_id", "publisher_id", "campaign_id", "event_time", F.lit(0).alias("outcome")).unionAll(
+        led_on.select("job_id", "click_publisher_id", "click_campaign_id", "click_time", F.lit(1)))
+    per_key = both.groupBy("job_id", F.coalesce("publisher_id", F.lit(0)).alias("publisher_id"),
+                           F.coalesce("campaign_id", F.lit(0)).alias("campaign_id"), F.hour("event_time").alias("hour")).agg(
+        F.count_if(F.col("outcome") == 0).alias("clicks"), F.sum("outcome").alias("outcomes"))
     per_campaign = per_key.groupBy("campaign_id").agg(F.sum("clicks").alias("c_clicks"),
                                                       F.sum("outcomes").alias("c_outcomes"))
     overall = per_campaign.agg(F.sum("c_outcomes") / F.greatest(F.sum("c_clicks"), F.lit(1))).scalar()
@@ -102,7 +103,7 @@ def conversion_propensity(tracking: DataFrame, job: DataFrame, prior_strength: f
     return scored.select(F.col("job_id").cast("int"), F.col("publisher_id").cast("int"),
                          F.col("campaign_id").cast("int"), F.col("hour").cast("int"),
                          F.coalesce("company_id", F.lit(0)).cast("int").alias("company_id"), "clicks", "outcomes",
-                         F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0)).alias("propensity"))
+                         rate.alias("propensity"))
 
 
 def publisher_click_anomalies(tracking: DataFrame, master_publisher: DataFrame, threshold: float = 3.5,

@@ -41,12 +41,16 @@ def arrival_lag_profile(topic: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.max("lag").alias("max_lag_s"))
 
 
-def late_event_report(topic: DataFrame, mark) -> DataFrame:
-    """Messages a load would drop silently because their time is not after the mark, per event date."""
-    ev = decoded_messages(topic, "timestamp").where(
-        F.col("event_time").isNotNull() & F.col("job_id").isNotNull() & (F.col("event_time") <= time_literal(mark)))
+def late_events(topic: DataFrame, mark) -> DataFrame:
+    """Messages that a load after ``mark`` leaves out because their time is not after it, as stored and decoded."""
+    events = decoded_messages(topic, "key", "value", "partition", "offset", "timestamp")
+    return events.where(F.col("event_time").isNotNull() & F.col("job_id").isNotNull() & (F.col("event_time") <= time_literal(mark)))
+
+
+def late_event_report(late: DataFrame) -> DataFrame:
+    """Late messages per event date, with the longest whole seconds from event to arrival."""
     lag_us = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_time"))
-    return ev.groupBy(date_text("event_time").alias("dates")).agg(
+    return late.groupBy(date_text("event_time").alias("dates")).agg(
         F.count(F.lit(1)).alias("late_messages"), F.count_if(is_counted()).alias("late_counted"),
         F.max(F.floor(lag_us / F.lit(1_000_000))).cast("bigint").alias("max_arrival_lag_s"))
 

@@ -228,7 +228,7 @@ WITH {_NF}
 SELECT 'campaign' AS level, company_id, campaign_id, sum(clicks) AS clicks, sum(spend_hour) AS spend
 FROM nf GROUP BY company_id, campaign_id
 UNION ALL SELECT 'company', company_id, NULL, sum(clicks), sum(spend_hour) FROM nf GROUP BY company_id
-UNION ALL SELECT 'total', NULL, NULL, sum(clicks), sum(spend_hour) FROM nf"""
+UNION ALL SELECT 'total', NULL, NULL, coalesce(sum(clicks), 0), coalesce(sum(spend_hour), 0) FROM nf"""
 
 CAMPAIGN_BUDGET_EXHAUSTION_SQL = f"""
 WITH hourly AS (

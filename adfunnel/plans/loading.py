@@ -151,10 +151,11 @@ def load_control_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per event date: messages a load drops because their time is not after the store's mark."""
+    """Keep the messages that the next load drops as late in a table of their own, and count them per event date."""
     ensure_utc(spark)
-    mark = _store_mark(spark, folder)
-    return topic_reports.late_event_report(read_topic(spark, table_path(folder, "topic_messages")), mark)
+    target = run_dir(spark, "late-events")
+    topic_reports.late_events(read_topic(spark, table_path(folder, "topic_messages")), _store_mark(spark, folder)).write.parquet(target)
+    return topic_reports.late_event_report(spark.read.parquet(target))
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:

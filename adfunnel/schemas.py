@@ -75,6 +75,15 @@ ENTITY_COLUMNS = {
             "template_question_name", "question_form_description", "redirect_url", "start_date",
             "end_date", "close_date", "group_id", "minor_id", "campaign_id", "company_id",
             "history_status", "ref_id"],
+    "application": ["first_name", "last_name", "phone_number", "city", "postal_code", "status", "cv_url", "is_review",
+                    "is_match", "is_contacted", "is_rejected", "score", "email", "job_id", "user_id", "conversation_id",
+                    "country", "is_notification_email", "is_notification_sms", "publisher_id"],
+    "conversation": ["name", "description"],
+    "dev_user": ["user_name", "password", "email", "company_id", "phone", "user_type", "status", "login_type",
+                 "profile_id", "user_client_permission_id"],
+    "job_location": ["city_id", "job_id", "main_location", "radius", "reference_id", "reference_url"],
+    "user_client_assignee": ["user_id", "company_id"],
+    "user_role": ["user_id", "role_id", "status"],
 }
 
 

@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from adfunnel.operators.dimensions import job_dimension
-from adfunnel.plans import exact_runs
+from adfunnel.plans import archiving, exact_runs
 from adfunnel.schemas import TRACKING_SCHEMA
 from adfunnel.session import run_dir
 from adfunnel.sources.dated_parts import commit, read_manifest, unnamed_parts
@@ -95,3 +95,35 @@ def test_second_publish_sends_only_new_rows(spark, monkeypatch):
     assert exact_runs.publish_unsent(spark, more, root, dates_per_commit=1) == 3
     sent = [str(row.publish_date) for row in exact_runs.read_sent(spark, root).collect()]
     assert sorted(sent) == ["2024-03-01"] * 3 + ["2024-03-02", "2024-03-03", "None", "None"]
+
+
+@pytest.mark.parametrize("commits", [0, 1, 2])
+def test_archive_stopped_between_its_steps(spark, monkeypatch, commits):
+    live, archive = run_dir(spark, "live"), run_dir(spark, "archive")
+    archiving.store_events(tracked(spark, [insert_key(day, n) for day in (1, 2, 3) for n in (1, 2)] + ["no uuid"]), live)
+    left = [commits]
+
+    def commit_or_stop(*args):
+        if not left[0]:
+            raise KeyboardInterrupt
+        left[0] -= 1
+        return commit(*args)
+
+    def places():
+        return sorted((str(row.insert_date)[-1], row.place) for row in archiving.read_places(spark, live, archive).collect())
+
+    moved = [("1", "archive")] * 2 + [("2", "archive")] * 2 + [("3", "live")] * 2 + [("e", "live")]
+    with monkeypatch.context() as patched:
+        patched.setattr(archiving, "commit", commit_or_stop)
+        if commits < 2:
+            with pytest.raises(KeyboardInterrupt):
+                archiving.archive_days(spark, live, archive)
+        else:
+            archiving.archive_days(spark, live, archive)
+    assert places() == (moved if commits else [(day, "live") for day, _ in moved])
+    archiving.archive_days(spark, live, archive)
+    assert places() == moved and sorted(read_manifest(spark, live).parts) == ["2024-03-03", "other"]
+    assert archiving.archive_days(spark, live, archive) == []
+    archiving.store_events(tracked(spark, [insert_key(1, 9), insert_key(4, 1)]), live)  # one row late for an archived day
+    assert archiving.archive_days(spark, live, archive) == ["2024-03-01", "2024-03-03"]
+    assert places() == [("1", "archive")] * 3 + [("2", "archive")] * 2 + [("3", "archive")] * 2 + [("4", "live"), ("e", "live")]

@@ -44,10 +44,10 @@ def test_forecast_follows_quiet_days_after_a_promotion_and_a_lasting_fall(spark)
 def _events(spark, rows):
     names = TRACKING_SCHEMA.fieldNames()
     out = []
-    for i, (job, kind, pub, camp, ts, bid) in enumerate(rows):
+    for i, (job, kind, pub, camp, ts, bid, *visitor) in enumerate(rows):
         rec = dict.fromkeys(names)
         rec.update(create_time=f"e{i}", job_id=job, custom_track=kind, publisher_id=pub, campaign_id=camp, ts=ts,
-                   bid=bid)
+                   bid=bid, uid=visitor[0] if visitor else None)
         out.append(tuple(rec[n] for n in names))
     return spark.createDataFrame(out, TRACKING_SCHEMA)
 
@@ -57,12 +57,12 @@ def test_propensity_beats_the_global_rate_on_held_out_events(spark):
     rows = []
     for i in range(400):
         job = 1 + i % 2
-        rows.append((job, "click", 1, 1, "2024-01-01 10:00:00", 1))
+        rows.append((job, "click", 1, 1, "2024-01-01 10:00:00", 1, str(i // 4)))
         if job == 1 and i % 4 == 0:
-            rows.append((job, "conversion", 1, 1, "2024-01-01 10:00:00", 0))
+            rows.append((job, "conversion", 1, 1, "2024-01-01 10:00:00", 0, str(i // 4)))
     events = _events(spark, rows)
-    train = events.where(F.substring("create_time", 2, 9).cast("int") % 2 == 0)
-    test = events.where(F.substring("create_time", 2, 9).cast("int") % 2 == 1)
+    train = events.where(F.col("uid").cast("int") % 2 == 0)
+    test = events.where(F.col("uid").cast("int") % 2 == 1)
     model = {r.job_id: r.propensity for r in conversion_propensity(train, job_table(spark, [(1, "3", "1", "1")])).collect()}
     held = {r.job_id: (r.clicks, r.outcomes) for r in conversion_propensity(test, job_table(spark, [])).collect()}
     base = sum(o for _, o in held.values()) / sum(c for c, _ in held.values())
@@ -107,3 +107,12 @@ def test_series_of_a_campaign_with_a_far_future_fact(spark):
                        F.count_if("has_rows").alias("stored"), F.max("hour_start").cast("string").alias("last")).first()
     hours = int((dt.datetime(9999, 12, 31, 23) - dt.datetime(2024, 12, 31, 22)).total_seconds()) // 3600 + 1
     assert tuple(total) == (hours, 7976, 6, 2, "9999-12-31 23:00:00")
+
+
+def test_propensity_credits_a_result_to_the_hour_of_its_click(spark):
+    # Made up: every second click at 10:50 leads to a conversion at 11:05, and one visitor converts without a click.
+    rows = [(1, "click", 1, 1, "2024-01-01 10:50:00", 1, str(i)) for i in range(50)]
+    rows += [(1, "conversion", 9, 9, "2024-01-01 11:05:00", 0, str(i)) for i in range(0, 50, 2)] * 2
+    rows += [(1, "conversion", 1, 1, "2024-01-01 11:05:00", 0, "new")]
+    out = conversion_propensity(_events(spark, rows), job_table(spark, [])).collect()
+    assert [(r.publisher_id, r.hour, r.clicks, r.outcomes) for r in out] == [(1, 10, 50, 25)] and abs(out[0].propensity - 0.5) < 1e-9
