@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 from math import log
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.boosting import BoostedTrees, fit_trees
-from adfunnel.llm.texts import read_table
+from adfunnel.llm.texts import least_hashed, read_table
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header html li main menu nav ol p pre section summary table tbody td tfoot th thead tr
@@ -38,13 +39,26 @@ OTHER_TOKENS = frozenset("""ad ads advert advertisement banner breadcrumb breadc
 disclaimer discussion disqus foot footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice
 notification pagination popup promo promoted reader related replies reply respond search share sharing sidebar signup
 social sponsor sponsored subscribe subscription tags toolbar widget""".split())
-#: Class names such as has-sidebar and with-comments tell what an element holds, not what it is.
-HOLDS = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*", re.IGNORECASE)
+#: Class names such as has-sidebar tell what an element holds, and such as category-social what it is about, not what it is.
+ABOUT = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag|topic|label|type|format|status)[-_]\S*", re.IGNORECASE)
 FEATURES = ["depth", "chars", "own_chars", "words_per_block", "density", "link_share", "share_of_page", "stops", "start", "siblings",
             "same_siblings", "place", "paragraph", "heading", "list", "marked", "token", "above"]
 MARKS = [FEATURES.index(name) for name in ("marked", "token", "above")]
 
 
+@lru_cache(maxsize=20_000)
+def name_kind(name: str) -> int:
+    """1 for a class name or id of content, -1 of another part, 0 of neither.
+
+    The last word counts first: post-comments are comments, and a sidebar-content is content within a sidebar.
+    """
+    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+    for found in (set(words[-1:]), set(words)):
+        if kind := -1 if found & OTHER_TOKENS else 1 if found & CONTENT_TOKENS else 0:
+            return kind
+    return 0
+
+
 @dataclass
 class Node:
     tag: str
@@ -92,9 +106,9 @@ class PageTree(HTMLParser):
             ends = ENDS.get(tag, ())
             while len(self.open) > 1 and ((top := self.nodes[self.open[-1]].tag) == "p" or top in ends):
                 self.open.pop()
-            words = {word for name, value in attrs if name in ("class", "id", "role") and value
-                     for word in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", HOLDS.sub("", value)).lower())}
-            token = -1 if words & OTHER_TOKENS else 1 if words & CONTENT_TOKENS else 0
+            kinds = {name_kind(part) for name, value in attrs if name in ("class", "id", "role") and value
+                     for part in ABOUT.sub("", value).split()}
+            token = (1 in kinds) - (-1 in kinds)
             self.nodes[self.open[-1]].children.append(len(self.nodes))
             self.nodes.append(Node(tag, self.open[-1], len(self.open), token, self.seen))
             self.open.append(len(self.nodes) - 1)
@@ -128,7 +142,9 @@ class PageTree(HTMLParser):
         """1 for elements that the page marks as content, -1 for other parts, 0 without a mark; inherited."""
         out, half = [0] * len(self.nodes), self.nodes[0].chars / 2
         for i, node in enumerate(self.nodes[1:], 1):
-            own = -1 if node.tag in OTHER_TAGS or node.token < 0 else 1 if node.tag in CONTENT_TAGS or node.token > 0 else 0
+            own = node.token or (node.tag in CONTENT_TAGS) - (node.tag in OTHER_TAGS)
+            if node.token and node.token == (node.tag in OTHER_TAGS) - (node.tag in CONTENT_TAGS):
+                own = 0  # the element and its names contradict each other
             above = out[node.parent]
             if node.tag == "header" and above > 0 and node.token >= 0:
                 own = 0  # the heading of an article belongs to it
@@ -160,10 +176,10 @@ class PageTree(HTMLParser):
         """The text of the elements that the best consistent choice keeps.
 
         An element is worth its own margin and what its kept children are worth.  It is kept if that is positive and
-        its parent is kept; text that it holds directly also needs a positive margin of its own.  What the page
-        itself marks as another part, such as comments within an article, has the lowest margin.
+        its parent is kept; text that it holds directly also needs a positive margin of its own.  The page's own
+        marks count only as features of the margins.
         """
-        own = np.where(np.array(self.marks()) < 0, -4, np.clip(margins, -4, 4))
+        own = np.clip(np.asarray(margins, float), -4, 4)
         for i in range(1, len(own)):
             own[i] += 0.5 * np.clip(own[self.nodes[i].parent], -4, 4) if self.nodes[i].parent else 0
         worth, kept = own.copy(), np.zeros(len(own), bool)
@@ -191,8 +207,7 @@ def fit_extractor(pages: DataFrame, most_pages: int = 600, most_chars: int = 100
                 tree = PageTree(html)
                 yield pd.DataFrame(tree.features(), columns=FEATURES)
 
-    sample = (pages.where(f"length(html) between 1 and {most_chars}").select("html", F.xxhash64("html").alias("h"))
-              .orderBy("h").limit(most_pages).select("html"))
+    sample = least_hashed(pages.where(f"length(html) between 1 and {most_chars}"), "html", most_pages)
     x = sample.mapInPandas(measure, ", ".join(f"{name} double" for name in FEATURES)).toPandas().sort_values(FEATURES).to_numpy()
     x = x[(x[:, MARKS[-1]] != 0) & (x[:, 1] > 0)]
     y = x[:, MARKS[-1]] > 0

@@ -29,7 +29,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|bearer|private[ _-]?key|api[ _-]?key)"""
-                     r"""["']?(?:\x20{0,8}(?:[:=]|=>|:=)\x20{0,8}|\x20is\x20)["'`]?([^\s"'`<>]{8,})""", re.ASCII | re.IGNORECASE)
+                     r"""["']?(?:\x20{0,8}(?:[:=]|=>|:=)\x20{0,8}|(\x20is\x20))["'`]?([^\s"'`<>]{8,})""", re.ASCII | re.IGNORECASE)
 BEARER = re.compile(r"""(authorization["']?\x20{0,8}[:=]\x20{0,8}["']?)?bearer\x20{1,8}([^\s"'`<>]{8,})""", re.ASCII | re.IGNORECASE)
 QUERY_NAME = re.compile(r"[?&][\w.-]{0,40}$", re.ASCII)
 NEXT_PARAMETER = re.compile(r"&[\w.%-]+=", re.ASCII)
@@ -106,12 +106,14 @@ def _is_prose(value: str) -> bool:
 
 
 def _credential_values(text: str, has_bearer: bool) -> Iterator[tuple[int, int]]:
-    """Start and end of each value in a credential context.
+    """Start and end of each value in a credential context.  After "is" and "bearer", plain words are part of a sentence.
 
     A value reaches to the next space or quote; in the query of a web address it ends before the next parameter.
     """
     for match in CONTEXT.finditer(text):
-        start, end = match.span(1)
+        if match[1] and _is_prose(match[2]):  # as in "the password is incorrect"
+            continue
+        start, end = match.span(2)
         if QUERY_NAME.search(text[max(0, match.start() - 41):match.start()]) and (following := NEXT_PARAMETER.search(text, start, end)):
             end = following.start()
         yield start, end

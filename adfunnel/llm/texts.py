@@ -142,3 +142,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, learn_from:
     chosen = (known.where("label = 0").orderBy(*order).limit(per_class)
               .unionAll(known.where("label = 1").orderBy(*order).limit(per_class)))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def least_hashed(rows: DataFrame, column: str, most: int) -> DataFrame:
+    """At most ``most`` distinct texts of ``column``, those with the least hashes, so the same ones in every run.
+
+    Only hashes are ranked; of the texts, no task sends more than the chosen ones.
+    """
+    hashed = rows.select(column, F.xxhash64(column).alias("h"))
+    last = hashed.select("h").distinct().orderBy("h").limit(most).agg(F.max("h")).first()[0]
+    return hashed.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.first(column).alias(column)).select(column)

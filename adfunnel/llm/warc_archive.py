@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.texts import read_table
+from adfunnel.llm.texts import least_hashed, read_table
 from adfunnel.operators.dimensions import broadcast_if_small
 from adfunnel.session import run_dir
 
@@ -72,9 +72,8 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 def train_dictionary(pages: DataFrame, most_pages: int = 800, most_chars: int = 32_000) -> bytes:
     """A dictionary from at most ``most_pages`` pages of at most ``most_chars``, chosen by a hash of their text."""
-    chosen = (pages.where(f"length(html) between 1 and {most_chars}").select("html", F.xxhash64("html").alias("h"))
-              .orderBy("h").limit(most_pages).select("html").collect())
-    samples = [row.html.encode("utf-8", "replace") for row in chosen]
+    chosen = least_hashed(pages.where(f"length(html) between 1 and {most_chars}"), "html", most_pages).collect()
+    samples = sorted(row.html.encode("utf-8", "replace") for row in chosen)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=512, d=8).as_bytes()
     except zstandard.ZstdError:  # too few samples to train on: they serve as they are
