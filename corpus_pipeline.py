@@ -19,7 +19,7 @@ from adfunnel.session import run_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, learned from the ``labels`` table, takes for toxic."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    name = "toxicity" if "score" in docs.columns else "score"
+    name = "_".join(["score", *docs.columns])  # longer than any column of the documents
     return toxicity.score_toxicity(docs, model, name).where(F.col(name) < toxicity.TOXIC_FROM).select(docs.columns)
 
 
