@@ -24,7 +24,8 @@ from adfunnel.session import run_dir
 SHINGLE_WORDS = 5
 PERCENT = 75
 COMMON_SHINGLES = 200_000
-FILTER_BITS = 26
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 20, 29
+SECOND_SHIFT = 32
 BLOCK_SETS = 2000
 
 
@@ -147,18 +148,26 @@ def _by_unit(batches: Iterator[pd.DataFrame], work: Callable[[pd.DataFrame], pd.
 
 
 def _filter_of(values: DataFrame, column: str) -> np.ndarray:
-    """A bit table of fixed size (8 MB) in which the bits of all values of ``column`` are set."""
-    slots = values.selectExpr(f"{column} & {(1 << FILTER_BITS) - 1} as slot")
+    """A bit table in which two bits are set for every value of ``column``; ``values`` is read twice.
+
+    It has at least 16 bits a value, so that few others pass, up to 64 MB in all.  Beyond that more values pass, which costs
+    time but loses no link.
+    """
+    bits = min(max(LEAST_FILTER_BITS, (16 * values.count()).bit_length()), MOST_FILTER_BITS)
+    mask = (1 << bits) - 1
+    slots = values.selectExpr(f"explode(array({column} & {mask}, shiftrightunsigned({column}, {SECOND_SHIFT}) & {mask})) as slot")
     rows = (slots.selectExpr("slot >> 6 as word", "1L << cast(slot & 63 as int) as bit")
             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas())
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table = np.zeros(1 << (bits - 6), np.int64)
     table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return table.view(np.uint64)
 
 
 def _may_hold(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    slot = values & np.uint64((1 << FILTER_BITS) - 1)
-    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+    mask, found = np.uint64(64 * len(table) - 1), np.ones(len(values), bool)
+    for slot in (values & mask, (values >> np.uint64(SECOND_SHIFT)) & mask):
+        found &= (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+    return found
 
 
 def _per_class(docs: DataFrame, row: Callable[[np.ndarray, str], tuple | None], schema: str) -> DataFrame:
@@ -250,7 +259,8 @@ def similar_classes(docs: DataFrame, common: DataFrame, work_folder: str) -> Dat
             yield pd.DataFrame({"h": np.concatenate(rows or [np.empty(0, np.uint64)]).view(np.int64)})
 
     first = docs.select("text").mapInPandas(spread, "h long")
-    repeated = _filter_of(first.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "h")
+    first.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h").write.parquet(f"{work_folder}/repeated")
+    repeated = _filter_of(spark.read.parquet(f"{work_folder}/repeated"), "h")
 
     def shared_part(found: np.ndarray, name: str) -> tuple | None:
         part = quarter(found)
