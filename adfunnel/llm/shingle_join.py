@@ -251,24 +251,24 @@ def similar_classes(docs: DataFrame, common: DataFrame, work_folder: str) -> Dat
     def quarter(found: np.ndarray) -> np.ndarray:
         return ordered(found)[:len(found) - int(least_share(len(found))) + 1]
 
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = Powers()
-        for batch in batches:
-            sets = {s.tobytes(): s for s in (shingles(text, powers) for text in set(batch["text"].dropna()))}
-            rows = [quarter(s) for s in sets.values() if len(s)]
-            yield pd.DataFrame({"h": np.concatenate(rows or [np.empty(0, np.uint64)]).view(np.int64)})
-
-    first = docs.select("text").mapInPandas(spread, "h long")
+    quarters = f"{work_folder}/quarters"
+    _per_class(docs, lambda found, name: (name, len(found), quarter(found).view(np.int64)),
+               "class string, size long, keys array<bigint>").write.parquet(quarters)
+    first = spark.read.parquet(quarters).select(F.explode("keys").alias("h"))
     first.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h").write.parquet(f"{work_folder}/repeated")
     repeated = _filter_of(spark.read.parquet(f"{work_folder}/repeated"), "h")
 
-    def shared_part(found: np.ndarray, name: str) -> tuple | None:
-        part = quarter(found)
-        part = part[_may_hold(repeated, part)]
-        return (name, len(found), part.view(np.int64).tolist()) if len(part) else None
+    def shared_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                keys, ends = np.concatenate(batch["keys"].tolist()), np.cumsum(batch["keys"].map(len))[:-1]
+                shared = _may_hold(repeated, keys.view(np.uint64))
+                batch["keys"] = [part[held] for part, held in zip(np.split(keys, ends), np.split(shared, ends))]
+                yield batch[np.logical_or.reduceat(shared, np.append(0, ends))]
 
     lists = f"{work_folder}/lists"
-    _per_class(docs, shared_part, "class string, size long, keys array<bigint>").write.parquet(lists)
+    (spark.read.parquet(quarters).mapInPandas(shared_keys, "class string, size long, keys array<bigint>")
+     .write.parquet(lists))
     parts = spark.read.parquet(lists).groupBy("class").agg(F.first("size").alias("size"), F.first("keys").alias("keys"))
     keys = parts.select("class", F.explode("keys").alias("h"))
     leaders = keys.groupBy("h").agg(F.min("class").alias("leader"), F.max("class").alias("last")).where("leader != last").drop("last")
