@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 MAX_SEGMENTS = 256
 END_ID = 1
 BUFFER_TOKENS = 4_000_000
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 MARK = "\0"
 CLOSING = r"""([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!"#$%&()*,./:;?]+) """  # punctuation between a letter or digit and a space
 

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 WORD_CACHE_ENTRIES = 400_000
 LONGEST_CACHED_WORD = 64
 SLICE_CHARS = 8_000_000
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Python workers get texts in batches of at most ``BATCH_BYTES``, so that two on an executor stay small."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of texts, for work in small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -100,6 +108,46 @@ def distinct_words(texts: list[str], split: Callable[[pa.Array], pa.Array],
             first, size = at, 0
 
 
+def slices(texts: list[str], most_chars: int, most_texts: int) -> Iterator[slice]:
+    """Consecutive slices of the texts that end once they have so many characters or texts."""
+    first, size = 0, 0
+    for at, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= most_chars or at - first == most_texts or at == len(texts):
+            yield slice(first, at)
+            first, size = at, 0
+
+
+class Tally:
+    """Counts by 64-bit key in bounded memory: ``add`` merges, and hands out what it has once there are many keys."""
+
+    def __init__(self, most_keys: int = 1_000_000):
+        self.most_keys, self.waiting = most_keys, 0
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self.parts.append(np.unique(keys, return_counts=True))
+        self.waiting += len(self.parts[-1][0])
+        if self.waiting > self.most_keys:
+            keys, counts = self._merged()
+            if len(keys) > self.most_keys // 2:
+                yield keys, counts
+            else:
+                self.parts, self.waiting = [(keys, counts)], len(keys)
+
+    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.parts:
+            yield self._merged()
+
+    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+        self.parts, self.waiting = [], 0
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
+        return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values; for hashes a plain sort is several times faster than ``numpy.unique``."""
     values = np.sort(values)

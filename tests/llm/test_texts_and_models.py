@@ -1,6 +1,7 @@
 """Text helpers, trees and the attention model against plain recomputation."""
 
 import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from adfunnel.llm.attention import BLOCK, Attention, windows
 from adfunnel.llm.boosting import fit_isotonic, fit_trees
-from adfunnel.llm.texts import Powers, word_hashes
+from adfunnel.llm.texts import Powers, Tally, slices, word_hashes
 
 
 @settings(max_examples=60, deadline=None)
@@ -52,3 +53,32 @@ def test_windows_score_each_symbol_once_and_gradients_are_right():
         below = loss()
         model.weights[name][at] += step
         assert abs((above - below) / (2 * step) - slope[name][at]) < 0.05 * abs(slope[name][at]) + 1e-3
+
+
+def test_short_scoring_path_equals_the_trained_function():
+    random = np.random.default_rng(3)
+    x, y, _, _ = windows([random.integers(0, 9, 300).astype(np.int32)], start=9)
+    model, prior = Attention.new(10, 6, width=4, hidden=6), np.log(random.dirichlet(np.ones(6), 10)).astype(np.float32)
+    model.weights["out"] += random.normal(0, 1, model.weights["out"].shape).astype(np.float32)
+    logits = model._forward(x)[-1] + prior[x[:, BLOCK:]]
+    expected = logits - np.log(np.exp(logits).sum(-1, keepdims=True))
+    got = model.log_chances(x, y % 6, prior)
+    assert np.allclose(got, np.take_along_axis(expected, (y % 6)[..., None], -1)[..., 0], atol=1e-4)
+    model.weights["out"] *= 1e6
+    assert np.isfinite(model.log_chances(x, y % 6, prior)).all()
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 12), max_size=9), max_size=9), st.integers(1, 12))
+def test_tally_counts_every_key_whenever_it_hands_out(parts, most):
+    tally, got = Tally(most), Counter()
+    handed = [pair for part in parts for pair in tally.add(np.array(part, np.int64))] + list(tally.rest())
+    for keys, counts in handed:
+        got.update(dict(zip(keys.tolist(), counts.tolist())))
+    assert got == Counter(key for part in parts for key in part)
+
+
+def test_slices_hold_every_text_once():
+    texts = ["a" * n for n in (0, 9, 1, 1, 1, 0, 30, 2)]
+    assert [texts[part] for part in slices(texts, 5, 3)] == [texts[:2], texts[2:5], texts[5:7], texts[7:]]
+    assert list(slices([], 5, 3)) == []
