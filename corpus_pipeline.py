@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm import decontamination, packing, secret_scan, shingle_join, toxicity
-from adfunnel.llm.texts import read_table
+from adfunnel.llm.texts import read_table, small_batches
 from adfunnel.session import run_dir
 
 
@@ -25,6 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate group."""
+    small_batches(spark)
     return shingle_join.one_per_group(docs, run_dir(spark, "pipeline-groups"))
 
 
@@ -35,11 +36,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``[secret]`` in place of every secret; all documents stay."""
+    small_batches(spark)
     return docs.withColumn("text", secret_scan.redact_secrets("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
+    small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
