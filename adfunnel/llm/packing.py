@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -124,32 +125,48 @@ class WordEncoder:
                 for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
-def _place(lengths: np.ndarray, capacity: np.ndarray) -> list[list[tuple[int, int, int]]]:
+def _place(lengths: np.ndarray, prompts: np.ndarray, capacity: np.ndarray) -> list[list[tuple[int, int, int]]]:
     """Sequences of ``(document, start, length)`` that hold every token of the documents once.
 
-    Whole sequences are cut off first.  The remainders are packed; then the emptiest sequences are dissolved to
-    fill the gaps of the others.  What is left over at the end goes into sequences of a power of two.
+    The first ``prompts`` tokens of a document bear no loss.  Whole sequences are cut off first.  The remainders are
+    packed; then the emptiest sequences are dissolved to fill the gaps of the others.  What is left over at the end
+    goes into sequences of a power of two.
     """
-    size = int(capacity[0])
-    out = [[(i, k * size, size)] for i, n in enumerate(lengths) for k in range(n // size)]
-    rest = lengths % size
-    documents = np.flatnonzero(rest)
-    demands = np.stack([rest[documents], np.ones(len(documents), int), rest[documents]], 1)
-    packed = [[(int(documents[m]), int(lengths[documents[m]] - rest[documents[m]]), int(rest[documents[m]])) for m in members]
-              for members in pack_vectors(demands, capacity)]
+    size, _, most_loss = map(int, capacity)
+    free = prompts.tolist()
+
+    def loss(document: int, start: int, n: int) -> int:
+        return max(0, start + n - max(start, free[document]))
+
+    out, rest = [], []
+    for document, length in enumerate(lengths.tolist()):
+        start = 0
+        while start < length:
+            n = min(size, length - start, max(0, free[document] - start) + most_loss)
+            if n == size:
+                out.append([(document, start, n)])
+            else:
+                rest.append((document, start, n))
+            start += n
+    demands = np.array([(n, 1, loss(document, start, n)) for document, start, n in rest]).reshape(-1, 3)
+    packed = [[rest[m] for m in members] for members in pack_vectors(demands, capacity)]
     packed.sort(key=lambda pieces: -sum(n for _, _, n in pieces))
     first, filler = 0, []
     while first < len(packed):
         pieces = packed[first]
-        gap = size - sum(n for _, _, n in pieces)
+        gap, loss_gap = size - sum(n for _, _, n in pieces), most_loss - sum(loss(*piece) for piece in pieces)
         while gap and len(pieces) < capacity[1] and (filler or len(packed) > first + 1):
             if not filler:
                 filler = packed.pop()
             document, start, n = filler.pop()
-            pieces.append((document, start, min(gap, n)))
-            if n > gap:
-                filler.append((document, start + gap, n - gap))
-            gap -= pieces[-1][2]
+            part = min(gap, n, max(0, free[document] - start) + loss_gap)
+            if part < n:
+                filler.append((document, start + part, n - part))
+            if not part:
+                break
+            pieces.append((document, start, part))
+            gap -= part
+            loss_gap -= loss(document, start, part)
         first += 1
     if filler:
         packed.append(filler)
@@ -170,22 +187,22 @@ def _place(lengths: np.ndarray, capacity: np.ndarray) -> list[list[tuple[int, in
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
-                   max_segments: int = MAX_SEGMENTS, max_loss_tokens: int | None = None) -> DataFrame:
+                   max_segments: int = MAX_SEGMENTS, max_loss_tokens: int | None = None, prompt: str | None = None) -> DataFrame:
     """One row per piece of a document: where it lies in the document and in its training sequence.
 
     A document is its token ids and the id 1 at its end; a missing text is empty and has that id alone.  Every
     token lies in exactly one piece.  Sequences hold at most ``sequence_tokens`` tokens, ``max_segments`` pieces
-    and ``max_loss_tokens`` loss-bearing tokens (all tokens of plain documents bear loss).  Sequences that are
-    not full hold a power of two of tokens, so none needs padding.
+    and ``max_loss_tokens`` loss-bearing tokens.  All tokens of plain documents bear loss.  For instruction data
+    ``prompt`` names the column of the text before the answer: its tokens come first in the document and bear none.
+    Sequences that are not full hold a power of two of tokens, so none needs padding.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
-    size = min(sequence_tokens, max_loss_tokens or sequence_tokens)
-    capacity = np.array([size, max_segments, size])
+    capacity = np.array([sequence_tokens, max_segments, max_loss_tokens or sequence_tokens])
 
-    def packed(names: list, ids: list[np.ndarray], partition: int, first: int) -> tuple[pd.DataFrame, int]:
+    def packed(names: list, ids: list[np.ndarray], prompts: list[int], partition: int, first: int) -> tuple[pd.DataFrame, int]:
         lengths = np.array([len(x) for x in ids])
-        sequences = _place(lengths, capacity)
+        sequences = _place(lengths, np.array(prompts), capacity)
         rows = []
         for number, pieces in enumerate(sequences, first):
             offset = 0
@@ -198,21 +215,24 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = WordEncoder(tokenizer), np.array([END_ID], "<u4")
-        names, ids, waiting, number, partition = [], [], 0, 0, 0
+        names, ids, prompts, waiting, number, partition = [], [], [], 0, 0, 0
         for batch in batches:
-            for name, found, partition in zip(batch["doc_id"], encode(batch["text"].fillna("").tolist()), batch["partition"]):
+            before = encode(batch["prompt"].fillna("").tolist()) if prompt else repeat(end[:0])
+            for name, asked, found, partition in zip(batch["doc_id"], before, encode(batch["text"].fillna("").tolist()), batch["partition"]):
                 names.append(None if pd.isna(name) else int(name))
-                ids.append(np.append(found, end))
+                ids.append(np.concatenate([asked, found, end]))
+                prompts.append(len(asked))
                 waiting += len(ids[-1])
                 if waiting >= BUFFER_TOKENS:
-                    rows, number = packed(names, ids, int(partition), number)
+                    rows, number = packed(names, ids, prompts, int(partition), number)
                     yield rows
-                    names, ids, waiting = [], [], 0
+                    names, ids, prompts, waiting = [], [], [], 0
         if names:
-            yield packed(names, ids, int(partition), number)[0]
+            yield packed(names, ids, prompts, int(partition), number)[0]
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
-    return (docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("partition"))
+    asked = [F.col(prompt).alias("prompt")] if prompt else []
+    return (docs.select(F.col("doc_id").cast("long"), "text", *asked, F.spark_partition_id().alias("partition"))
             .mapInPandas(pack_partition, schema))
 
 
