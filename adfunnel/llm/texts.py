@@ -148,6 +148,47 @@ class Tally:
         return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
 
 
+class KeyTable:
+    """Numbers by distinct 64-bit key.  A lookup takes a few steps however many keys there are.
+
+    A key stands at the slot its hash names or, where others were there first, at the next free one.
+    """
+
+    FREE = -1  # marks a free slot; as a key it is left out, so it is never found
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        kept = keys != self.FREE
+        keys, values = keys[kept], values[kept]
+        bits = max(4, (2 * len(keys)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.keys, self.values = np.full(1 << bits, self.FREE, np.int64), np.zeros(1 << bits, values.dtype)
+        slots = self._slots(keys)
+        while len(keys):
+            free = self.keys[slots] == self.FREE
+            self.keys[slots[free]] = keys[free]  # of several for one slot, the last stays
+            placed = self.keys[slots] == keys
+            self.values[slots[placed]] = values[placed]
+            keys, values, slots = keys[~placed], values[~placed], self._next(slots[~placed])
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(MULTIPLIER)) >> self.shift).astype(np.int64)
+
+    def _next(self, slots: np.ndarray) -> np.ndarray:
+        return (slots + 1) & (len(self.keys) - 1)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each key, 0 for unknown ones, and which keys are known."""
+        slots = self._slots(keys)
+        there = self.keys[slots]
+        waiting = np.flatnonzero((there != keys) & (there != self.FREE))
+        while len(waiting):
+            slots[waiting] = self._next(slots[waiting])
+            there = self.keys[slots[waiting]]
+            waiting = waiting[(there != keys[waiting]) & (there != self.FREE)]
+        known = (self.keys[slots] == keys) & (keys != self.FREE)
+        return self.values[slots] * known, known
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values; for hashes a plain sort is several times faster than ``numpy.unique``."""
     values = np.sort(values)

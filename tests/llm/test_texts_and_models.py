@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from adfunnel.llm.attention import BLOCK, Attention, windows
 from adfunnel.llm.boosting import fit_isotonic, fit_trees
-from adfunnel.llm.texts import Powers, Tally, slices, word_hashes
+from adfunnel.llm.texts import KeyTable, Powers, Tally, slices, word_hashes
 
 
 @settings(max_examples=60, deadline=None)
@@ -22,6 +22,17 @@ def test_word_hashes_follow_the_word_rule(text):
     assert len(set(lower)) == len(set(word_hashes(text, powers).tolist()))
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.sets(st.integers(-3, 40) | st.integers(-2 ** 63, 2 ** 63 - 1), max_size=60), st.lists(st.integers(-3, 40), max_size=40))
+def test_key_table_equals_a_dict(keys, others):
+    known = {key: number for number, key in enumerate(sorted(keys), 1) if key != KeyTable.FREE}
+    table = KeyTable(np.array(sorted(keys), np.int64), np.array([known.get(key, 0) for key in sorted(keys)], float))
+    asked = [*keys, *others]
+    numbers, found = table.find(np.array(asked, np.int64))
+    assert numbers.tolist() == [known.get(key, 0) for key in asked]
+    assert found.tolist() == [key in known for key in asked]
+
+
 def test_trees_learn_an_interaction_and_isotonic_never_falls():
     x = np.random.default_rng(1).random((2000, 3))
     y = (x[:, 0] > 0.5) & (x[:, 1] > 0.5)
