@@ -43,7 +43,7 @@ access love money computer internet server system service private public account
 expired unknown optional empty none null true false here your this that the and for with example sample demo value
 string text name number company office house tiger flower orange banana cookie pepper ginger silver golden purple
 yellow green black white red blue star angel baby lucky magic power king queen""".split()
-CORPUS_WORDS = 20_000
+CORPUS_WORDS, RAREST_WORD = 20_000, 10_000
 LEAST_LETTERS, MOST_LETTERS = 4, 14  # of a word learned from texts
 #: A word that speaks of credentials and the two words after it, which may be a secret that many copies of a text repeat.
 NEAR_SECRETS = r"(?i)(?:pass|pwd|secret|token|credential|bearer|key)\S*(?:\s+\S+){0,2}"
@@ -163,11 +163,15 @@ FOUND = "n_assign long, n_access long, n_hex long, n_guess long, base_sha256 str
 
 
 def frequent_words(docs: DataFrame, most: int = CORPUS_WORDS) -> list[str]:
-    """The words of letters alone that most texts hold, most frequent first, without what stands near credential words."""
+    """The words of letters alone that most texts hold, most frequent first, without what stands near credential words.
+
+    A word must be in one of ``RAREST_WORD`` texts and in two at least, so few are ranked however many texts there are.
+    """
+    least = max(2, docs.count() // RAREST_WORD)
     words = F.array_distinct(F.split(F.lower(F.regexp_replace("text", NEAR_SECRETS, " ")), r"[\s.,;:!?]+"))
     return [row.word for row in docs.select(F.explode(words).alias("word"))
             .where(F.length("word").between(LEAST_LETTERS, MOST_LETTERS) & F.col("word").rlike(r"^\p{L}+$"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()]
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
 def _scan(texts: pd.Series, guesser: Guesser) -> pd.DataFrame:
