@@ -1,7 +1,9 @@
 """Exact similarity join of texts by the Jaccard similarity of their word shingles, with prefix trees.
 
 Texts with equal shingle sets form a class.  Two different sets can only be similar enough if they share a shingle
-among the first quarter of each in one global order, rarest first.  Sets that share one meet in a unit of work.
+among the first quarter of each in one global order, rarest first.  That order rests on a bit table over the shingles of
+all texts, which tells those that occur once from the others, so unrelated texts hardly ever share one of their quarters
+by chance, however many texts there are.  Sets that share one meet in a unit of work.
 There a prefix tree over the ordered sets counts overlaps: sets with a common beginning share its count, and a branch
 ends as soon as the shingles that remain cannot bring enough overlap.  A first tree holds only the shared shingles
 of the quarters, which rules out nearly all texts; the rest meet again with their whole sets.
@@ -9,6 +11,7 @@ of the quarters, which rules out nearly all texts; the rest meet again with thei
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +29,9 @@ PERCENT = 75
 COMMON_SHINGLES = 200_000
 LEAST_FILTER_BITS, MOST_FILTER_BITS = 20, 29
 SECOND_SHIFT = 32
+SLOT_CHARS = 8  # of text for each bit of the table of repeated shingles, or up to twice as many bits
+LEAST_SLOT_BITS, MOST_SLOT_BITS = 16, 30
+PART_WORDS = 1 << 17  # of the table in one row
 BLOCK_SETS = 2000
 
 
@@ -98,16 +104,19 @@ def promising(lists: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     Of the two sets, take the one whose quarter ends first in the global order: what it shares beyond its quarter is
     at most ``least_share - 1``, so the quarters must share the rest of the overlap.
     """
-    tree, alive = PrefixTree(lists), np.zeros(len(lists), bool)
+    tree, alive = None, np.zeros(len(lists), bool)
+    least, lengths = least_share(sizes), np.array([len(keys) for keys in lists])
     for i in range(len(lists)):
         if not alive[i]:
-            possible = tree.overlaps(i, 1) + np.maximum(least_share(sizes), least_share(sizes[i])) - 1
-            possible = np.minimum(possible, np.minimum(sizes, sizes[i]))
-            found = (tree.overlaps(i, 1) > 0) & similar(possible, sizes, sizes[i])
-            found[i] = False
-            if found.any():
+            overlap = -(-PERCENT * (sizes + sizes[i]) // (100 + PERCENT))  # that a link needs
+            within = np.maximum(1, overlap - np.maximum(least, least[i]) + 1)  # of it in the quarters
+            possible = (overlap <= np.minimum(sizes, sizes[i])) & (within <= np.minimum(lengths, lengths[i]))
+            possible[i] = False
+            if possible.any():
+                tree = tree or PrefixTree(lists)
+                found = possible & (tree.overlaps(i, int(within[possible].min())) >= within)
                 alive |= found
-                alive[i] = True
+                alive[i] = found.any()
     return alive
 
 
@@ -170,6 +179,58 @@ def _may_hold(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return found
 
 
+class RepeatedSlots:
+    """Bit tables of the slots that shingles fall into: those taken at least once, and at least twice."""
+
+    def __init__(self, bits: int):
+        self.shift = np.uint64(64 - bits)
+        self.once, self.twice = np.zeros((2, 1 << (bits - 6)), np.uint64)
+
+    def add(self, values: np.ndarray) -> None:
+        """Take in sorted shingles, in which those of several texts repeat."""
+        slots = values >> self.shift
+        again = slots[1:][slots[1:] == slots[:-1]]
+        words, bits = self._words(again)
+        self.twice[words] |= bits
+        words, bits = self._words(slots)
+        self.twice[words] |= self.once[words] & bits
+        self.once[words] |= bits
+
+    @staticmethod
+    def _words(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words = (slots >> np.uint64(6)).astype(np.int64)
+        starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else words
+        bits = np.uint64(1) << (slots & np.uint64(63))
+        return words[starts], np.bitwise_or.reduceat(bits, starts) if len(words) else bits
+
+    def parts(self) -> Iterator[dict]:
+        for at in range(0, len(self.once), PART_WORDS):
+            once, twice = (zlib.compress(table[at:at + PART_WORDS].tobytes(), 1) for table in (self.once, self.twice))
+            yield {"part": at // PART_WORDS, "once": once, "twice": twice}
+
+
+def _merge_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One table of the slots taken twice for each part, from those of the tasks."""
+    merged: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        for part, *packed in batch[["part", "once", "twice"]].itertuples(index=False):
+            once, twice = (np.frombuffer(zlib.decompress(table), np.uint64) for table in packed)
+            if part in merged:
+                seen = merged[part]
+                seen[1] |= twice | (seen[0] & once)
+                seen[0] |= once
+            else:
+                merged[part] = [once.copy(), twice.copy()]
+    for part, (_, twice) in merged.items():
+        yield pd.DataFrame({"part": [part], "twice": [twice.tobytes()]})
+
+
+def slot_bits(docs: DataFrame) -> int:
+    """Bits of a slot number, so that most shingles that occur once have a slot of their own, up to 128 MB of slots."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return min(max(LEAST_SLOT_BITS, (chars // SLOT_CHARS).bit_length()), MOST_SLOT_BITS)
+
+
 def _per_class(docs: DataFrame, row: Callable[[np.ndarray, str], tuple | None], schema: str) -> DataFrame:
     """``row`` of the shingles and class of every text; equal texts of a batch give one row."""
     names = [field.split()[0] for field in schema.split(", ")]
@@ -190,32 +251,44 @@ def _per_class(docs: DataFrame, row: Callable[[np.ndarray, str], tuple | None],
     return docs.select("text").mapInPandas(run, schema)
 
 
-def shingle_classes(docs: DataFrame) -> DataFrame:
+def shingle_classes(docs: DataFrame, bits: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``class`` of every document, and on one row of each batch the shingles that
-    several of its texts have, with their counts."""
+    several of its texts have, with their counts.
+
+    Each task adds rows without a class that hold its slots, the parts of a table of ``2 ** bits``.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = Powers()
+        powers, slots = Powers(), RepeatedSlots(bits)
         for batch in batches:
             sets = [shingles(text, powers) for text in batch["text"]]
             values = np.sort(np.concatenate(sets or [np.empty(0, np.uint64)]))
+            slots.add(values)
             values, counts = np.unique(values[2:][values[2:] == values[:-2]], return_counts=True)  # in three texts or more
             common = [None] * len(sets)
             if len(sets):
                 common[0] = [{"h": h, "n": n + 2} for h, n in zip(values.view(np.int64).tolist(), counts.tolist())]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                                 "class": pd.Series(list(map(class_name, sets)), batch.index, object),
-                                "common": pd.Series(common, batch.index, object)})
+                                "common": pd.Series(common, batch.index, object), "slots": None})
+        if slots.once.any():
+            for part in slots.parts():
+                yield pd.DataFrame({"doc_id": pd.Series([None], dtype="Int64"), "n_shingles": pd.Series([None], dtype="Int64"),
+                                    "class": None, "common": None, "slots": [part]})
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInPandas(run, "doc_id long, n_shingles long, class string, common array<struct<h: bigint, n: bigint>>"))
+            .mapInPandas(run, "doc_id long, n_shingles long, class string, common array<struct<h: bigint, n: bigint>>, "
+                              "slots struct<part: int, once: binary, twice: binary>"))
 
 
-def _ordering(common: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """Sorts shingles into the global order: those not known as common first, then by rising count.
+def _ordering(common: DataFrame, slots: DataFrame, bits: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Sorts shingles into the global order: those alone in their slot first, then others, then common ones by rising count.
 
-    Any order that all texts share gives the same links; this one keeps common passages out of the quarters.
+    Any order that all texts share gives the same links; this one keeps what unrelated texts share out of the quarters.
     """
+    twice = np.zeros(1 << (bits - 6), np.uint64)
+    for part, table in slots.repartition("part").mapInPandas(_merge_slots, "part int, twice binary").toLocalIterator():
+        twice[part * PART_WORDS:(part + 1) * PART_WORDS] = np.frombuffer(table, np.uint64)
     rows = (common.groupBy("h").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "h").limit(COMMON_SHINGLES)
             .toArrow().to_pandas().sort_values("h", key=lambda h: h.to_numpy(np.int64).view(np.uint64)))
     known = rows["h"].to_numpy(np.int64).view(np.uint64)
@@ -225,7 +298,9 @@ def _ordering(common: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
         at = np.searchsorted(known, found)
         hit = at < len(known)
         hit[hit] = known[at[hit]] == found[hit]
-        return found[np.lexsort((found, np.where(hit, counts[at], 0)))] if hit.any() else found
+        slot = found >> np.uint64(64 - bits)
+        repeated = (twice[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)
+        return found[np.argsort(np.where(hit, counts[at] + 1, repeated.view(np.int64)), kind="stable")]
 
     return ordered
 
@@ -244,9 +319,12 @@ def _sorted_units(rows: DataFrame) -> DataFrame:
     return rows.repartition("unit").sortWithinPartitions("unit", "class")
 
 
-def similar_classes(docs: DataFrame, common: DataFrame, work_folder: str) -> DataFrame:
-    """Links (``a``, ``b``) between classes; together they connect all classes that similar texts connect."""
-    spark, ordered = docs.sparkSession, _ordering(common)
+def similar_classes(docs: DataFrame, ordered: Callable[[np.ndarray], np.ndarray], work_folder: str) -> DataFrame:
+    """Links (``a``, ``b``) between classes; together they connect all classes that similar texts connect.
+
+    ``ordered`` sorts shingles into an order that all texts share.
+    """
+    spark = docs.sparkSession
 
     def quarter(found: np.ndarray) -> np.ndarray:
         return ordered(found)[:len(found) - int(least_share(len(found))) + 1]
@@ -306,10 +384,12 @@ def near_duplicate_groups(docs: DataFrame, work_folder: str) -> DataFrame:
     words have no shingles and stand alone, as do rows without an id, whose component is missing.
     """
     spark = docs.sparkSession
-    shingle_classes(docs).write.parquet(f"{work_folder}/classes")
-    classes = spark.read.parquet(f"{work_folder}/classes")
-    common = classes.select(F.inline("common"))
-    links = similar_classes(docs, common, work_folder)
+    bits = slot_bits(docs)
+    shingle_classes(docs, bits).write.parquet(f"{work_folder}/classes")
+    found = spark.read.parquet(f"{work_folder}/classes")
+    classes = found.where("class is not null")
+    ordered = _ordering(found.select(F.inline("common")), found.where("slots is not null").select("slots.*"), bits)
+    links = similar_classes(docs, ordered, work_folder)
     roots = connected_components(links, f"{work_folder}/components")
     least = (classes.where("class != ''").groupBy("class").agg(F.min("doc_id").alias("least"))
              .join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class")))
