@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm.components import connected_components
 from adfunnel.llm.texts import Powers, distinct, read_table, window_hashes, word_hashes
+from adfunnel.operators.dimensions import broadcast_if_small
 from adfunnel.session import run_dir
 
 SHINGLE_WORDS = 5
@@ -402,12 +403,16 @@ def near_duplicate_groups(docs: DataFrame, work_folder: str) -> DataFrame:
 def one_per_group(docs: DataFrame, work_folder: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the least id; all columns stay.
 
-    Rows without an id or without words are all kept.  Of repeated rows with one id, one stays.
+    Rows without an id or without words are all kept.  Of repeated rows with one id, one stays.  Unless very many ids are
+    dropped or repeated, whole documents are not shuffled, apart from those with a repeated id.
     """
     groups = near_duplicate_groups(docs, work_folder).where("doc_id is not null")
-    dropped = groups.groupBy("doc_id").agg(F.min("component_id").alias("c")).where("c != doc_id").select("doc_id")
-    once = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionAll(docs.where("doc_id is null"))
-    return once.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    groups.groupBy("doc_id").agg(F.min("component_id").alias("c"), F.count(F.lit(1)).alias("n")).write.parquet(f"{work_folder}/ids")
+    ids = docs.sparkSession.read.parquet(f"{work_folder}/ids")
+    kept = docs.join(broadcast_if_small(ids.where("c != doc_id").select("doc_id")), "doc_id", "left_anti")
+    repeated = broadcast_if_small(ids.where("c = doc_id and n > 1").select("doc_id"))
+    once = kept.join(repeated, "doc_id", "left_anti").unionAll(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return once.select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
