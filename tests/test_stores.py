@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.operators.dimensions import assert_dimensions, job_dimension, require_dimensions
+from adfunnel.operators.dimensions import assert_dimensions, broadcast_if_small, job_dimension, require_dimensions
 from adfunnel.plans.maintenance import backfill_by_day, read_backfill
 from adfunnel.schemas import TRACKING_SCHEMA
 from adfunnel.session import run_dir
+from adfunnel.sources import tracking_store
 from adfunnel.sources.fact_store import export_by_date, read_export
 from adfunnel.sources.tables import read_table, read_tracking
 from adfunnel.sources.tracking_store import read_tracking_store, write_tracking
@@ -60,6 +61,27 @@ def test_event_store_keeps_one_row_per_key(spark):
     assert sorted(r.job_id for r in stored.collect()) == [1, 2, 4, 5]
 
 
+def test_event_store_retry_reads_only_keys_and_partial_retry_adds_the_rest(spark, monkeypatch):
+    # Made-up time-based keys.
+    keys = [f"439a54a2-2464-11f1-b4bb-{i:012d}" for i in range(6)]
+    batch, store = _rows(spark, [(k, i, "2026-03-05 10:00:00") for i, k in enumerate(keys[:4])]), run_dir(spark, "events")
+    for most in (2_000_000, 1):  # lookups by broadcast and by shuffle
+        monkeypatch.setattr(tracking_store, "broadcast_if_small", lambda keys, most=most: broadcast_if_small(keys, most))
+        assert write_tracking(batch, store) == (4 if most > 1 else 0)
+        files = sorted(spark.read.parquet(store).inputFiles())
+        keys_only = batch.withColumn("ua", F.raise_error(F.lit("read more than the keys")).cast("string"))
+        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            assert write_tracking(keys_only, store) == 0
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        assert sorted(spark.read.parquet(store).inputFiles()) == files
+    more = _rows(spark, [(k, 9, "2026-03-05 10:00:00") for k in keys[2:] + keys[4:5]])
+    assert write_tracking(more, store) == 2
+    assert sorted(r.job_id for r in read_tracking_store(spark, store).collect()) == [0, 1, 2, 3, 9, 9]
+
+
 def test_event_store_round_trip_keeps_values(spark, root):
     tracking = read_tracking(spark, os.path.join(root, "odd"))
     store = run_dir(spark, "events")
