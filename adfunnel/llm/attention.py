@@ -33,8 +33,15 @@ def windows(sequences: list[np.ndarray], start: int) -> tuple[np.ndarray, np.nda
     return np.concatenate([inputs[used - 1], inputs[used]], 1), targets[used], owner[used] >= 0, owner[used]
 
 
+def _outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum over all places of the outer products of two vectors each."""
+    return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+
+
 @dataclass
 class Attention:
+    """The embedding is given; all other weights are learned."""
+
     weights: dict[str, np.ndarray]
 
     @staticmethod
@@ -47,82 +54,84 @@ class Attention:
         return Attention(weights | {"out": np.zeros((hidden, classes), np.float32)})
 
     def _forward(self, x: np.ndarray) -> tuple:
-        w = self.weights
-        h = w["embedding"][x] + w["position"]
-        last = h[:, BLOCK:]
-        q, k, v = last @ w["query"], h @ w["key"], h @ w["value"]
-        s = q @ k.transpose(0, 2, 1) * np.float32(w["query"].shape[0] ** -0.5)
-        s += LATER
-        s -= s.max(-1, keepdims=True)
-        np.exp(s, out=s)
-        s /= s.sum(-1, keepdims=True)
-        z = s @ v
-        mixed = last + z @ w["mix"]
-        f = np.maximum(mixed @ w["up"] + w["shift"], 0)
-        return h, last, q, k, v, s, z, mixed, f, f @ w["out"]
-
-    def log_chances(self, x: np.ndarray, classes: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        """Natural log chance of the given classes at the last ``BLOCK`` places of the windows ``x``.
+        """What the gradients need, and last what the context adds to the log chances at the last ``BLOCK`` places.
 
-        The same function as ``_forward`` in fewer steps: neighbouring weight matrices are multiplied first, and bounded
-        exponents need no shift by their greatest.
+        Neighbouring weight matrices are multiplied first, and bounded exponents need no shift by their greatest.
         """
         w = self.weights
         width = w["query"].shape[0]
         h = w["embedding"].take(x, 0)
         h += w["position"]
         last = h[:, BLOCK:].reshape(-1, width)
-        s = (last @ (w["query"] @ w["key"].T * np.float32(width ** -0.5))).reshape(-1, BLOCK, width) @ np.ascontiguousarray(h.transpose(0, 2, 1))
+        asked = last @ (w["query"] @ w["key"].T * np.float32(width ** -0.5))
+        s = asked.reshape(-1, BLOCK, width) @ np.ascontiguousarray(h.transpose(0, 2, 1))
         np.clip(s, -MOST_EXPONENT, MOST_EXPONENT, out=s)
         s += LATER
         np.exp(s, out=s)
+        s /= (s.reshape(-1, 2 * BLOCK) @ np.ones(2 * BLOCK, np.float32)).reshape(-1, BLOCK, 1)
         seen = (s @ h).reshape(-1, width)
-        seen /= (s.reshape(-1, 2 * BLOCK) @ np.ones(2 * BLOCK, np.float32))[:, None]
-        f = (last + seen @ (w["value"] @ w["mix"])) @ w["up"]
+        mixed = last + seen @ (w["value"] @ w["mix"])
+        f = mixed @ w["up"]
         f += w["shift"]
         logits = np.maximum(f, 0, out=f) @ w["out"]
         np.clip(logits, -MOST_EXPONENT, MOST_EXPONENT, out=logits)
-        logits += prior.take(x[:, BLOCK:].ravel(), 0)
-        chosen = logits[np.arange(len(logits)), classes.ravel()]
-        np.exp(logits, out=logits)
-        return (chosen - np.log(logits @ np.ones(logits.shape[1], np.float32))).reshape(classes.shape)
+        return h, last, asked, s, seen, mixed, f, logits.reshape(len(x), BLOCK, -1)
+
+    @staticmethod
+    def _shares(x: np.ndarray, logits: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each place, numbers in proportion to the chances of the classes, and their sum.  Changes ``logits``."""
+        shares = logits.reshape(-1, logits.shape[-1])
+        shares += prior.take(x[:, BLOCK:].ravel(), 0)
+        np.exp(shares, out=shares)
+        return shares, shares @ np.ones(shares.shape[1], np.float32)
+
+    def log_chances(self, x: np.ndarray, classes: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        """Natural log chance of the given classes at the last ``BLOCK`` places of the windows ``x``.
+
+        ``prior`` has the log chance of each class after each symbol.
+        """
+        logits = self._forward(x)[-1]
+        chosen = np.take_along_axis(logits, classes[..., None], -1)[..., 0] + prior[x[:, BLOCK:], classes]
+        return chosen - np.log(self._shares(x, logits, prior)[1]).reshape(classes.shape)
 
     def _gradients(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        h, last, q, k, v, s, z, mixed, f, logits = self._forward(x)
-        logits = logits + prior[x[:, BLOCK:]]
-        p = np.exp(logits - logits.max(-1, keepdims=True))
-        p /= p.sum(-1, keepdims=True)
-        np.put_along_axis(p, y[..., None], np.take_along_axis(p, y[..., None], -1) - 1, -1)
-        d = (p * counts[..., None] / max(1, counts.sum())).astype(np.float32)
+        h, last, asked, s, seen, mixed, f, logits = self._forward(x)
+        d, total = self._shares(x, logits, prior)
+        weight = counts.ravel().astype(np.float32) / np.float32(max(1, counts.sum()))
+        d *= (weight / total)[:, None]
+        d[np.arange(len(d)), y.ravel()] -= weight
         scale = np.float32(w["query"].shape[0] ** -0.5)
 
-        def outer(a, b):
-            return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-
-        df = (d @ w["out"].T) * (f > 0)
+        df = d @ w["out"].T
+        df *= f > 0
         dm = df @ w["up"].T
-        dz = dm @ w["mix"].T
-        ds = dz @ v.transpose(0, 2, 1)
-        ds = s * (ds - (ds * s).sum(-1, keepdims=True)) * scale
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, s.transpose(0, 2, 1) @ dz
-        dh = dk @ w["key"].T + dv @ w["value"].T
-        dh[:, BLOCK:] += dm + dq @ w["query"].T
-        embedding = np.zeros_like(w["embedding"])
-        np.add.at(embedding, x.ravel(), dh.reshape(-1, dh.shape[-1]))
-        return {"out": outer(f, d), "up": outer(mixed, df), "shift": df.sum((0, 1))[None], "mix": outer(z, dm),
-                "query": outer(last, dq), "key": outer(h, dk), "value": outer(h, dv), "position": dh.sum(0), "embedding": embedding}
-
-    def fit(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray, prior: np.ndarray, steps: int = 1000, batch: int = 256,
-            rate: float = 0.003, seed: int = 7) -> None:
-        """Adam over random batches of windows; ``y`` are classes, ``counts`` tells which of them are scored."""
-        random = np.random.default_rng(seed)
-        first = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        second = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        for step in range(1, steps + 1 if len(x) else 1):
-            rows = random.integers(0, len(x), batch)
-            for name, g in self._gradients(x[rows], y[rows], counts[rows], prior).items():
-                first[name] += 0.1 * (g - first[name])
-                second[name] += 0.01 * (g * g - second[name])
-                change = (first[name] / (1 - 0.9 ** step)) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)
-                self.weights[name] -= np.float32(rate * (1 - step / (steps + 1))) * change
+        dseen = dm @ (w["value"] @ w["mix"]).T
+        ds = dseen.reshape(-1, BLOCK, h.shape[-1]) @ np.ascontiguousarray(h.transpose(0, 2, 1))
+        ds -= (dseen * seen).sum(-1).reshape(-1, BLOCK, 1)
+        ds *= s
+        dasked = (ds @ h).reshape(dm.shape)
+        values, queries = _outer(seen, dm), _outer(last, dasked) * scale
+        position = _outer(ds, asked) + _outer(s, dseen)
+        position[BLOCK:] += (dm + dasked @ (w["key"] @ w["query"].T * scale)).reshape(-1, BLOCK, h.shape[-1]).sum(0)
+        return {"out": _outer(f, d), "up": _outer(mixed, df), "shift": df.sum(0)[None], "mix": w["value"].T @ values,
+                "value": values @ w["mix"].T, "query": queries @ w["key"], "key": queries.T @ w["query"], "position": position}
+
+
+class Adam:
+    """Steps along the gradients of a model, at a rate that falls with their number."""
+
+    def __init__(self, model: Attention, rate: float = 0.003, halved_after: int = 1000):
+        self.model, self.rate, self.halved_after, self.step = model, rate, halved_after, 0
+        self.first = {name: np.zeros_like(value) for name, value in model.weights.items() if name != "embedding"}
+        self.second = {name: np.zeros_like(value) for name, value in self.first.items()}
+
+    def fit(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> None:
+        """One step; ``y`` are classes, ``counts`` tells which of them are scored."""
+        self.step += 1
+        rate = self.rate / (1 + self.step / self.halved_after)
+        for name, g in self.model._gradients(x, y, counts, prior).items():
+            self.first[name] += 0.1 * (g - self.first[name])
+            self.second[name] += 0.01 * (g * g - self.second[name])
+            change = (self.first[name] / (1 - 0.9 ** self.step)) / (np.sqrt(self.second[name] / (1 - 0.99 ** self.step)) + 1e-8)
+            self.model.weights[name] = self.model.weights[name] - np.float32(rate) * change

@@ -2,8 +2,9 @@
 
 The model reads subword ids, each a symbol of its own.  A symbol's chance is that of its class, which a self-attention
 model gives from the context, times its chance within the class after the symbol before it, which corpus counts give.
-Counts cover every pair of symbols in all training texts; the attention weights are fitted on windows drawn from all of
-them, more of them for a larger corpus.  Beside this score stands the text's word-unigram probability.
+Counts cover every pair of symbols in all training texts, and the attention weights learn from every window of them: each
+task fits the weights to its own texts, and their mean is the model.  Beside this score stands the text's word-unigram
+probability.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.attention import BLOCK, Attention, windows
+from adfunnel.llm.attention import Adam, Attention, windows
 from adfunnel.llm.packing import WordEncoder
 from adfunnel.llm.texts import KeyTable, Powers, Tally, fold, read_table, slices, word_hashes
 from adfunnel.session import run_dir
@@ -29,12 +30,10 @@ FREQUENT_WORDS = 300_000
 FREQUENT_PAIRS = 2_000_000
 PRIOR_WEIGHT = 4  # of what is known without the symbol before, in counts
 END_WORD = np.array([1], np.uint64)  # stands for the end among the word hashes
-WORD, PAIR, WINDOW = 0, 1, 2
+WORD, PAIR = 0, 1
 BATCH_WINDOWS = 128
-COUNTED_CHARS = 4_000_000  # at a time
-SCORED_TEXTS, SCORED_CHARS = 2048, 1_500_000  # at a time
-PACKED = 3  # symbols in one number of a drawn window, of 20 bits each
-SHIFTS = np.arange(PACKED, dtype=np.int64) * 20
+STEP_WINDOWS = 256
+TEXTS, SYMBOLS = 2048, 600_000  # at a time
 
 
 @lru_cache(maxsize=1)
@@ -53,11 +52,17 @@ class Subwords:
     def encoder(self):
         encode = shared_encoder(self.tokenizer)
 
-        def symbols(texts: list[str]) -> Iterator[np.ndarray]:
+        def packed(texts: list[str]) -> Iterator[bytes]:
             for ids in encode(texts):
-                yield np.append(ids.astype(np.int32), np.int32(self.end))
+                yield np.append(ids, self.end).astype(self._stored()).tobytes()
 
-        return symbols
+        return packed
+
+    def unpack(self, packed: bytes) -> np.ndarray:
+        return np.frombuffer(packed, self._stored()).astype(np.int32)
+
+    def _stored(self) -> str:
+        return "<u2" if self.end < 1 << 16 else "<u4"
 
     def pairs(self, found: np.ndarray) -> np.ndarray:
         """A key for each symbol of a text with the one before it; the end stands before the first."""
@@ -88,64 +93,106 @@ class LanguageModel:
     has_all_pairs: bool
     network: Attention
 
-    def scores(self, texts: list[str], symbols) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Log10 probability of each text, with its end, and its pairs whose gains are still to be added."""
-        encoded = list(symbols(texts))
+    def scores(self, encoded: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Log10 probability of each text, given as symbols with the end, and its pairs whose gains are still to be added."""
         starts, found = _joined(encoded)
         before = np.append(self.subwords.end, found[:-1])
         before[starts] = self.subwords.end
         keys = self.subwords.pair_keys(before, found)
         gains, known = self.pair_gains.find(keys)
         out = np.add.reduceat(self.alone[found] - self.followed[before, self.class_of[found]] + gains, starts, dtype=float)
-        rest = [keys[:0]] * len(texts) if self.has_all_pairs else _unknown(keys, known, starts)
+        rest = [keys[:0]] * len(encoded) if self.has_all_pairs else _unknown(keys, known, starts)
         x, y, counts, owner = windows(encoded, self.subwords.end)
         for at in range(0, len(x), BATCH_WINDOWS):
             part = slice(at, at + BATCH_WINDOWS)
             value = self.network.log_chances(x[part], self.class_of[y[part]], self.prior)
-            out += np.bincount(owner[part][counts[part]], value[counts[part]], len(texts))
+            out += np.bincount(owner[part][counts[part]], value[counts[part]], len(encoded))
         return out / np.log(10), rest
 
 
-def _draw_windows(encoded: list[np.ndarray], end: int, share: float, random: np.random.Generator) -> np.ndarray:
-    """A random ``share`` of the windows of some texts, wherever in a text they lie.
+def _encode(texts: DataFrame, subwords: Subwords) -> DataFrame:
+    """``doc_id, held_out`` of each text with the hashes of its ``words`` and its ``symbols``, both with the end."""
 
-    A row has the inputs of a window and its last target; ``end + 1`` stands for places after the end of the text.
-    """
-    blocks = np.array([-(-len(found) // BLOCK) for found in encoded], np.int64)
-    ends = np.cumsum(blocks)
-    drawn = np.flatnonzero(random.random(int(blocks.sum())) < share)
-    out = np.full((len(drawn), 2 * BLOCK + 1), end + 1, np.int64)
-    for row, number, at in zip(out, (whose := np.searchsorted(ends, drawn, "right")), (drawn - (ends - blocks)[whose]) * BLOCK):
-        first = at - BLOCK - 1  # place in the text of the first input
-        row[:max(0, -first)] = end
-        part = encoded[number][max(0, first):at + BLOCK]
-        row[max(0, -first):max(0, -first) + len(part)] = part
-    return out
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        powers, packed = Powers(), subwords.encoder()
+        for batch in batches:
+            texts = batch["text"].fillna("").tolist()
+            words = [np.append(word_hashes(text, powers), END_WORD).tobytes() for text in texts]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").to_numpy(), "held_out": batch["held_out"].to_numpy(),
+                                "words": pd.Series(words, dtype=object), "symbols": pd.Series(list(packed(texts)), dtype=object)})
 
+    return texts.mapInPandas(encode, "doc_id long, held_out boolean, words binary, symbols binary")
 
-def _count_corpus(texts: DataFrame, subwords: Subwords, share: float) -> DataFrame:
-    """``kind, key, n``: words by hash, pairs of symbols in a row, and the numbers that make up the drawn windows."""
+
+def _unpack_words(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.int64)
+
+
+def _count_corpus(encoded: DataFrame, subwords: Subwords) -> DataFrame:
+    """``kind, key, n``: words by hash, and pairs of symbols in a row."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers, symbols, partition = Powers(), subwords.encoder(), TaskContext.get().partitionId()
-        random, n_drawn, tallies = np.random.default_rng(partition), 0, {WORD: Tally(), PAIR: Tally()}
+        shared_encoder.cache_clear()  # the words it remembers take room, and all texts are encoded
+        tallies = {WORD: Tally(), PAIR: Tally()}
         for batch in batches:
-            whole = batch["text"].fillna("").tolist()
-            for part in slices(whole, COUNTED_CHARS, len(whole)):
-                texts = whole[part]
-                encoded = list(symbols(texts))
-                hashes = [np.append(word_hashes(text, powers), END_WORD) for text in texts]
-                for kind, seen in ((WORD, hashes), (PAIR, [subwords.pairs(found) for found in encoded])):
-                    for keys, n in tallies[kind].add(np.concatenate(seen)):
-                        yield pd.DataFrame({"kind": kind, "key": keys.view(np.int64), "n": n})
-                drawn = (_draw_windows(encoded, subwords.end, share, random).reshape(-1, PACKED) << SHIFTS).sum(1)
-                yield pd.DataFrame({"kind": WINDOW, "key": (partition << 40) + n_drawn + np.arange(len(drawn)), "n": drawn})
-                n_drawn += len(drawn)
+            symbols = list(map(subwords.unpack, batch["symbols"]))
+            for part in slices(symbols, SYMBOLS, len(symbols)):
+                for kind, seen in ((WORD, map(_unpack_words, batch["words"].iloc[part])), (PAIR, map(subwords.pairs, symbols[part]))):
+                    for keys, n in tallies[kind].add(np.concatenate(list(seen))):
+                        yield pd.DataFrame({"kind": kind, "key": keys, "n": n})
         for kind, tally in tallies.items():
             for keys, n in tally.rest():
-                yield pd.DataFrame({"kind": kind, "key": keys.view(np.int64), "n": n})
+                yield pd.DataFrame({"kind": kind, "key": keys, "n": n})
+
+    return (encoded.select("words", "symbols").mapInPandas(count, "kind int, key long, n long")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+
 
-    return texts.select("text").mapInPandas(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def _draw_windows(encoded: list[np.ndarray], end: int, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All windows of some texts, each once, in random groups: inputs, targets, whether a target counts."""
+    x, y, counts, _ = windows(encoded, end)
+    order = random.permutation(len(x))
+    for at in range(0, len(x), STEP_WINDOWS):
+        rows = order[at:at + STEP_WINDOWS]
+        yield x[rows], y[rows], counts[rows]
+
+
+def fit_attention(encoded: DataFrame, subwords: Subwords, network: Attention, class_of: np.ndarray, prior: np.ndarray) -> Attention:
+    """``network`` with weights learned from every window of the texts.
+
+    Each task starts from the given weights and goes through all its texts.  The result is the mean over the tasks, in which
+    each counts by its number of windows.  Only weights leave a task.
+    """
+    names = [name for name in network.weights if name != "embedding"]
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = Attention(dict(network.weights))
+        steps, random, seen = Adam(model), np.random.default_rng(TaskContext.get().partitionId()), 0
+        for batch in batches:
+            symbols = list(map(subwords.unpack, batch["symbols"]))
+            for part in slices(symbols, SYMBOLS, TEXTS):
+                for x, y, counts in _draw_windows(symbols[part], subwords.end, random):
+                    steps.fit(x, class_of[y], counts, prior)
+                    seen += len(x)
+        if seen:
+            values = np.concatenate([model.weights[name].ravel() for name in names]).astype(float)
+            yield pd.DataFrame({"place": np.arange(len(values)), "value": values * seen, "windows": seen})
+
+    mean = (encoded.select("symbols").mapInPandas(learn, "place int, value double, windows long")
+            .groupBy("place").agg((F.sum("value") / F.sum("windows")).alias("value")).toPandas().sort_values("place"))
+    if mean.empty:
+        return network
+    ends = np.cumsum([network.weights[name].size for name in names])[:-1]
+    learned = {name: part.reshape(network.weights[name].shape) for name, part in zip(names, np.split(mean["value"].to_numpy(np.float32), ends))}
+    return Attention(network.weights | learned)
+
+
+def _embedding(prior: np.ndarray, weight: np.ndarray, width: int) -> np.ndarray:
+    """Symbols as vectors, near each other if similar classes follow: the main directions of their log chances."""
+    share = weight / weight.sum()
+    centred = prior - share @ prior
+    sizes, directions = np.linalg.eigh((centred * share[:, None]).T @ centred)
+    return (centred @ directions[:, -width:] / (2 * np.sqrt(np.maximum(sizes[-width:], 1e-6)))).astype(np.float32)
 
 
 def _classes(counts: np.ndarray) -> np.ndarray:
@@ -164,20 +211,13 @@ def _table(rows: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def fit_language_model(training: DataFrame, tokenizer_file: str, work_folder: str,
-                       windows_per_root: float = 20.0) -> tuple[LanguageModel, DataFrame, DataFrame]:
+def fit_language_model(training: DataFrame, subwords: Subwords, work_folder: str) -> tuple[LanguageModel, DataFrame, DataFrame]:
     """The model, the word counts (``key`` a hash, ``n``) and the gains of all pairs (``key, gain``) of the training texts.
 
-    The attention weights learn from about ``windows_per_root`` windows times the root of the number of windows in
-    all texts: the sample grows with the corpus, but slowly enough for one machine.
+    ``training`` has the ``words`` and ``symbols`` of each text.
     """
-    spark = training.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = file.read()
-    end = shared_encoder(tokenizer).tokenizer.get_vocab_size()
-    subwords, size = Subwords(tokenizer, end), end + 1
-    blocks = training.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) / (4 * BLOCK) + 1)).first()[0] or 1  # about four characters a symbol
-    _count_corpus(training, subwords, min(1.0, windows_per_root * blocks ** -0.5)).write.parquet(f"{work_folder}/counts")
+    spark, size = training.sparkSession, subwords.end + 1
+    _count_corpus(training, subwords).write.parquet(f"{work_folder}/counts")
     counts = spark.read.parquet(f"{work_folder}/counts")
 
     pairs = counts.where(F.col("kind") == PAIR).select("key", "n", F.expr(f"key div {size}").alias("before"), (F.col("key") % size).alias("symbol"))
@@ -194,16 +234,11 @@ def fit_language_model(training: DataFrame, tokenizer_file: str, work_folder: st
     sizes = pairs.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count(F.lit(1)).alias("pairs")).toPandas().sort_values("n", ascending=False)
     fitting = sizes[sizes["pairs"].cumsum() <= FREQUENT_PAIRS]
     frequent = gains.where(F.col("n") >= int(fitting["n"].min() if len(fitting) else 100_000)).select("key", "gain").toArrow()
-    network = Attention.new(size, CLASSES)
-    model = LanguageModel(subwords, class_of, prior.astype(np.float32), np.log(by_class + PRIOR_WEIGHT).astype(np.float32),
+    prior, network = prior.astype(np.float32), Attention.new(size, CLASSES)
+    network.weights["embedding"] = _embedding(prior, single, network.weights["embedding"].shape[1])
+    model = LanguageModel(subwords, class_of, prior, np.log(by_class + PRIOR_WEIGHT).astype(np.float32),
                           np.log(alone), KeyTable(frequent["key"].to_numpy(), frequent["gain"].to_numpy().astype(np.float32)),
-                          len(fitting) == len(sizes), network)
-    drawn = counts.where(F.col("kind") == WINDOW).select("key", "n").toArrow()
-    numbers = drawn["n"].to_numpy()[np.argsort(drawn["key"].to_numpy())]
-    rows = ((numbers[:, None] >> SHIFTS) & ((1 << 20) - 1)).astype(np.int32).reshape(-1, 2 * BLOCK + 1)
-    scored = rows[:, BLOCK + 1:] <= end
-    rows = np.minimum(rows, end)
-    network.fit(rows[:, :-1], class_of[rows[:, BLOCK + 1:]], scored, model.prior, steps=len(rows) // 50)  # each window about five times
+                          len(fitting) == len(sizes), fit_attention(training, subwords, network, class_of, prior))
     return model, counts.where(F.col("kind") == WORD).select("key", "n"), gains.select("key", "gain")
 
 
@@ -214,22 +249,26 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_file: str, work_fol
     are joined to their counts.  A missing text is empty and consists of its end.  Words are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
-    model, words, gains = fit_language_model(texts.where(~F.col("held_out")), tokenizer_file, work_folder)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = file.read()
+    subwords = Subwords(tokenizer, shared_encoder(tokenizer).tokenizer.get_vocab_size())
+    (_encode(docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out")), subwords)
+     .write.option("compression", "zstd").parquet(f"{work_folder}/encoded"))
+    texts = spark.read.parquet(f"{work_folder}/encoded")
+    model, words, gains = fit_language_model(texts.where(~F.col("held_out")), subwords, work_folder)
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().to_pandas()
     logs = KeyTable(frequent["key"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers, symbols, row = Powers(), model.subwords.encoder(), 0
+        row = 0
         for whole in batches:
-            for part in slices(whole["text"].fillna("").tolist(), SCORED_CHARS, SCORED_TEXTS):
+            symbols = list(map(subwords.unpack, whole["symbols"]))
+            for part in slices(symbols, SYMBOLS, TEXTS):
                 batch = whole.iloc[part]
-                texts = batch["text"].fillna("").tolist()
-                starts, words = _joined([np.append(word_hashes(text, powers), END_WORD) for text in texts])
-                words = words.view(np.int64)
+                starts, words = _joined(list(map(_unpack_words, batch["words"])))
                 values, known = logs.find(words)
-                scores, pairs = model.scores(texts, symbols)
+                scores, pairs = model.scores(symbols[part])
                 ids = (batch["partition"].to_numpy(np.int64) << 33) + np.arange(row, row + len(batch))
                 row += len(batch)
                 yield pd.DataFrame({"row": ids, "doc_id": batch["doc_id"].astype("Int64").to_numpy(), "held_out": batch["held_out"].to_numpy(),
