@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.texts import Powers, read_table, window_hashes, word_hashes
+from adfunnel.llm.texts import Powers, read_table, releasing, window_hashes, word_hashes
 
 SEED_WORDS = 3
 SEED_STRETCH = 8  # every so many runs of an item have a seed, so that a copied part has one too
@@ -131,7 +131,7 @@ def count_words(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, in
                 total[-1] += len(words) - len(found)
         yield pd.DataFrame({"place": np.flatnonzero(total), "n": total[total > 0]})
 
-    rows = (docs.select("text").mapInPandas(count, "place long, n long")
+    rows = (docs.select("text").mapInPandas(releasing(count), "place long, n long")
             .groupBy("place").agg(F.sum("n").alias("n")).collect())
     counts = np.zeros(len(vocabulary) + 1, np.int64)
     for row in rows:
@@ -194,7 +194,7 @@ def leak_finders(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
                                   index.leaks(plain_hashes(text, powers), least_score)] for text in texts], dtype=object)
 
         find.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-        return F.pandas_udf(find, LEAKS)("text")
+        return F.pandas_udf(releasing(find), LEAKS)("text")
 
     return [finder(index_items(block, docs)) for block in item_blocks(benchmark)]
 

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adfunnel.llm.texts import LONGEST_CACHED_WORD, distinct_words, read_table
+from adfunnel.llm.texts import LONGEST_CACHED_WORD, distinct_words, read_table, release_memory, releasing
 
 SEQUENCE_TOKENS = 2048
 MAX_SEGMENTS = 256
 END_ID = 1
 BUFFER_TOKENS = 4_000_000
 CACHED_WORDS = 500_000
+SLICE_CHARS = 1_000_000  # encoded at a time; a token takes some 30 bytes meanwhile
 MARK = "\0"
 CLOSING = r"""([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!"#$%&()*,./:;?]+) """  # punctuation between a letter or digit and a space
 
@@ -81,7 +82,7 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
-        for words, codes, bounds in distinct_words(texts, self._split):
+        for words, codes, bounds in distinct_words(texts, self._split, SLICE_CHARS):
             known = self._known(words)
             lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
             ends = np.append(0, np.cumsum(lengths[codes]))
@@ -217,6 +218,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
         encode, end = WordEncoder(tokenizer), np.array([END_ID], "<u4")
         names, ids, prompts, waiting, number, partition = [], [], [], 0, 0, 0
         for batch in batches:
+            release_memory()
             before = encode(batch["prompt"].fillna("").tolist()) if prompt else repeat(end[:0])
             for name, asked, found, partition in zip(batch["doc_id"], before, encode(batch["text"].fillna("").tolist()), batch["partition"]):
                 names.append(None if pd.isna(name) else int(name))
@@ -233,7 +235,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
     asked = [F.col(prompt).alias("prompt")] if prompt else []
     return (docs.select(F.col("doc_id").cast("long"), "text", *asked, F.spark_partition_id().alias("partition"))
-            .mapInPandas(pack_partition, schema))
+            .mapInPandas(releasing(pack_partition), schema))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

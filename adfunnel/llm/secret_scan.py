@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.texts import WordCache, read_table
+from adfunnel.llm.texts import WordCache, read_table, releasing
 
 KEYWORDS = ("pass", "pwd", "secret", "token", "credential", "bearer", "private", "api")
 #: Maps UTF-8 bytes to x for lower-case hexadecimal digits and to a space for all others.
@@ -203,7 +203,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
         for texts in batches:
             yield _scan(texts, guesser)
 
-    return docs.select("doc_id", F.pandas_udf(scan, FOUND)("text").alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", F.pandas_udf(releasing(scan), FOUND)("text").alias("found")).select("doc_id", "found.*")
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
@@ -215,7 +215,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
         for texts in batches:
             yield texts.map(lambda text: redact(text, guesser), na_action="ignore")
 
-    return docs.withColumn("text", F.pandas_udf(redacted, "string")("text"))
+    return docs.withColumn("text", F.pandas_udf(releasing(redacted), "string")("text"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.components import connected_components
-from adfunnel.llm.texts import Powers, distinct, read_table, window_hashes, word_hashes
+from adfunnel.llm.texts import Powers, distinct, read_table, releasing, window_hashes, word_hashes
 from adfunnel.operators.dimensions import broadcast_if_small
 from adfunnel.session import run_dir
 
@@ -249,7 +249,7 @@ def _per_class(docs: DataFrame, row: Callable[[np.ndarray, str], tuple | None],
                         out.append(result)
             yield pd.DataFrame(out, columns=names, dtype=object)
 
-    return docs.select("text").mapInPandas(run, schema)
+    return docs.select("text").mapInPandas(releasing(run), schema)
 
 
 def shingle_classes(docs: DataFrame, bits: int) -> DataFrame:
@@ -278,7 +278,7 @@ def shingle_classes(docs: DataFrame, bits: int) -> DataFrame:
                                     "class": None, "common": None, "slots": [part]})
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInPandas(run, "doc_id long, n_shingles long, class string, common array<struct<h: bigint, n: bigint>>, "
+            .mapInPandas(releasing(run), "doc_id long, n_shingles long, class string, common array<struct<h: bigint, n: bigint>>, "
                               "slots struct<part: int, once: binary, twice: binary>"))
 
 
@@ -288,7 +288,7 @@ def _ordering(common: DataFrame, slots: DataFrame, bits: int) -> Callable[[np.nd
     Any order that all texts share gives the same links; this one keeps what unrelated texts share out of the quarters.
     """
     twice = np.zeros(1 << (bits - 6), np.uint64)
-    for part, table in slots.repartition("part").mapInPandas(_merge_slots, "part int, twice binary").toLocalIterator():
+    for part, table in slots.repartition("part").mapInPandas(releasing(_merge_slots), "part int, twice binary").toLocalIterator():
         twice[part * PART_WORDS:(part + 1) * PART_WORDS] = np.frombuffer(table, np.uint64)
     rows = (common.groupBy("h").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "h").limit(COMMON_SHINGLES)
             .toArrow().to_pandas().sort_values("h", key=lambda h: h.to_numpy(np.int64).view(np.uint64)))
@@ -346,7 +346,7 @@ def similar_classes(docs: DataFrame, ordered: Callable[[np.ndarray], np.ndarray]
                 yield batch[np.logical_or.reduceat(shared, np.append(0, ends))]
 
     lists = f"{work_folder}/lists"
-    (spark.read.parquet(quarters).mapInPandas(shared_keys, "class string, size long, keys array<bigint>")
+    (spark.read.parquet(quarters).mapInPandas(releasing(shared_keys), "class string, size long, keys array<bigint>")
      .write.parquet(lists))
     parts = spark.read.parquet(lists).groupBy("class").agg(F.first("size").alias("size"), F.first("keys").alias("keys"))
     keys = parts.select("class", F.explode("keys").alias("h"))
@@ -360,7 +360,7 @@ def similar_classes(docs: DataFrame, ordered: Callable[[np.ndarray], np.ndarray]
 
     kept = f"{work_folder}/promising"
     (_sorted_units(spark.read.parquet(units).join(parts, "class"))
-     .mapInPandas(lambda batches: _by_unit(batches, keep_promising), "unit string, class string").write.parquet(kept))
+     .mapInPandas(releasing(lambda batches: _by_unit(batches, keep_promising)), "unit string, class string").write.parquet(kept))
     promising_units = spark.read.parquet(kept)
     wanted = _filter_of(promising_units.select(F.conv(F.substring("class", 17, 16), 16, -10).cast("long").alias("h")), "h")
 
@@ -375,7 +375,7 @@ def similar_classes(docs: DataFrame, ordered: Callable[[np.ndarray], np.ndarray]
     sets = _per_class(docs, whole, "class string, shingles binary").join(promising_units.select("class").distinct(), "class", "left_semi")
     sets = sets.groupBy("class").agg(F.first("shingles").alias("shingles"))
     return (_sorted_units(promising_units.join(sets, "class"))
-            .mapInPandas(lambda batches: _by_unit(batches, link), "a string, b string"))
+            .mapInPandas(releasing(lambda batches: _by_unit(batches, link)), "a string, b string"))
 
 
 def near_duplicate_groups(docs: DataFrame, work_folder: str) -> DataFrame:

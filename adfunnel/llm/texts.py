@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system; allocators keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on the batches of a task, after which the memory it took goes back to the system.
+
+    A Python worker stays for later tasks.  Without this it would hold the most that any task took, also while the
+    executor sorts and joins and needs the memory itself.
+    """
+
+    @wraps(work)
+    def run(batches):
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
 IS_SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8))
 BYTE_VALUES = np.random.default_rng(20).integers(0, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 MULTIPLIER = 0x9E3779B97F4A7C15

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.boosting import BoostedTrees, Isotonic, fit_isotonic, fit_trees
-from adfunnel.llm.texts import WordCache, fold, labelled_sample, read_table
+from adfunnel.llm.texts import WordCache, fold, labelled_sample, read_table, releasing
 
 #: Insults that count from the start; the learned lexicon adds to them.
 INSULTS = ["idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "imbecile",
@@ -120,7 +120,7 @@ def learn_lexicon(sample: DataFrame, entries: int = 4000, least_texts: int = 3)
 
     texts = sample.groupBy().agg(F.count_if(F.col("label") == 1).alias("t"), F.count_if(F.col("label") == 0).alias("c")).first()
     odds = F.log((F.col("toxic") + 0.5) / (texts["t"] + 1)) - F.log((F.col("clean") + 0.5) / (texts["c"] + 1))
-    learned = (sample.select("text", "label").mapInPandas(count, "stem string, toxic long, clean long")
+    learned = (sample.select("text", "label").mapInPandas(releasing(count), "stem string, toxic long, clean long")
                .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                .where(F.col("toxic") >= least_texts).withColumn("odds", odds).where("odds > 1.6")
                .orderBy(F.desc(F.col("odds") * F.log("toxic")), "stem").limit(entries).collect())
@@ -143,7 +143,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from, per_class: int
             yield out.assign(label=batch["label"].to_numpy(), part=batch["part"].to_numpy())
 
     schema = ", ".join(f"{name} double" for name in FEATURES) + ", label int, part long"
-    seen = (sample.where("part >= 5").select("text", "label", "part").mapInPandas(measure, schema).toPandas()
+    seen = (sample.where("part >= 5").select("text", "label", "part").mapInPandas(releasing(measure), schema).toPandas()
             .sort_values(FEATURES))
     x, y, part = seen[FEATURES].to_numpy(), seen["label"].to_numpy(), seen["part"].to_numpy()
     unseen = np.zeros(len(y))
@@ -158,6 +158,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     """``docs`` with the probability that the text is toxic in ``column``.  A missing text counts as empty."""
 
     @F.pandas_udf("double")
+    @releasing
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         flags_of = WordCache(model.lexicon.flags)
         for texts in batches:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from adfunnel.llm.attention import BLOCK, Attention, windows
 from adfunnel.llm.boosting import fit_isotonic, fit_trees
-from adfunnel.llm.texts import KeyTable, Powers, Tally, slices, word_hashes
+from adfunnel.llm.texts import KeyTable, Powers, Tally, releasing, slices, word_hashes
 
 
 @settings(max_examples=60, deadline=None)
@@ -93,3 +93,22 @@ def test_slices_hold_every_text_once():
     texts = ["a" * n for n in (0, 9, 1, 1, 1, 0, 30, 2)]
     assert [texts[part] for part in slices(texts, 5, 3)] == [texts[:2], texts[2:5], texts[5:7], texts[7:]]
     assert list(slices([], 5, 3)) == []
+
+
+def _resident_mb() -> int:
+    with open("/proc/self/status", encoding="ascii") as file:
+        return next(int(line.split()[1]) for line in file if line.startswith("RssAnon")) // 1024
+
+
+def test_memory_of_a_finished_task_goes_back_to_the_system():
+    kept = []
+
+    def work(batches):
+        for size in batches:
+            held = [bytes(size) for _ in range(50_000)]
+            kept.append(bytes(size))  # lies behind the others, so they leave a gap
+            yield len(held)
+
+    before = _resident_mb()
+    assert list(releasing(work)(iter([4000]))) == [50_000]
+    assert _resident_mb() - before < 50
